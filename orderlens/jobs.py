@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, enrich, marts
-from orderlens.sources.tables import read_extract
+from orderlens.operators import approx, bi, cleaning, eda, enrich, marts, quality
+from orderlens.plans import elt
+from orderlens.session import fresh_path
+from orderlens.sources import feed
+from orderlens.sources.csv_io import read_csv
+from orderlens.sources.tables import read_extract, read_input, read_table, table_row_count, write_table
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +114,207 @@ def mart_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_reconciliation(_processed(spark, data_dir))
+
+
+# -------------------------------------------------------- quality reports
+
+def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row that cleaning removes, tagged with the first rule it failed,
+    stored as the quarantine table and read back."""
+    path = fresh_path(spark, "quarantine_orders")
+    write_table(cleaning.clean_rejects(read_extract(spark, data_dir)), path)
+    return read_table(spark, path)
+
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_quality_report(read_extract(spark, data_dir))
+
+
+def processed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.processed_quality_report(_processed(spark, data_dir))
+
+
+def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_expectations(_processed(spark, data_dir),
+                                   read_input(spark, data_dir, "accepted_regions"))
+
+
+# ---------------------------------------------------------- exploration
+
+def _eda(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return eda.EDA_TABLES[name](_processed(spark, data_dir))
+    job.__name__ = name
+    job.__doc__ = eda.EDA_TABLES[name].__doc__
+    return job
+
+
+eda_overview = _eda("eda_overview")
+eda_describe = _eda("eda_describe")
+eda_revenue_by_category = _eda("eda_revenue_by_category")
+eda_revenue_by_region = _eda("eda_revenue_by_region")
+eda_monthly_revenue = _eda("eda_monthly_revenue")
+eda_payment_share = _eda("eda_payment_share")
+eda_discount_impact = _eda("eda_discount_impact")
+eda_category_region_pivot = _eda("eda_category_region_pivot")
+eda_rating_histogram = _eda("eda_rating_histogram")
+eda_price_histogram = _eda("eda_price_histogram")
+eda_revenue_by_rating_segment = _eda("eda_revenue_by_rating_segment")
+eda_revenue_by_price_segment = _eda("eda_revenue_by_price_segment")
+eda_quarterly_revenue = _eda("eda_quarterly_revenue")
+top_by_revenue = _eda("top_by_revenue")
+distinct_values = _eda("distinct_values")
+eda_insights = _eda("eda_insights")
+eda_rating_revenue_corr = _eda("eda_rating_revenue_corr")
+eda_busiest_region = _eda("eda_busiest_region")
+
+
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every exploratory table over one processed table, store each, and
+    return (table_name, row_count) for the stored tables."""
+    processed = _processed(spark, data_dir)
+    root = fresh_path(spark, "eda_report")
+    rows = []
+    for name, build in eda.EDA_TABLES.items():
+        path = f"{root}/{name}"
+        write_table(build(processed).coalesce(1), path)
+        rows.append((name, table_row_count(spark, path)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# ------------------------------------------------------------- dashboard
+
+def _stg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.stg_orders(_processed(spark, data_dir))
+
+
+def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "slicer_picks")
+
+
+def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_measures(_stg(spark, data_dir), _picks(spark, data_dir))
+
+
+def bi_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_revenue_yoy(_stg(spark, data_dir))
+
+
+def bi_revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_revenue_mom(_stg(spark, data_dir))
+
+
+def bi_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_revenue_share(marts.mart_category(_processed(spark, data_dir)),
+                               _picks(spark, data_dir))
+
+
+def bi_cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_cumulative_revenue(_stg(spark, data_dir))
+
+
+def bi_time_measures_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_time_measures_by_selection(_stg(spark, data_dir), _picks(spark, data_dir))
+
+
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    processed = _processed(spark, data_dir)
+    built = {name: marts.MART_BUILDERS[name](processed) for name in
+             ["mart_category", "mart_region", "mart_payment", "mart_monthly_trend",
+              "mart_category_region"]}
+    return bi.star_join(marts.stg_orders(processed), built)
+
+
+def slicer_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.slicer_filter(_stg(spark, data_dir), _picks(spark, data_dir))
+
+
+def drilldown_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.drilldown_rollup(_stg(spark, data_dir))
+
+
+def year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.year_comparison(_stg(spark, data_dir))
+
+
+def year_comparison_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.year_comparison_quarterly(_stg(spark, data_dir))
+
+
+def discount_revenue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.discount_revenue_sample(_stg(spark, data_dir))
+
+
+# ------------------------------------------------------- approximations
+
+def approx_price_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quintiles(cleaning.clean_orders(read_extract(spark, data_dir)))
+
+
+def approx_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unique_products(cleaning.clean_orders(read_extract(spark, data_dir)))
+
+
+def approx_describe_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_describe_quartiles(_processed(spark, data_dir))
+
+
+# ---------------------------------------------------- storage and refresh
+
+def _layout(spark: SparkSession, name: str) -> elt.Layout:
+    return elt.Layout(fresh_path(spark, name))
+
+
+def raw_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract untouched as the raw layer and return the stored table."""
+    layout = _layout(spark, "refresh")
+    elt.run_extract(spark, read_extract(spark, data_dir), layout)
+    return read_table(spark, layout.table("raw_orders"))
+
+
+def transform_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw layer to the stored (and CSV-exported) processed table."""
+    layout = _layout(spark, "refresh")
+    elt.run_extract(spark, read_extract(spark, data_dir), layout)
+    elt.run_transform(spark, layout)
+    return read_table(spark, layout.table("processed_orders"))
+
+
+def load_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 15 reporting tables from a stored processed table; their row counts."""
+    layout = _layout(spark, "refresh")
+    elt.run_extract(spark, read_extract(spark, data_dir), layout)
+    elt.run_transform(spark, layout)
+    counts = elt.run_load(spark, layout)
+    return spark.createDataFrame([(n, counts[n]) for n in elt.LOAD_TABLES],
+                                 "table_name string, row_count bigint")
+
+
+def elt_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three stages into a fresh folder; stored row count of each of the 17 tables."""
+    return elt.full_refresh(spark, read_extract(spark, data_dir), _layout(spark, "refresh"))
+
+
+def csv_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export processed orders and the 15 reporting tables as CSV, each checked by reading
+    it back; rows written per table."""
+    layout = _layout(spark, "refresh")
+    elt.full_refresh(spark, read_extract(spark, data_dir), layout)
+    names = ["processed_orders"] + elt.LOAD_TABLES
+    rows = [(n, read_csv(spark, layout.export(n), read_table(spark, layout.table(n)).schema).count())
+            for n in names]
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
+def processed_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store processed orders partitioned by year; rows per stored year."""
+    return elt.store_by_year(_processed(spark, data_dir), fresh_path(spark, "processed_by_year"))
+
+
+def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw feed lines into typed rows (stored as a raw table) and quarantine bad lines."""
+    good, bad = feed.parse_feed(read_input(spark, data_dir, "order_feed_lines"))
+    root = fresh_path(spark, "feed")
+    write_table(good, f"{root}/feed_orders")
+    write_table(bad, f"{root}/feed_quarantine")
+    return read_table(spark, f"{root}/feed_orders")
