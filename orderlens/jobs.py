@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx, bi, cleaning, eda, enrich, marts, quality
-from orderlens.plans import elt
+from orderlens.plans import elt, incremental
 from orderlens.session import fresh_path
 from orderlens.sources import feed
 from orderlens.sources.csv_io import read_csv
@@ -318,3 +318,10 @@ def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(good, f"{root}/feed_orders")
     write_table(bad, f"{root}/feed_quarantine")
     return read_table(spark, f"{root}/feed_orders")
+
+
+def incremental_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract file by file in arrival order into processed orders, first
+    arrival winning; the final table equals the full rebuild."""
+    state = incremental.IncrementalOrders(spark, fresh_path(spark, "incremental"))
+    return state.run(read_extract(spark, data_dir))

@@ -17,14 +17,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import exact_sum, pct, sum_r2
 from orderlens.functions.text import strip_unicode
 
-# How each slicer reads an order: its value as text.
-SLICER_COLUMNS = {
-    "year": F.col("year").cast("string"),
-    "quarter": F.col("quarter"),
-    "product_category": F.col("product_category"),
-    "customer_region": F.col("customer_region"),
-    "payment_method": F.col("payment_method"),
-}
+# The slicers a saved selection may use.
+SLICERS = ["year", "quarter", "product_category", "customer_region", "payment_method"]
 TIME_SLICERS = {"year", "quarter"}
 # Largest selection table read into predicates; larger ones are refused.
 MAX_PICKS = 50_000
@@ -45,7 +39,7 @@ def load_selections(picks: DataFrame) -> dict[int, dict[str, list[str]]]:
             .distinct().collect())
     sel: dict[int, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
     for r in rows:
-        if r["slicer"] not in SLICER_COLUMNS:
+        if r["slicer"] not in SLICERS:
             raise ValueError(f"unknown slicer {r['slicer']!r}")
         sel[int(r["selection_id"])][r["slicer"]].append(r["v"])
     if len(sel) > MAX_SELECTIONS:
@@ -53,13 +47,18 @@ def load_selections(picks: DataFrame) -> dict[int, dict[str, list[str]]]:
     return {k: {s: sorted(v) for s, v in d.items()} for k, d in sorted(sel.items())}
 
 
+def slicer_value(slicer: str) -> Column:
+    """How a slicer reads an order: year as decimal text, the others as stored text."""
+    return F.col("year").cast("string") if slicer == "year" else F.col(slicer)
+
+
 def selection_predicate(slicers: dict[str, list[str]], ignore: set[str] = frozenset()) -> Column:
     """True when the order matches every slicer (values OR-ed, slicers AND-ed); null never matches."""
     cond = F.lit(True)
     for slicer, values in slicers.items():
         if slicer in ignore:
             continue
-        cond = cond & F.coalesce(SLICER_COLUMNS[slicer].isin(values), F.lit(False))
+        cond = cond & F.coalesce(slicer_value(slicer).isin(values), F.lit(False))
     return cond
 
 
