@@ -9,9 +9,10 @@ quantiles here are computed by selection instead:
    target rank, which brackets the wanted order statistic;
 2. one aggregate counts the rows below each bracket and inside it, which
    checks the bracket and gives the exact rank offset;
-3. brackets still holding many rows are narrowed by sketching only the rows
-   inside them; then the few distinct values inside each bracket are counted
-   with a grouped aggregate and brought to the driver, bounded by a check.
+3. brackets still holding many distinct values are narrowed by sketching only
+   the rows inside them; then the distinct values inside each bracket are
+   counted with a grouped aggregate and brought to the driver, bounded by a
+   check.  A bracket of many rows but one repeated value costs one row.
 
 Every pass is a partial aggregate, so no task or the driver ever holds a
 whole column, and the result is exact whatever the data size.
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 
 # Sketch accuracy: percentile_approx answers within n / ACCURACY ranks.
 ACCURACY = 10_000
-# A bracket with at most this many rows is resolved exactly from its values.
-MAX_BRACKET_ROWS = 50_000
+# A bracket with at most about this many distinct values is resolved exactly
+# from its (value, count) pairs.
+MAX_BRACKET_VALUES = 50_000
 
 
 @dataclass
@@ -39,6 +41,7 @@ class _Bracket:
     hi: float
     below: int = 0              # rows strictly below lo
     inside: int = 0             # rows in [lo, hi]
+    distinct: int = 0           # approximate distinct values in [lo, hi]
     stats: dict = field(default_factory=dict)
 
 
@@ -57,21 +60,19 @@ def _needed_ranks(n: int, p: float) -> list[int]:
     return [f] if (h == f or f >= n - 1) else [f, f + 1]
 
 
-def _values(df: DataFrame, column: str) -> DataFrame:
-    v = F.col(column).cast("double")
-    return df.select(v.alias(column)).where(v.isNotNull() & ~F.isnan(v))
-
-
 def _count_brackets(df: DataFrame, brackets: list[_Bracket]) -> None:
-    """One aggregate: rows below and inside every bracket."""
+    """One aggregate: rows below and inside every bracket, and distinct values inside."""
     exprs = []
     for i, b in enumerate(brackets):
         c = F.col(b.column).cast("double")
+        within = (c >= F.lit(b.lo)) & (c <= F.lit(b.hi))
         exprs.append(F.count_if(c < F.lit(b.lo)).alias(f"b{i}"))
-        exprs.append(F.count_if((c >= F.lit(b.lo)) & (c <= F.lit(b.hi))).alias(f"i{i}"))
+        exprs.append(F.count_if(within).alias(f"i{i}"))
+        exprs.append(F.approx_count_distinct(F.when(within, c), 0.05).alias(f"d{i}"))
     row = df.agg(*exprs).first()
     for i, b in enumerate(brackets):
         b.below, b.inside = int(row[f"b{i}"]), int(row[f"i{i}"])
+        b.distinct = int(row[f"d{i}"])
 
 
 def _valid(b: _Bracket) -> bool:
@@ -92,7 +93,7 @@ def _narrow(df: DataFrame, b: _Bracket, accuracy: int) -> None:
 
 def order_statistics(df: DataFrame, wanted: dict[str, list[float]],
                      accuracy: int = ACCURACY,
-                     max_bracket_rows: int = MAX_BRACKET_ROWS) -> dict[str, dict]:
+                     max_bracket_values: int = MAX_BRACKET_VALUES) -> dict[str, dict]:
     """Exact count, min, max and linearly interpolated quantiles per column.
 
     ``wanted`` maps a column to its probabilities.  Returns, per column,
@@ -128,7 +129,7 @@ def order_statistics(df: DataFrame, wanted: dict[str, list[float]],
             brackets.append(b)
             owners[c].append((p, b))
 
-    if brackets:
+    if brackets and not _resolve_in_one_pass(df, brackets, max_bracket_values):
         base = df
         _count_brackets(base, brackets)
         bad = [b for b in brackets if not _valid(b)]
@@ -138,17 +139,17 @@ def order_statistics(df: DataFrame, wanted: dict[str, list[float]],
                 b.lo, b.hi = float(out[b.column]["min"]), float(out[b.column]["max"])
             _count_brackets(base, bad)
         for _ in range(8):
-            wide = [b for b in brackets if b.inside > max_bracket_rows]
+            wide = [b for b in brackets if b.distinct > max_bracket_values]
             if not wide:
                 break
-            saved = [(b.lo, b.hi, b.below, b.inside) for b in wide]
+            saved = [(b.lo, b.hi, b.below, b.inside, b.distinct) for b in wide]
             for b in wide:
                 _narrow(base, b, accuracy)
             _count_brackets(base, wide)
             for b, old in zip(wide, saved):
                 if not _valid(b):
-                    b.lo, b.hi, b.below, b.inside = old
-        if any(b.inside > max_bracket_rows for b in brackets):
+                    b.lo, b.hi, b.below, b.inside, b.distinct = old
+        if any(b.distinct > 2 * max_bracket_values for b in brackets):
             raise RuntimeError("exact quantile brackets did not narrow; data too concentrated")
         _resolve(base, brackets)
 
@@ -159,6 +160,57 @@ def order_statistics(df: DataFrame, wanted: dict[str, list[float]],
     return out
 
 
+def _resolve_in_one_pass(df: DataFrame, brackets: list[_Bracket], max_values: int) -> bool:
+    """Check every bracket and read off its order statistics in a single aggregate.
+
+    Each row contributes, per bracket, either a "below" marker or its value
+    when inside; a grouped count gives the rows below and the (value, count)
+    pairs inside.  At most ``max_values`` pairs per bracket are fetched; when
+    that is exceeded or a bracket misses its ranks, nothing is decided and the
+    caller narrows the brackets first.
+    """
+    parts = []
+    for i, b in enumerate(brackets):
+        c = F.col(b.column).cast("double")
+        parts.append(F.when(c < F.lit(b.lo), F.struct(F.lit(i).alias("k"),
+                                                         F.lit(None).cast("double").alias("v")))
+                     .when(c <= F.lit(b.hi), F.struct(F.lit(i).alias("k"), c.alias("v"))))
+    hits = (df.select(F.explode(F.array(*parts)).alias("h"))
+            .where(F.col("h").isNotNull())
+            .select("h.k", "h.v")
+            .groupBy("k", "v").count())
+    cap = max_values * len(brackets)
+    rows = hits.limit(cap + 1).collect()
+    if len(rows) > cap:
+        return False
+    below: dict[int, int] = {}
+    per: dict[int, list[tuple[float, int]]] = {}
+    for r in rows:
+        if r["v"] is None:
+            below[r["k"]] = r["count"]
+        else:
+            per.setdefault(r["k"], []).append((r["v"], r["count"]))
+    for i, b in enumerate(brackets):
+        b.below = below.get(i, 0)
+        b.inside = sum(cnt for _, cnt in per.get(i, []))
+        if not _valid(b):
+            return False
+    for i, b in enumerate(brackets):
+        b.stats = _ranks_from_counts(b, sorted(per.get(i, [])))
+    return True
+
+
+def _ranks_from_counts(b: _Bracket, values: list[tuple[float, int]]) -> dict[int, float]:
+    pos = b.below
+    stats: dict[int, float] = {}
+    for v, cnt in values:
+        for r in b.ranks:
+            if pos <= r < pos + cnt:
+                stats[r] = v
+        pos += cnt
+    return stats
+
+
 def _resolve(df: DataFrame, brackets: list[_Bracket]) -> None:
     """Count the distinct values inside each bracket and read off the order statistics."""
     parts = []
@@ -175,17 +227,4 @@ def _resolve(df: DataFrame, brackets: list[_Bracket]) -> None:
     for r in rows:
         per.setdefault(r["k"], []).append((r["v"], r["count"]))
     for i, b in enumerate(brackets):
-        pos = b.below
-        stats: dict[int, float] = {}
-        for v, cnt in sorted(per.get(i, [])):
-            for r in b.ranks:
-                if pos <= r < pos + cnt:
-                    stats[r] = v
-            pos += cnt
-        b.stats = stats
-
-
-def approx_quantiles(c: str | Column, probs: list[float], accuracy: int = ACCURACY) -> Column:
-    """Aggregate expression: values whose rank is within count / accuracy of each target."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.percentile_approx(col, probs, accuracy)
+        b.stats = _ranks_from_counts(b, sorted(per.get(i, [])))

@@ -12,14 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx, bi, cleaning, eda, enrich, marts, quality
 from orderlens.plans import elt, incremental
-from orderlens.session import fresh_path
+from orderlens.session import fresh_path, materialize
 from orderlens.sources import feed
 from orderlens.sources.csv_io import read_csv
-from orderlens.sources.tables import read_extract, read_input, read_table, table_row_count, write_table
+from orderlens.sources.tables import (
+    input_signature,
+    read_extract,
+    read_input,
+    read_table,
+    table_row_count,
+    write_table,
+)
+
+
+# Cleaned rows and thresholds already derived in this application, by input identity.
+_PREPARED: dict[tuple, tuple[DataFrame, enrich.SegmentThresholds]] = {}
+
+
+def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, enrich.SegmentThresholds]:
+    """Checkpointed cleaned orders and their segment thresholds for the folder's extract.
+
+    Computed once per application and input: later jobs over the same,
+    unchanged extract files reuse the checkpointed rows and the thresholds
+    instead of repeating the dedup shuffle and the quantile passes.
+    """
+    path = f"{data_dir.rstrip('/')}/order_extract.parquet"
+    key = (spark.sparkContext.applicationId, input_signature(spark, path))
+    if key not in _PREPARED:
+        clean = materialize(cleaning.clean_orders(read_extract(spark, data_dir)))
+        _PREPARED[key] = (clean, enrich.compute_thresholds(clean))
+    return _PREPARED[key]
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prepared(spark, data_dir)[0]
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.processed_orders(read_extract(spark, data_dir))
+    clean, thresholds = _prepared(spark, data_dir)
+    return enrich.enrich_orders(clean, thresholds)
 
 
 # ------------------------------------------------------------- cleaning
@@ -31,7 +62,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, validated and stripped order rows."""
-    return cleaning.clean_orders(read_extract(spark, data_dir))
+    return _clean(spark, data_dir)
 
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +72,7 @@ def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact global price quintile edges and the revenue 80th percentile."""
-    return enrich.segment_thresholds(read_extract(spark, data_dir))
+    return _prepared(spark, data_dir)[1].to_frame(spark)
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +279,11 @@ def discount_revenue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- approximations
 
 def approx_price_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_price_quintiles(cleaning.clean_orders(read_extract(spark, data_dir)))
+    return approx.approx_price_quintiles(_clean(spark, data_dir))
 
 
 def approx_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_unique_products(cleaning.clean_orders(read_extract(spark, data_dir)))
+    return approx.approx_unique_products(_clean(spark, data_dir))
 
 
 def approx_describe_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,10 +344,12 @@ def processed_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw feed lines into typed rows (stored as a raw table) and quarantine bad lines."""
-    good, bad = feed.parse_feed(read_input(spark, data_dir, "order_feed_lines"))
     root = fresh_path(spark, "feed")
-    write_table(good, f"{root}/feed_orders")
-    write_table(bad, f"{root}/feed_quarantine")
+    # Parse once into a staging table, then split it into the two outputs.
+    write_table(feed.parse_lines(read_input(spark, data_dir, "order_feed_lines")), f"{root}/parsed")
+    parsed = read_table(spark, f"{root}/parsed")
+    write_table(feed.typed_rows(parsed), f"{root}/feed_orders")
+    write_table(feed.quarantined(parsed), f"{root}/feed_quarantine")
     return read_table(spark, f"{root}/feed_orders")
 
 

@@ -19,6 +19,7 @@ deterministic function of its input table, so reruns give identical tables.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ LOAD_TABLES = ["stg_orders", "int_orders_by_product", "int_daily_sales", "mart_k
                "mart_rating_analysis", "mart_price_segment", "mart_category_monthly",
                "mart_top_products"]
 ALL_TABLES = ["raw_orders", "processed_orders"] + LOAD_TABLES
+# Reporting tables built at the same time by the load stage.
+LOAD_PARALLELISM = 8
 
 
 class Layout:
@@ -107,15 +110,24 @@ def build_load_tables(processed: DataFrame) -> dict[str, DataFrame]:
     return {name: tables[name] for name in LOAD_TABLES}
 
 
-def run_load(spark: SparkSession, layout: Layout) -> dict[str, int]:
-    """Build, store and export the 15 reporting tables from the stored processed table."""
+def run_load(spark: SparkSession, layout: Layout, parallel: int = LOAD_PARALLELISM) -> dict[str, int]:
+    """Build, store and export the 15 reporting tables from the stored processed table.
+
+    The tables are independent, so their jobs are submitted from a few
+    threads at once; Spark runs their tasks side by side instead of leaving
+    cores idle while each small aggregate finishes.
+    """
     processed = read_table(spark, layout.table("processed_orders"))
-    counts = {}
-    for name, df in build_load_tables(processed).items():
+    tables = build_load_tables(processed)
+
+    def store(name: str) -> int:
         path = layout.table(name)
-        small = name != "stg_orders"
-        write_table(df.coalesce(1) if small else df, path)
-        counts[name] = export_and_verify(read_table(spark, path), layout.export(name))
+        df = tables[name]
+        write_table(df if name == "stg_orders" else df.coalesce(1), path)
+        return export_and_verify(read_table(spark, path), layout.export(name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = dict(zip(tables, pool.map(store, tables)))
     _done(spark, layout, "load", counts)
     return counts
 

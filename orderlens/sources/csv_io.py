@@ -20,7 +20,7 @@ DATE_FORMAT = "yyyy-MM-dd"
 # an unquoted empty field reads as null.
 _EMPTY_MARK = "\u0000empty\u0000"
 # Tables with at most this many rows are written as a single CSV file.
-SINGLE_FILE_ROWS = 5_000_000
+SINGLE_FILE_ROWS = 100_000
 
 _CSV_OPTIONS = {
     "header": "true",
