@@ -75,7 +75,10 @@ def write_csv(df: DataFrame, path: str, rows: int | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back, binding columns by header name."""
+    # Quoted values may hold line breaks, so records can span lines; each
+    # export file is then read whole, by its own task.
     text = (spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false")
+            .option("multiLine", "true")
             .option("emptyValue", _EMPTY_MARK)
             .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
             .csv(path))
