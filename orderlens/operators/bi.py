@@ -340,3 +340,110 @@ def discount_revenue_sample(stg: DataFrame, n: int = SAMPLE_SIZE, seed: int = SA
         "order_id", "discount_percent", "total_revenue",
         F.xxhash64(F.lit(seed), "order_id").alias("_h"))
     return keyed.orderBy("_h", "order_id").limit(n).drop("_h")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the ``processed`` CTE; ``stg`` is the
+# staging projection, ``slicer_picks`` the saved selections.
+
+def _bi_sql():
+    from orderlens.functions.text import UNICODE_WHITESPACE
+    from orderlens.operators.enrich import with_processed
+
+    ws = "'" + UNICODE_WHITESPACE + "'"
+    selections = f"""
+sel AS (SELECT DISTINCT selection_id, slicer, trim(picked_value, {ws}) AS v FROM slicer_picks),
+sel_n AS (SELECT selection_id, count(DISTINCT slicer) AS n FROM sel GROUP BY 1),
+order_values AS (
+  SELECT order_id, 'year' AS slicer, CAST(year AS VARCHAR) AS v FROM processed
+  UNION ALL SELECT order_id, 'quarter', quarter FROM processed
+  UNION ALL SELECT order_id, 'product_category', product_category FROM processed
+  UNION ALL SELECT order_id, 'customer_region', customer_region FROM processed
+  UNION ALL SELECT order_id, 'payment_method', payment_method FROM processed
+),
+kept AS (
+  SELECT s.selection_id, o.order_id
+  FROM order_values o JOIN sel s ON o.slicer = s.slicer AND o.v = s.v
+  GROUP BY s.selection_id, o.order_id
+  HAVING count(DISTINCT s.slicer) = (SELECT n FROM sel_n WHERE sel_n.selection_id = s.selection_id)
+)"""
+    slicer_filter = with_processed("""
+SELECT k.selection_id, p.order_id, p.total_revenue
+FROM kept k JOIN processed p ON p.order_id IS NOT DISTINCT FROM k.order_id
+""", selections)
+
+    measures = """
+CAST(coalesce(sum(CAST(total_revenue AS DECIMAL(18,4))), 0) AS DOUBLE) AS total_revenue,
+count(total_revenue) AS total_orders,
+CAST(coalesce(sum(quantity_sold), 0) AS BIGINT) AS total_units,
+CAST(sum(CAST(total_revenue AS DECIMAL(18,4))) AS DOUBLE) / nullif(count(total_revenue), 0) AS avg_order_value,
+CAST(sum(CAST(rating AS DECIMAL(18,4))) AS DOUBLE) / nullif(count(rating), 0) AS avg_rating,
+CAST(sum(CAST(discount_percent AS DECIMAL(18,4))) AS DOUBLE) / nullif(count(discount_percent), 0) AS avg_discount,
+CAST(count_if(has_discount) AS DOUBLE) / nullif(count(total_revenue), 0) * 100.0 AS pct_discounted,
+CAST(count_if(is_high_rating) AS DOUBLE) / nullif(count(total_revenue), 0) * 100.0 AS pct_high_rating,
+CAST(coalesce(sum(CAST(discount_amount * quantity_sold AS DECIMAL(28,4))), 0) AS DOUBLE) AS revenue_lost"""
+    bi_measures = with_processed(f"""
+SELECT CAST(NULL AS BIGINT) AS selection_id, {measures} FROM processed
+UNION ALL
+SELECT i.selection_id, {measures}
+FROM (SELECT DISTINCT selection_id FROM sel) i
+LEFT JOIN kept k ON k.selection_id = i.selection_id
+LEFT JOIN processed p ON k.selection_id IS NOT NULL AND p.order_id IS NOT DISTINCT FROM k.order_id
+GROUP BY i.selection_id
+""", selections)
+
+    monthly = "monthly AS (SELECT year, month, sum(CAST(total_revenue AS DECIMAL(18,4))) AS r " \
+              "FROM processed GROUP BY 1, 2)"
+    change = "(cur - prev) * 100.0 / CASE WHEN prev <> 0 THEN prev END"
+    yoy = with_processed(f"""
+SELECT product_category, year, cur AS revenue, prev AS prev_revenue, {change} AS yoy_pct
+FROM (SELECT a.product_category, a.year, CAST(a.r AS DOUBLE) AS cur, CAST(b.r AS DOUBLE) AS prev
+      FROM y a LEFT JOIN y b ON b.product_category = a.product_category AND b.year = a.year - 1)
+""", "y AS (SELECT product_category, year, sum(CAST(total_revenue AS DECIMAL(18,4))) AS r "
+     "FROM processed WHERE product_category IS NOT NULL GROUP BY 1, 2)")
+    mom = with_processed(f"""
+SELECT year, month, cur AS revenue, prev AS prev_revenue, {change} AS mom_pct
+FROM (SELECT a.year, a.month, CAST(a.r AS DOUBLE) AS cur, CAST(b.r AS DOUBLE) AS prev
+      FROM monthly a LEFT JOIN monthly b ON b.year = a.year AND b.month = a.month - 1)
+""", monthly)
+    cumulative = with_processed("""
+SELECT a.year, a.month, CAST(sum(b.r) AS DOUBLE) AS cumulative_revenue
+FROM monthly a JOIN monthly b ON b.year <= a.year AND b.month <= a.month
+GROUP BY a.year, a.month
+""", monthly)
+    share = with_processed(f"""
+SELECT i.selection_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM sel s WHERE s.selection_id = i.selection_id
+                             AND s.slicer = 'product_category') THEN 100.0
+            ELSE 100.0 * CAST(coalesce((SELECT sum(m.r) FROM mart m WHERE m.product_category IN
+                 (SELECT v FROM sel s WHERE s.selection_id = i.selection_id
+                  AND s.slicer = 'product_category')), 0) AS DOUBLE)
+                 / CAST((SELECT sum(r) FROM mart) AS DOUBLE) END AS share_pct
+FROM (SELECT DISTINCT selection_id FROM sel) i
+""", f"""
+sel AS (SELECT DISTINCT selection_id, slicer, trim(picked_value, {ws}) AS v FROM slicer_picks),
+mart AS (SELECT product_category, CAST(round(sum(CAST(total_revenue AS DECIMAL(18,4))), 2)
+                AS DECIMAL(18,2)) AS r FROM processed WHERE product_category IS NOT NULL GROUP BY 1)""")
+    rollup = with_processed("""
+SELECT CAST(3 - (grouping(product_category) + grouping(customer_region) + grouping(product_id))
+            AS INTEGER) AS level,
+       product_category, customer_region, product_id,
+       CAST(round(sum(CAST(total_revenue AS DECIMAL(18,4))), 2) AS DOUBLE) AS total_revenue,
+       count(*) AS nb_orders
+FROM processed GROUP BY ROLLUP (product_category, customer_region, product_id)
+""")
+
+    def pivot(period: str) -> str:
+        cols = ", ".join(
+            f"CAST(round(sum(CASE WHEN year = {y} THEN CAST(total_revenue AS DECIMAL(18,4)) END), 2) "
+            f"AS DOUBLE) AS revenue_{y}" for y in COMPARISON_YEARS)
+        years = ", ".join(str(y) for y in COMPARISON_YEARS)
+        return with_processed(f"SELECT {period}, {cols} FROM processed "
+                              f"WHERE year IN ({years}) AND {period} IS NOT NULL GROUP BY {period}")
+
+    return slicer_filter, bi_measures, yoy, mom, cumulative, share, rollup, pivot("month"), pivot("quarter")
+
+
+(SLICER_FILTER_SQL, BI_MEASURES_SQL, BI_REVENUE_YOY_SQL, BI_REVENUE_MOM_SQL,
+ BI_CUMULATIVE_REVENUE_SQL, BI_REVENUE_SHARE_SQL, DRILLDOWN_ROLLUP_SQL, YEAR_COMPARISON_SQL,
+ YEAR_COMPARISON_QUARTERLY_SQL) = _bi_sql()

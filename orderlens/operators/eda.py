@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.binning import equal_width_histogram
 from orderlens.functions.numeric import exact_sum, mean_r2, r1, r2, round_half_even, sum_r2
 from orderlens.functions.quantiles import order_statistics
+from orderlens.operators.enrich import with_processed
 from orderlens.schema import PROCESSED_COLUMNS
 
 DESCRIBE_COLUMNS = ["price", "discount_percent", "quantity_sold", "total_revenue", "rating"]
@@ -265,3 +266,137 @@ EDA_TABLES = {
     "eda_rating_revenue_corr": eda_rating_revenue_corr,
     "eda_busiest_region": eda_busiest_region,
 }
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the ``processed`` CTE of processed orders.
+
+def _sum2(c: str = "total_revenue") -> str:
+    return f"CAST(round(sum(CAST({c} AS DECIMAL(18,4))), 2) AS DOUBLE)"
+
+
+def _mean2(c: str) -> str:
+    return f"(round_even(CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE) / count({c}) * 100, 0) / 100 + 0.0)"
+
+
+def _revenue_by_sql(keys: list[str]) -> str:
+    nn = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return with_processed(f"SELECT {', '.join(keys)}, {_sum2()} AS total_revenue "
+                          f"FROM processed WHERE {nn} GROUP BY ALL")
+
+
+EDA_REVENUE_BY_CATEGORY_SQL = _revenue_by_sql(["product_category"])
+EDA_REVENUE_BY_REGION_SQL = _revenue_by_sql(["customer_region"])
+EDA_REVENUE_BY_RATING_SEGMENT_SQL = _revenue_by_sql(["rating_segment"])
+EDA_REVENUE_BY_PRICE_SEGMENT_SQL = _revenue_by_sql(["price_segment"])
+
+EDA_MONTHLY_REVENUE_SQL = with_processed(f"""
+SELECT printf('%d-%02d', year, month) AS period, year, month, {_sum2()} AS total_revenue
+FROM processed WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
+""")
+
+EDA_QUARTERLY_REVENUE_SQL = with_processed(f"""
+SELECT CAST(year AS VARCHAR) || ' ' || quarter AS period, year, quarter, {_sum2()} AS total_revenue
+FROM processed WHERE year IS NOT NULL AND quarter IS NOT NULL GROUP BY year, quarter
+""")
+
+EDA_PAYMENT_SHARE_SQL = with_processed("""
+SELECT payment_method, CAST(round(s, 2) AS DOUBLE) AS total_revenue,
+       round_even(CAST(s AS DOUBLE) / CAST(sum(s) OVER () AS DOUBLE) * 100.0 * 10, 0) / 10 + 0.0
+         AS share_pct
+FROM (SELECT payment_method, sum(CAST(total_revenue AS DECIMAL(18,4))) AS s
+      FROM processed WHERE payment_method IS NOT NULL GROUP BY 1) m
+""")
+
+EDA_DISCOUNT_IMPACT_SQL = with_processed(f"""
+SELECT discount_segment, {_mean2("total_revenue")} AS avg_revenue,
+       {_mean2("quantity_sold")} AS avg_quantity
+FROM processed WHERE discount_segment IS NOT NULL GROUP BY 1
+""")
+
+_DIMENSION_SUMS = """
+dims AS (
+  SELECT 'product_category' AS dimension, product_category AS value, total_revenue FROM processed
+  UNION ALL SELECT 'customer_region', customer_region, total_revenue FROM processed
+  UNION ALL SELECT 'payment_method', payment_method, total_revenue FROM processed
+),
+sums AS (
+  SELECT dimension, value, sum(CAST(total_revenue AS DECIMAL(18,4))) AS s
+  FROM dims WHERE value IS NOT NULL GROUP BY 1, 2
+),
+leaders AS (
+  SELECT dimension, value AS leader, CAST(round(s, 2) AS DOUBLE) AS total_revenue
+  FROM (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY s DESC, value) AS rn
+        FROM sums) WHERE rn = 1
+)"""
+
+TOP_BY_REVENUE_SQL = with_processed("SELECT * FROM leaders", _DIMENSION_SUMS)
+
+DISTINCT_VALUES_SQL = with_processed("""
+SELECT dimension, value,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position
+FROM (SELECT DISTINCT 'product_category' AS dimension, product_category AS value FROM processed
+      WHERE product_category IS NOT NULL
+      UNION
+      SELECT DISTINCT 'customer_region', customer_region FROM processed
+      WHERE customer_region IS NOT NULL) d
+""")
+
+EDA_BUSIEST_REGION_SQL = with_processed("""
+SELECT customer_region, count(*) AS nb_orders FROM processed
+WHERE customer_region IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
+""")
+
+EDA_INSIGHTS_SQL = with_processed(f"""
+SELECT {_sum2()} AS total_revenue, count(*) AS total_orders,
+       (SELECT leader FROM leaders WHERE dimension = 'product_category') AS top_category,
+       (SELECT leader FROM leaders WHERE dimension = 'customer_region') AS top_region,
+       (SELECT leader FROM leaders WHERE dimension = 'payment_method') AS top_payment,
+       {_mean2("rating")} AS avg_rating, {_mean2("discount_percent")} AS avg_discount,
+       round_even(CAST(count_if(has_discount) AS DOUBLE) / count(*) * 100.0 * 100, 0) / 100 + 0.0
+         AS pct_discounted,
+       {_mean2("total_revenue")} AS avg_order_value,
+       count(DISTINCT product_id) AS unique_products
+FROM processed
+""", _DIMENSION_SUMS)
+
+EDA_CATEGORY_REGION_PIVOT_SQL = with_processed("""
+SELECT c.product_category, r.customer_region, coalesce(p.total_revenue, 0.0) AS total_revenue
+FROM cats c CROSS JOIN regs r
+LEFT JOIN pairs p ON p.product_category = c.product_category AND p.customer_region = r.customer_region
+""", f"""
+present AS (SELECT * FROM processed
+            WHERE product_category IS NOT NULL AND customer_region IS NOT NULL),
+cats AS (SELECT DISTINCT product_category FROM present),
+regs AS (SELECT DISTINCT customer_region FROM present),
+pairs AS (SELECT product_category, customer_region, {_sum2()} AS total_revenue
+          FROM present GROUP BY 1, 2)""")
+
+
+def _histogram_sql(column: str, n: int) -> str:
+    return with_processed("""
+SELECT b.bin, b.bin_start, b.bin_end, CAST(coalesce(c.c, 0) AS BIGINT) AS count
+FROM bins b LEFT JOIN counts c USING (bin)
+""", f"""
+vals AS (SELECT CAST({column} AS DOUBLE) AS v FROM processed WHERE {column} IS NOT NULL),
+span AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+                CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM vals),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / {n}) AS bin_start,
+                CASE WHEN i = {n - 1} THEN hi ELSE lo + (i + 1) * ((hi - lo) / {n}) END AS bin_end
+         FROM span, range({n}) t(i)),
+counts AS (SELECT CAST(least(floor((v - lo) / ((hi - lo) / {n})), {n - 1}) AS INTEGER) AS bin,
+                  count(*) AS c FROM vals, span GROUP BY 1)""")
+
+
+EDA_RATING_HISTOGRAM_SQL = _histogram_sql("rating", RATING_BINS)
+EDA_PRICE_HISTOGRAM_SQL = _histogram_sql("price", PRICE_BINS)
+
+EDA_DESCRIBE_SQL = with_processed("\n UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, {_mean2(c)} AS mean,
+       round_even(stddev_samp({c}) * 100, 0) / 100 + 0.0 AS std,
+       round_even(min({c}) * 100, 0) / 100 + 0.0 AS min,
+       round_even(quantile_cont({c}, 0.25) * 100, 0) / 100 + 0.0 AS q25,
+       round_even(quantile_cont({c}, 0.5) * 100, 0) / 100 + 0.0 AS q50,
+       round_even(quantile_cont({c}, 0.75) * 100, 0) / 100 + 0.0 AS q75,
+       round_even(max({c}) * 100, 0) / 100 + 0.0 AS max
+FROM processed""" for c in DESCRIBE_COLUMNS))

@@ -213,6 +213,7 @@ SELECT * FROM processed
 """
 
 
-def with_processed(select_sql: str) -> str:
-    """A query over the ``processed`` CTE of processed orders."""
-    return f"WITH {PROCESSED_ORDERS_CTE}\n{select_sql}"
+def with_processed(select_sql: str, more_ctes: str = "") -> str:
+    """A query over the ``processed`` CTE of processed orders, with optional further CTEs."""
+    extra = f",\n{more_ctes.strip()}" if more_ctes.strip() else ""
+    return f"WITH {PROCESSED_ORDERS_CTE}{extra}\n{select_sql}"

@@ -146,3 +146,97 @@ def dq_expectations(processed: DataFrame, accepted_regions: DataFrame) -> DataFr
     items = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("failures"),
                       (F.col(r) == 0).alias("passed")) for r in rules]
     return a.select(F.explode(F.array(*items)).alias("i")).select("i.*")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+def _nan_or_null(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in DOUBLE_COLUMNS else f"{c} IS NULL"
+
+
+RAW_QUALITY_REPORT_SQL = "WITH t AS (SELECT * FROM order_extract), n AS (SELECT count(*) AS rows FROM t)\n" + \
+    "\nUNION ALL\n".join(
+        ["SELECT 'row_count' AS metric, CAST(NULL AS VARCHAR) AS column_name, CAST(rows AS DOUBLE) AS value FROM n",
+         f"SELECT 'column_count', NULL, {len(RAW_COLUMNS)}.0"]
+        + [f"SELECT 'null_count', '{c}', CAST(count_if({_nan_or_null(c)}) AS DOUBLE) FROM t "
+           f"HAVING count_if({_nan_or_null(c)}) > 0" for c in RAW_COLUMNS]
+        + [f"SELECT 'null_pct', '{c}', round_even(CAST(count_if({_nan_or_null(c)}) AS DOUBLE) / "
+           f"count(*) * 100.0 * 100, 0) / 100 + 0.0 FROM t HAVING count_if({_nan_or_null(c)}) > 0"
+           for c in RAW_COLUMNS]
+        + ["SELECT 'duplicate_ids', NULL, CAST(count(*) - count(DISTINCT order_id) - "
+           "max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS DOUBLE) FROM t",
+           "SELECT 'negative_price', NULL, CAST(count_if(price < 0) AS DOUBLE) FROM t",
+           "SELECT 'negative_revenue', NULL, CAST(count_if(total_revenue < 0) AS DOUBLE) FROM t",
+           "SELECT 'bad_rating', NULL, CAST(count_if(NOT coalesce(NOT isnan(rating) AND rating "
+           "BETWEEN 0 AND 5, false)) AS DOUBLE) FROM t",
+           "SELECT 'bad_discount', NULL, CAST(count_if(NOT coalesce(NOT isnan(discount_percent) AND "
+           "discount_percent BETWEEN 0 AND 100, false)) AS DOUBLE) FROM t"])
+
+
+def _processed_quality_sql() -> str:
+    from orderlens.operators.enrich import with_processed
+
+    def r(expr: str, places: int) -> str:
+        f = 10 ** places
+        return f"round_even(({expr}) * {f}, 0) / {f} + 0.0"
+
+    def mean(c: str) -> str:
+        return f"CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE) / count({c})"
+
+    parts = [
+        "SELECT 'shape' AS section, 'row_count' AS name, CAST(NULL AS VARCHAR) AS label, "
+        "CAST(count(*) AS DOUBLE) AS value FROM processed",
+        f"SELECT 'shape', 'column_count', NULL, {len(PROCESSED_COLUMNS)}.0",
+    ]
+    parts += [f"SELECT 'critical_nulls', '{c}', CASE WHEN count_if({c} IS NULL) = 0 THEN 'pass' "
+              f"ELSE 'fail' END, CAST(count_if({c} IS NULL) AS DOUBLE) FROM processed"
+              for c in CRITICAL_CHECK_COLUMNS]
+    for d in DISTRIBUTION_COLUMNS:
+        parts.append(f"SELECT 'distribution_count', '{d}', {d}, CAST(count(*) AS DOUBLE) FROM processed "
+                     f"WHERE {d} IS NOT NULL GROUP BY {d}")
+        parts.append(f"SELECT 'distribution_pct', '{d}', {d}, "
+                     f"{r(f'CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM processed) * 100.0', 1)} "
+                     f"FROM processed WHERE {d} IS NOT NULL GROUP BY {d}")
+    parts += [
+        "SELECT 'stats', 'total_revenue', NULL, CAST(round(sum(CAST(total_revenue AS DECIMAL(18,4))), 2) "
+        "AS DOUBLE) FROM processed",
+        f"SELECT 'stats', 'avg_revenue', NULL, {r(mean('total_revenue'), 2)} FROM processed",
+        f"SELECT 'stats', 'avg_price', NULL, {r(mean('price'), 2)} FROM processed",
+        f"SELECT 'stats', 'avg_rating', NULL, {r(mean('rating'), 2)} FROM processed",
+        f"SELECT 'stats', 'avg_discount', NULL, {r(mean('discount_percent'), 1)} FROM processed",
+        "SELECT 'stats', 'distinct_products', NULL, CAST(count(DISTINCT product_id) AS DOUBLE) FROM processed",
+        "SELECT 'stats', 'first_date', strftime(min(order_date), '%Y-%m-%d'), NULL FROM processed",
+        "SELECT 'stats', 'last_date', strftime(max(order_date), '%Y-%m-%d'), NULL FROM processed",
+    ]
+    return with_processed("\nUNION ALL\n".join(parts))
+
+
+PROCESSED_QUALITY_REPORT_SQL = _processed_quality_sql()
+
+
+def _dq_expectations_sql() -> str:
+    from orderlens.operators.enrich import with_processed
+    from orderlens.functions.text import UNICODE_WHITESPACE
+
+    ws = "'" + UNICODE_WHITESPACE + "'"
+    any_critical = " OR ".join(f"{c} IS NULL" for c in CRITICAL_COLUMNS)
+    rules = [
+        ("unique_order_id", "count(*) - count(DISTINCT order_id) - "
+                            "max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END)"),
+        ("price_positive", "count_if(price <= 0)"),
+        ("revenue_positive", "count_if(total_revenue <= 0)"),
+        ("discount_range", "count_if(NOT coalesce(discount_percent BETWEEN 0 AND 100, false))"),
+        ("rating_range", "count_if(NOT coalesce(rating BETWEEN 0 AND 5, false))"),
+        ("critical_not_null", f"count_if({any_critical})"),
+        ("category_stripped", f"count_if(product_category <> trim(product_category, {ws}))"),
+        ("year_range", f"count_if(NOT coalesce(year BETWEEN {YEAR_BOUNDS[0]} AND {YEAR_BOUNDS[1]}, false))"),
+        ("region_accepted", "count_if(customer_region IS NOT NULL AND customer_region NOT IN "
+                            "(SELECT region_name FROM accepted_regions))"),
+    ]
+    return with_processed("\nUNION ALL\n".join(
+        f"SELECT '{n}' AS rule, CAST({e} AS BIGINT) AS failures, ({e}) = 0 AS passed FROM processed"
+        for n, e in rules))
+
+
+DQ_EXPECTATIONS_SQL = _dq_expectations_sql()

@@ -181,3 +181,15 @@ def store_by_year(processed: DataFrame, path: str) -> DataFrame:
     stored = read_table(spark, path)
     return (stored.groupBy("year").agg(F.count("*").alias("row_count"))
             .select(F.col("year").cast("int"), "row_count").orderBy("year"))
+
+
+# Reference SQL (DuckDB dialect): the stored raw layer is the extract unchanged,
+# and the year partitions hold the processed rows of each year.
+RAW_ORDERS_SQL = "SELECT * FROM order_extract"
+
+
+def _year_partitions_sql() -> str:
+    return enrich.with_processed("SELECT year, count(*) AS row_count FROM processed GROUP BY year")
+
+
+PROCESSED_YEAR_PARTITIONS_SQL = _year_partitions_sql()

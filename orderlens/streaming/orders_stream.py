@@ -144,3 +144,21 @@ def arrival_lag(spark: SparkSession, outputs: ArrivalOutputs) -> DataFrame:
                  F.countDistinct("_source_file").alias("files"))
             .select(F.col("lag_days").cast("int"), "nb_rows", "files")
             .orderBy("lag_days"))
+
+
+# Reference SQL (DuckDB dialect): after every file has arrived, the raw table is
+# the extract unchanged and the daily figures equal those of the batch marts.
+STREAM_RAW_INGEST_SQL = "SELECT * FROM order_extract"
+
+
+def _daily_sql() -> str:
+    from orderlens.operators.enrich import with_processed
+
+    return with_processed("""
+SELECT order_date, count(order_id) AS nb_orders,
+       CAST(round(sum(CAST(total_revenue AS DECIMAL(18,4))), 2) AS DOUBLE) AS total_revenue
+FROM processed GROUP BY order_date
+""")
+
+
+STREAM_DAILY_REVENUE_SQL = _daily_sql()
