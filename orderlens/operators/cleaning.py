@@ -104,6 +104,14 @@ def _reason_reading_nan_as_null() -> Column:
             .when(~in_range, "out_of_range"))
 
 
+AUDIT_SCHEMA = "input_rows bigint, duplicates_removed bigint, rows_kept bigint, rows_removed bigint"
+
+
+def audit_counts(input_rows: int, first_rows: int, kept_rows: int) -> tuple[int, int, int, int]:
+    """(input rows, duplicates removed, rows kept, rows removed) from three counts."""
+    return input_rows, input_rows - first_rows, kept_rows, input_rows - kept_rows
+
+
 def clean_audit(raw: DataFrame) -> DataFrame:
     """One row: input rows, duplicates removed, rows kept, rows removed in total.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import mean_r2, r2, sum_r2
 from orderlens.operators.enrich import with_processed
 from orderlens.schema import STAGING_COLUMNS
+from orderlens.session import materialize
 
 TOP_PRODUCTS = 100
 
@@ -76,23 +77,85 @@ def stg_orders(processed: DataFrame) -> DataFrame:
     return processed.select(*STAGING_COLUMNS)
 
 
+# ------------------------------------------------- keys, measures, finishing
+#
+# Each reporting table is a grouping of processed orders (its keys and
+# measures) followed by a small finishing step over the grouped rows.  The
+# grouping is either a plain groupBy (one table) or one grouping set of a
+# shared aggregate (all tables at once, see ``reporting_tables``).
+
+SPECS: dict[str, tuple[list[str], list[str]]] = {
+    "int_orders_by_product": (["product_id", "product_category"],
+                              ["total_revenue", "total_units", "nb_orders", "avg_price",
+                               "avg_discount", "avg_rating", "avg_review_count"]),
+    "int_daily_sales": (["order_date"],
+                        ["nb_orders", "total_revenue", "total_units", "avg_price", "avg_discount",
+                         "avg_rating"]),
+    "mart_category": (["product_category"],
+                      ["total_revenue", "total_units", "nb_orders", "avg_price", "avg_discount",
+                       "avg_rating", "avg_review_count"]),
+    "mart_region": (["customer_region"],
+                    ["total_revenue", "total_units", "nb_orders", "avg_price", "avg_discount",
+                     "avg_rating"]),
+    "mart_payment": (["payment_method"],
+                     ["total_revenue", "nb_orders", "total_units", "avg_order_val"]),
+    "mart_monthly_trend": (["year", "month", "month_name", "quarter"],
+                           ["total_revenue", "nb_orders", "total_units", "avg_price",
+                            "avg_discount", "avg_rating"]),
+    "mart_quarterly": (["year", "quarter"],
+                       ["total_revenue", "nb_orders", "total_units", "avg_rating"]),
+    "mart_category_region": (["product_category", "customer_region"],
+                             ["total_revenue", "nb_orders", "avg_rating"]),
+    "mart_discount_analysis": (["discount_segment"],
+                               ["total_revenue", "nb_orders", "avg_rating", "avg_quantity",
+                                "total_units"]),
+    "mart_rating_analysis": (["rating_segment"],
+                             ["total_revenue", "nb_orders", "avg_review_count", "avg_price",
+                              "avg_discount"]),
+    "mart_price_segment": (["price_segment"],
+                           ["total_revenue", "nb_orders", "avg_rating", "avg_discount",
+                            "total_units"]),
+    "mart_category_monthly": (["product_category", "year", "month", "month_name"],
+                              ["total_revenue", "nb_orders"]),
+}
+
+
+def _finish(name: str, grouped: DataFrame) -> DataFrame:
+    """Windows and ordering applied to a table's grouped rows."""
+    if name == "int_daily_sales":
+        return (grouped.withColumn("revenue_cumsum", running_total("total_revenue", ["order_date"]))
+                .orderBy("order_date"))
+    if name in ("mart_category", "mart_region", "mart_payment"):
+        key = SPECS[name][0][0]
+        return (grouped.withColumn("revenue_share_pct", share_pct("total_revenue"))
+                .orderBy(F.desc("total_revenue"), key))
+    if name == "mart_monthly_trend":
+        return (grouped.withColumn("revenue_cumsum", running_total("total_revenue", ["year", "month"]))
+                .withColumn("mom_growth_pct", growth_pct("total_revenue", ["year", "month"]))
+                .orderBy("year", "month"))
+    if name == "mart_quarterly":
+        return (grouped.withColumn("qoq_growth_pct", growth_pct("total_revenue", ["year", "quarter"]))
+                .orderBy("year", "quarter"))
+    if name == "mart_category_region":
+        return grouped.orderBy(F.desc("total_revenue"), "product_category", "customer_region")
+    return grouped.orderBy(*SPECS[name][0])
+
+
+def _table(name: str, processed: DataFrame) -> DataFrame:
+    keys, measures = SPECS[name]
+    return _finish(name, grouped_measures(processed, keys, measures))
+
+
 # ----------------------------------------------------------- intermediate
 
 def int_orders_by_product(processed: DataFrame) -> DataFrame:
     """Per observed (product_id, product_category): revenue, units, orders, means."""
-    return grouped_measures(
-        processed, ["product_id", "product_category"],
-        ["total_revenue", "total_units", "nb_orders", "avg_price", "avg_discount",
-         "avg_rating", "avg_review_count"])
+    return _table("int_orders_by_product", processed)
 
 
 def int_daily_sales(processed: DataFrame) -> DataFrame:
     """Per order date: orders, revenue, units, means and the running revenue total."""
-    daily = grouped_measures(
-        processed, ["order_date"],
-        ["nb_orders", "total_revenue", "total_units", "avg_price", "avg_discount", "avg_rating"])
-    return (daily.withColumn("revenue_cumsum", running_total("total_revenue", ["order_date"]))
-            .orderBy("order_date"))
+    return _table("int_daily_sales", processed)
 
 
 # ------------------------------------------------------------------ marts
@@ -117,77 +180,43 @@ def mart_kpis(processed: DataFrame) -> DataFrame:
 
 
 def mart_category(processed: DataFrame) -> DataFrame:
-    m = grouped_measures(
-        processed, ["product_category"],
-        ["total_revenue", "total_units", "nb_orders", "avg_price", "avg_discount", "avg_rating",
-         "avg_review_count"])
-    return (m.withColumn("revenue_share_pct", share_pct("total_revenue"))
-            .orderBy(F.desc("total_revenue"), "product_category"))
+    return _table("mart_category", processed)
 
 
 def mart_region(processed: DataFrame) -> DataFrame:
-    m = grouped_measures(
-        processed, ["customer_region"],
-        ["total_revenue", "total_units", "nb_orders", "avg_price", "avg_discount", "avg_rating"])
-    return (m.withColumn("revenue_share_pct", share_pct("total_revenue"))
-            .orderBy(F.desc("total_revenue"), "customer_region"))
+    return _table("mart_region", processed)
 
 
 def mart_payment(processed: DataFrame) -> DataFrame:
-    m = grouped_measures(processed, ["payment_method"],
-                         ["total_revenue", "nb_orders", "total_units", "avg_order_val"])
-    return (m.withColumn("revenue_share_pct", share_pct("total_revenue"))
-            .orderBy(F.desc("total_revenue"), "payment_method"))
+    return _table("mart_payment", processed)
 
 
 def mart_monthly_trend(processed: DataFrame) -> DataFrame:
-    keys = ["year", "month", "month_name", "quarter"]
-    m = grouped_measures(processed, keys,
-                         ["total_revenue", "nb_orders", "total_units", "avg_price",
-                          "avg_discount", "avg_rating"])
-    return (m.withColumn("revenue_cumsum", running_total("total_revenue", ["year", "month"]))
-            .withColumn("mom_growth_pct", growth_pct("total_revenue", ["year", "month"]))
-            .orderBy("year", "month"))
+    return _table("mart_monthly_trend", processed)
 
 
 def mart_quarterly(processed: DataFrame) -> DataFrame:
-    m = grouped_measures(processed, ["year", "quarter"],
-                         ["total_revenue", "nb_orders", "total_units", "avg_rating"])
-    return (m.withColumn("qoq_growth_pct", growth_pct("total_revenue", ["year", "quarter"]))
-            .orderBy("year", "quarter"))
+    return _table("mart_quarterly", processed)
 
 
 def mart_category_region(processed: DataFrame) -> DataFrame:
-    return (grouped_measures(processed, ["product_category", "customer_region"],
-                             ["total_revenue", "nb_orders", "avg_rating"])
-            .orderBy(F.desc("total_revenue"), "product_category", "customer_region"))
+    return _table("mart_category_region", processed)
 
 
 def mart_discount_analysis(processed: DataFrame) -> DataFrame:
-    return (grouped_measures(processed, ["discount_segment"],
-                             ["total_revenue", "nb_orders", "avg_rating", "avg_quantity",
-                              "total_units"])
-            .orderBy("discount_segment"))
+    return _table("mart_discount_analysis", processed)
 
 
 def mart_rating_analysis(processed: DataFrame) -> DataFrame:
-    return (grouped_measures(processed, ["rating_segment"],
-                             ["total_revenue", "nb_orders", "avg_review_count", "avg_price",
-                              "avg_discount"])
-            .orderBy("rating_segment"))
+    return _table("mart_rating_analysis", processed)
 
 
 def mart_price_segment(processed: DataFrame) -> DataFrame:
-    return (grouped_measures(processed, ["price_segment"],
-                             ["total_revenue", "nb_orders", "avg_rating", "avg_discount",
-                              "total_units"])
-            .orderBy("price_segment"))
+    return _table("mart_price_segment", processed)
 
 
 def mart_category_monthly(processed: DataFrame) -> DataFrame:
-    return (grouped_measures(processed, ["product_category", "year", "month", "month_name"],
-                             ["total_revenue", "nb_orders"])
-            .orderBy("product_category", "year", "month"))
+    return _table("mart_category_monthly", processed)
 
 
 def mart_top_products(by_product: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -218,6 +247,109 @@ MART_BUILDERS = {
 }
 
 
+# ------------------------------------------------ all tables in one pass
+
+def _statistics() -> list[Column]:
+    """Exact sums, counts and a max from which every mart measure follows."""
+    def dsum(c: str) -> Column:
+        return F.sum(F.col(c).cast("decimal(18,4)"))
+
+    return [
+        dsum("total_revenue").alias("_rev"), F.count("total_revenue").alias("_rev_n"),
+        F.max(F.col("total_revenue").cast("decimal(18,4)")).alias("_rev_max"),
+        F.sum("quantity_sold").alias("_units"), F.count("quantity_sold").alias("_units_n"),
+        F.count("order_id").alias("_orders"), F.count("*").alias("_rows"),
+        dsum("price").alias("_price"), F.count("price").alias("_price_n"),
+        dsum("discount_percent").alias("_disc"), F.count("discount_percent").alias("_disc_n"),
+        dsum("rating").alias("_rating"), F.count("rating").alias("_rating_n"),
+        F.sum("review_count").alias("_reviews"), F.count("review_count").alias("_reviews_n"),
+        F.count_if(F.col("has_discount")).alias("_discounted"),
+    ]
+
+
+def _from_statistics() -> dict[str, Column]:
+    def mean(s: str, n: str) -> Column:
+        return r2(F.try_divide(F.col(s).cast("double"), F.col(n).cast("double")))
+
+    return {
+        "total_revenue": F.bround("_rev", 2).cast("double"),
+        "total_units": F.col("_units").cast("long"),
+        "nb_orders": F.col("_orders"),
+        "avg_price": mean("_price", "_price_n"),
+        "avg_discount": mean("_disc", "_disc_n"),
+        "avg_rating": mean("_rating", "_rating_n"),
+        "avg_review_count": mean("_reviews", "_reviews_n"),
+        "avg_order_val": mean("_rev", "_rev_n"),
+        "avg_quantity": mean("_units", "_units_n"),
+    }
+
+
+def grouped_statistics(processed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """One aggregate over processed orders with a grouping set per reporting table.
+
+    Spark expands each row once per grouping set before the map-side partial
+    aggregate, so all tables cost one scan and one shuffle of partial rows.
+    Returns the grouped rows and the ``grouping_id`` of each table's set.
+    """
+    names = list(SPECS)
+    keys: list[str] = []
+    for n in names:
+        keys += [k for k in SPECS[n][0] if k not in keys]
+    sets = [SPECS[n][0] for n in names] + [[]]
+    stats = processed.groupingSets(sets, *keys).agg(*_statistics(), F.grouping_id().alias("_gid"))
+
+    def gid(grouped: list[str]) -> int:
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
+
+    gids = {n: gid(SPECS[n][0]) for n in names}
+    gids["total"] = gid([])
+    return stats, gids
+
+
+def reporting_tables(processed: DataFrame) -> dict[str, DataFrame]:
+    """Every intermediate table and mart (not the staging table) from one shared aggregate.
+
+    The grouped statistics are small next to the orders; they are checkpointed
+    once and each table is a filter of its grouping set plus its finishing step.
+    """
+    stats, gids = grouped_statistics(processed)
+    stats = materialize(stats)
+    measure = _from_statistics()
+
+    def grouped(name: str) -> DataFrame:
+        keys, measures = SPECS[name]
+        part = stats.where(F.col("_gid") == gids[name])
+        for k in keys:
+            part = part.where(F.col(k).isNotNull())
+        return part.select(*keys, *[measure[m].alias(m) for m in measures])
+
+    tables = {name: _finish(name, grouped(name)) for name in SPECS}
+    tables["mart_top_products"] = mart_top_products(grouped("int_orders_by_product"))
+
+    by_product = stats.where((F.col("_gid") == gids["int_orders_by_product"])
+                             & F.col("product_id").isNotNull())
+    categories = stats.where((F.col("_gid") == gids["mart_category"])
+                             & F.col("product_category").isNotNull())
+    unique_products = by_product.select("product_id").distinct().count()
+    unique_categories = categories.count()
+    total = stats.where(F.col("_gid") == gids["total"])
+    tables["mart_kpis"] = total.select(
+        measure["total_revenue"].alias("total_revenue"),
+        F.col("_rows").alias("total_orders"),
+        F.col("_units").cast("long").alias("total_units_sold"),
+        measure["avg_order_val"].alias("avg_order_value"),
+        measure["avg_price"].alias("avg_price"),
+        measure["avg_discount"].alias("avg_discount_pct"),
+        measure["avg_rating"].alias("avg_rating"),
+        r2(F.try_divide(F.col("_discounted").cast("double"), F.col("_rows").cast("double"))
+           * F.lit(100)).alias("pct_orders_discounted"),
+        F.bround("_rev_max", 2).cast("double").alias("max_order_revenue"),
+        F.lit(unique_products).cast("long").alias("unique_products"),
+        F.lit(unique_categories).cast("long").alias("unique_categories"),
+    )
+    return tables
+
+
 def mart_reconciliation(processed: DataFrame) -> DataFrame:
     """Checks that marts add up to the headline KPIs.
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, enrich, marts
 from orderlens.schema import RAW_COLUMNS
+from orderlens.session import materialize
 from orderlens.sources.csv_io import export_and_verify
 from orderlens.sources.tables import (
     exists,
@@ -83,30 +84,33 @@ def run_transform(spark: SparkSession, layout: Layout) -> dict[str, int]:
     """Clean and enrich the stored raw layer into ``processed_orders``.
 
     Also stores the cleaning audit and exports the processed table as CSV.
+    The first rows per order are checkpointed once; cleaning, the threshold
+    passes, the enrichment and the audit counts all read that checkpoint.
     """
     raw = read_table(spark, layout.table("raw_orders"))
-    processed = enrich.processed_orders(raw)
+    firsts = materialize(cleaning.nan_to_null(cleaning.dedup_keep_first(raw.select(*RAW_COLUMNS))))
+    clean = cleaning.strip_dimensions(cleaning.valid_rows(firsts)).select(*RAW_COLUMNS)
+    processed = enrich.enrich_orders(clean, enrich.compute_thresholds(clean))
     path = layout.table("processed_orders")
     write_table(processed, path)
-    write_table(cleaning.clean_audit(raw), layout.table("clean_audit"))
     stored = read_table(spark, path)
-    export_and_verify(stored, layout.export("processed_orders"))
-    counts = {"processed_orders": stored.count()}
+    kept = stored.count()
+    audit = cleaning.audit_counts(raw.count(), firsts.count(), kept)
+    write_table(spark.createDataFrame([audit], cleaning.AUDIT_SCHEMA), layout.table("clean_audit"))
+    export_and_verify(stored, layout.export("processed_orders"), kept)
+    counts = {"processed_orders": kept}
     _done(spark, layout, "transform", counts)
     return counts
 
 
 def build_load_tables(processed: DataFrame) -> dict[str, DataFrame]:
-    """The 15 reporting tables over one processed table."""
-    by_product = marts.int_orders_by_product(processed)
-    tables = {
-        "stg_orders": marts.stg_orders(processed),
-        "int_orders_by_product": by_product,
-        "int_daily_sales": marts.int_daily_sales(processed),
-    }
-    for name, build in marts.MART_BUILDERS.items():
-        tables[name] = build(processed)
-    tables["mart_top_products"] = marts.mart_top_products(by_product)
+    """The 15 reporting tables over one processed table.
+
+    All but the staging projection come from one shared grouping-sets
+    aggregate, so the processed table is scanned once for them.
+    """
+    tables = marts.reporting_tables(processed)
+    tables["stg_orders"] = marts.stg_orders(processed)
     return {name: tables[name] for name in LOAD_TABLES}
 
 
@@ -124,7 +128,8 @@ def run_load(spark: SparkSession, layout: Layout, parallel: int = LOAD_PARALLELI
         path = layout.table(name)
         df = tables[name]
         write_table(df if name == "stg_orders" else df.coalesce(1), path)
-        return export_and_verify(read_table(spark, path), layout.export(name))
+        stored = read_table(spark, path)
+        return export_and_verify(stored, layout.export(name), stored.count())
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         counts = dict(zip(tables, pool.map(store, tables)))

@@ -101,23 +101,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return text.select(*cols)
 
 
-def fingerprint(df: DataFrame) -> tuple[int, int]:
-    """(row count, order-insensitive sum of row hashes) in one aggregate pass."""
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
-    row = df.agg(F.count("*").alias("n"), F.sum(h).alias("h")).first()
-    return int(row["n"]), int(row["h"] or 0)
+def _row_hash(df: DataFrame):
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
 
 
-def export_and_verify(table: DataFrame, path: str) -> int:
+def export_and_verify(table: DataFrame, path: str, rows: int | None = None) -> int:
     """Export a stored table as CSV and check that it reads back value for value.
 
-    Returns the number of rows written.  The check compares the row count and
-    a sum of per-row hashes of the table and of the read-back export: one scan
-    of each, no shuffle, so it costs little next to the export itself.
+    Returns the number of rows written.  The check is one aggregate over the
+    table and its read-back export together: per side, the row count and an
+    order-insensitive sum of row hashes must cancel out.  No shuffle, one
+    scan of each side.
     """
-    rows, digest = fingerprint(table)
+    if rows is None:
+        rows = table.count()
     write_csv(table, path, rows)
     back = read_csv(table.sparkSession, path, table.schema)
-    if fingerprint(back) != (rows, digest):
+    both = (table.select(_row_hash(table).alias("h"), F.lit(1).alias("s"))
+            .unionByName(back.select(_row_hash(back).alias("h"), F.lit(-1).alias("s"))))
+    check = both.agg(F.sum(F.col("h") * F.col("s")).alias("h"), F.sum("s").alias("n"),
+                     F.count_if(F.col("s") < 0).alias("back")).first()
+    if (check["h"] or 0) != 0 or check["n"] != 0 or check["back"] != rows:
         raise AssertionError(f"CSV export at {path} does not read back to the table")
     return rows
