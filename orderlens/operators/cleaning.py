@@ -73,19 +73,24 @@ def clean_rejects(raw: DataFrame) -> DataFrame:
     duplicates.  Together with ``clean_orders`` this holds every input row once.
     """
     flagged = flag_first(raw.select(*RAW_COLUMNS), "order_id")
-    later = (flagged.where(~F.col("_at_first"))
-             .select(*RAW_COLUMNS, F.lit("duplicate").alias("reason")))
-    copies = (flagged.where(F.col("_at_first"))
+    at_first = F.col("_at_first")
+    # Later rows are duplicates, and a key with one row has no copies: both are
+    # decided row by row.  Only first-position rows of keys with several rows
+    # are grouped to count their copies, so that grouping shuffles the few
+    # repeated orders only.
+    decided = (flagged.where(~at_first | (F.col("_key_rows") == 1))
+               .select(*RAW_COLUMNS, F.when(~at_first, F.lit("duplicate"))
+                       .otherwise(_reason_reading_nan_as_null()).alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    copies = (flagged.where(at_first & (F.col("_key_rows") > 1))
               .groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies")))
-    extra_copies = (copies.where(F.col("_copies") > 1)
-                    .withColumn("_n", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
-                    .select(*RAW_COLUMNS, F.lit("duplicate").alias("reason")))
-    # The copy standing for the order keeps its values (NaN included); the
-    # rules read NaN as null.
-    failed = (copies.select(*RAW_COLUMNS)
-              .withColumn("reason", _reason_reading_nan_as_null())
-              .where(F.col("reason").isNotNull()))
-    return later.unionByName(extra_copies).unionByName(failed)
+    # One copy stands for the order and keeps its values (NaN included; the
+    # rules read NaN as null); every other copy is a duplicate.
+    reason = _reason_reading_nan_as_null()
+    reasons = F.concat(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int")),
+                       F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>")))
+    grouped = copies.select(*RAW_COLUMNS, F.explode(reasons).alias("reason"))
+    return decided.unionByName(grouped)
 
 
 def _reason_reading_nan_as_null() -> Column:
