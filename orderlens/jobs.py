@@ -8,13 +8,15 @@ These are the entry points a scheduler or notebook calls.  The folder must hold
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx, bi, cleaning, eda, enrich, marts, quality
 from orderlens.plans import elt, incremental
 from orderlens.session import fresh_path, materialize
 from orderlens.sources import feed
-from orderlens.sources.csv_io import read_csv
+from orderlens.sources.csv_io import verify_export
 from orderlens.sources.tables import (
     input_signature,
     read_extract,
@@ -332,8 +334,11 @@ def csv_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "refresh")
     elt.full_refresh(spark, read_extract(spark, data_dir), layout)
     names = ["processed_orders"] + elt.LOAD_TABLES
-    rows = [(n, read_csv(spark, layout.export(n), read_table(spark, layout.table(n)).schema).count())
-            for n in names]
+    # The checks are independent small jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=elt.LOAD_PARALLELISM) as pool:
+        written = list(pool.map(lambda n: verify_export(read_table(spark, layout.table(n)),
+                                                        layout.export(n)), names))
+    rows = list(zip(names, written))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning, enrich, marts
 from orderlens.schema import RAW_COLUMNS
 from orderlens.session import materialize
-from orderlens.sources.csv_io import export_and_verify
+from orderlens.sources.csv_io import export_table
 from orderlens.sources.tables import (
     exists,
     read_table,
@@ -80,10 +80,11 @@ def run_extract(spark: SparkSession, extract: DataFrame, layout: Layout) -> dict
     return counts
 
 
-def run_transform(spark: SparkSession, layout: Layout) -> dict[str, int]:
+def run_transform(spark: SparkSession, layout: Layout, verify_exports: bool = False) -> dict[str, int]:
     """Clean and enrich the stored raw layer into ``processed_orders``.
 
-    Also stores the cleaning audit and exports the processed table as CSV.
+    Also stores the cleaning audit and exports the processed table as CSV
+    (read back and compared with the table when ``verify_exports``).
     The first rows per order are checkpointed once; cleaning, the threshold
     passes, the enrichment and the audit counts all read that checkpoint.
     """
@@ -97,7 +98,7 @@ def run_transform(spark: SparkSession, layout: Layout) -> dict[str, int]:
     kept = stored.count()
     audit = cleaning.audit_counts(raw.count(), firsts.count(), kept)
     write_table(spark.createDataFrame([audit], cleaning.AUDIT_SCHEMA), layout.table("clean_audit"))
-    export_and_verify(stored, layout.export("processed_orders"), kept)
+    export_table(stored, layout.export("processed_orders"), kept, verify_exports)
     counts = {"processed_orders": kept}
     _done(spark, layout, "transform", counts)
     return counts
@@ -114,7 +115,8 @@ def build_load_tables(processed: DataFrame) -> dict[str, DataFrame]:
     return {name: tables[name] for name in LOAD_TABLES}
 
 
-def run_load(spark: SparkSession, layout: Layout, parallel: int = LOAD_PARALLELISM) -> dict[str, int]:
+def run_load(spark: SparkSession, layout: Layout, parallel: int = LOAD_PARALLELISM,
+             verify_exports: bool = False) -> dict[str, int]:
     """Build, store and export the 15 reporting tables from the stored processed table.
 
     The tables are independent, so their jobs are submitted from a few
@@ -129,7 +131,7 @@ def run_load(spark: SparkSession, layout: Layout, parallel: int = LOAD_PARALLELI
         df = tables[name]
         write_table(df if name == "stg_orders" else df.coalesce(1), path)
         stored = read_table(spark, path)
-        return export_and_verify(stored, layout.export(name), stored.count())
+        return export_table(stored, layout.export(name), stored.count(), verify_exports)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         counts = dict(zip(tables, pool.map(store, tables)))
@@ -142,14 +144,15 @@ def _counts_frame(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def full_refresh(spark: SparkSession, extract: DataFrame, layout: Layout) -> DataFrame:
+def full_refresh(spark: SparkSession, extract: DataFrame, layout: Layout,
+                 verify_exports: bool = False) -> DataFrame:
     """Run extract, transform and load in order; a failing stage stops the run.
 
     Returns one row per stored table with its stored row count.
     """
     run_extract(spark, extract, layout)
-    run_transform(spark, layout)
-    run_load(spark, layout)
+    run_transform(spark, layout, verify_exports)
+    run_load(spark, layout, verify_exports=verify_exports)
     return _counts_frame(spark, layout)
 
 

@@ -105,17 +105,16 @@ def _row_hash(df: DataFrame):
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
 
 
-def export_and_verify(table: DataFrame, path: str, rows: int | None = None) -> int:
-    """Export a stored table as CSV and check that it reads back value for value.
+def verify_export(table: DataFrame, path: str, rows: int | None = None) -> int:
+    """Check that the CSV export at ``path`` reads back to ``table`` value for value.
 
-    Returns the number of rows written.  The check is one aggregate over the
+    Returns the number of rows read back.  The check is one aggregate over the
     table and its read-back export together: per side, the row count and an
     order-insensitive sum of row hashes must cancel out.  No shuffle, one
     scan of each side.
     """
     if rows is None:
         rows = table.count()
-    write_csv(table, path, rows)
     back = read_csv(table.sparkSession, path, table.schema)
     both = (table.select(_row_hash(table).alias("h"), F.lit(1).alias("s"))
             .unionByName(back.select(_row_hash(back).alias("h"), F.lit(-1).alias("s"))))
@@ -124,3 +123,21 @@ def export_and_verify(table: DataFrame, path: str, rows: int | None = None) -> i
     if (check["h"] or 0) != 0 or check["n"] != 0 or check["back"] != rows:
         raise AssertionError(f"CSV export at {path} does not read back to the table")
     return rows
+
+
+def export_table(table: DataFrame, path: str, rows: int | None = None, verify: bool = False) -> int:
+    """Export a stored table as CSV; returns the number of rows written.
+
+    With ``verify`` the export is read back and compared with the table, which
+    costs a second scan of both; scheduled refreshes skip it and the export
+    job (and the tests) run it.
+    """
+    if rows is None:
+        rows = table.count()
+    write_csv(table, path, rows)
+    return verify_export(table, path, rows) if verify else rows
+
+
+def export_and_verify(table: DataFrame, path: str, rows: int | None = None) -> int:
+    """Export a stored table as CSV and check that it reads back value for value."""
+    return export_table(table, path, rows, verify=True)
