@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import enrich
 from orderlens.plans import elt, incremental
 from orderlens.session import fresh_path
+from orderlens.sources.csv_io import verify_export
 from orderlens.sources.tables import read_table
 from rows import ARRIVAL, fixture_rows, frame, order
 
@@ -40,6 +41,15 @@ def test_full_refresh_and_rerun_are_identical(spark):
         assert table_rows(spark, a, name) == table_rows(spark, b, name), name
 
 
+def test_refresh_exports_read_back_to_every_table(spark):
+    extract = frame(spark, extract_rows(), 2)
+    layout = elt.Layout(fresh_path(spark, "t-refresh"))
+    elt.full_refresh(spark, extract, layout, verify_exports=True)
+    for name in ["processed_orders"] + elt.LOAD_TABLES:
+        table = read_table(spark, layout.table(name))
+        assert verify_export(table, layout.export(name)) == table.count(), name
+
+
 def test_resume_after_a_stop_equals_an_uninterrupted_run(spark):
     extract = frame(spark, extract_rows(), 2)
     done = elt.Layout(fresh_path(spark, "t-refresh"))
