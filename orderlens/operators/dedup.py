@@ -69,3 +69,27 @@ def flag_first(df: DataFrame, key: str = "order_id", order: list[str] | None = N
     unkeyed = nulls.withColumns({"_first": first, "_key_rows": F.lit(head["_key_rows"]).cast("long")})
     both = keyed.unionByName(unkeyed)
     return both.withColumn("_at_first", pos.eqNullSafe(F.col("_first"))).drop("_first")
+
+
+# Largest number of distinct new keys broadcast to probe the stored keys.
+MAX_PROBE_KEYS = 2_000_000
+
+
+def drop_seen(new: DataFrame, seen: DataFrame, key: str = "order_id",
+              max_probe_keys: int = MAX_PROBE_KEYS) -> DataFrame:
+    """Rows of ``new`` whose key (nulls as one value) does not occur in ``seen``.
+
+    ``seen`` grows with history while ``new`` is one batch.  A plain anti join
+    builds its hash side from ``seen`` or shuffles it, so every batch would
+    move the whole history.  Instead, when the batch's distinct keys fit a
+    broadcast (counted first), the stored keys are scanned map-side against a
+    broadcast of the batch's keys: that finds the few batch keys already seen
+    without moving the history, and a small anti join removes them.  Beyond
+    the limit this falls back to a shuffled anti join.
+    """
+    probe = new.select(F.col(key).alias("_probe")).distinct()
+    stored = seen.select(F.col(key).alias("_seen"))
+    if probe.count() <= max_probe_keys:
+        hits = stored.join(F.broadcast(probe), stored["_seen"].eqNullSafe(probe["_probe"]), "left_semi")
+        return new.join(hits, new[key].eqNullSafe(hits["_seen"]), "left_anti")
+    return new.join(stored, new[key].eqNullSafe(stored["_seen"]), "left_anti")

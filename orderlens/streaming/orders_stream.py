@@ -18,9 +18,14 @@ dynamic partition overwrite.  A batch that is replayed after a failure reads
 the seen ids of earlier batches only and overwrites its own partition, so
 the outputs are the same as if it had run once.  Seen ids never expire.
 
-At scale the seen-id lookup is an anti join against the stored first rows;
-adaptive execution turns it into a broadcast when the batch is small and a
-shuffle join otherwise.
+At scale the seen-id lookup never moves the stored first rows: their ids are
+scanned map-side against a broadcast of the batch's ids (a size-checked
+broadcast, with a shuffled anti join beyond it), so a batch costs one
+columnar scan of the stored ids and no shuffle of the history.  A state-store
+dedup would cost per batch only, but Spark's ``dropDuplicates`` keeps an
+arbitrary row when an id repeats inside one micro-batch, and a Python grouped
+state function (which can pick the first row in file order) costs about a
+millisecond per id, far more than the scan.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.calendar import parse_date_strict, utc_date
 from orderlens.functions.numeric import exact_value
 from orderlens.operators.cleaning import nan_to_null, strip_dimensions, valid_rows
-from orderlens.operators.dedup import keep_first
+from orderlens.operators.dedup import drop_seen, keep_first
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources.tables import exists
 
@@ -91,8 +96,7 @@ def arrival_step(outputs: ArrivalOutputs):
         firsts = keep_first(rows, "order_id")
         earlier = _earlier(spark, outputs.first_rows, batch_id)
         if earlier is not None:
-            seen = earlier.select(F.col("order_id").alias("_seen_id"))
-            firsts = firsts.join(seen, firsts["order_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
+            firsts = drop_seen(firsts, earlier, "order_id")
         _write_batch(firsts, outputs.first_rows, batch_id)
 
         new_firsts = spark.read.parquet(outputs.first_rows).where(F.col(BATCH_COLUMN) == batch_id)
