@@ -210,6 +210,15 @@ def bi_revenue_share(mart_category: DataFrame, picks: DataFrame) -> DataFrame:
             .orderBy("selection_id"))
 
 
+def _join_cells(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on (selection_id, year, month); the null selection (all orders) matches itself."""
+    r = right.select(*[F.col(c).alias(f"_right_{c}") if c in ("selection_id", "year", "month") else F.col(c)
+                       for c in right.columns])
+    cond = (left["selection_id"].eqNullSafe(r["_right_selection_id"])
+            & (left["year"] == r["_right_year"]) & (left["month"] == r["_right_month"]))
+    return left.join(r, cond, "left").drop("_right_selection_id", "_right_year", "_right_month")
+
+
 def bi_time_measures_by_selection(stg: DataFrame, picks: DataFrame) -> DataFrame:
     """Monthly revenue with year-over-year, month-over-month and cumulative revenue under
     each saved selection.
@@ -232,15 +241,15 @@ def bi_time_measures_by_selection(stg: DataFrame, picks: DataFrame) -> DataFrame
     base = monthly.select("selection_id", "year", "month", F.col("_r"),
                           prev_year.alias("_py"), prev_month.alias("_pm"))
     years = monthly.select("selection_id", "year").distinct()
-    cells = (years.select("selection_id", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-             .join(monthly, ["selection_id", "year", "month"], "left")
+    months = years.select("selection_id", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    cells = (_join_cells(months, monthly.select("selection_id", "year", "month", "_r"))
              .withColumn("_r", F.coalesce("_r", F.lit(0).cast("decimal(38,4)"))))
     by_year = Window.partitionBy("selection_id", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     by_month = Window.partitionBy("selection_id", "year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     cum = (cells.withColumn("_ry", F.sum("_r").over(by_year))
            .withColumn("_cum", F.sum("_ry").over(by_month))
            .select("selection_id", "year", "month", "_cum"))
-    out = base.join(cum, ["selection_id", "year", "month"], "left")
+    out = _join_cells(base, cum)
     # Apply the time slicers to the output rows.
     keep = F.lit(False)
     for sid, slicers in selections.items():
