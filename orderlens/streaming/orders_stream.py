@@ -166,3 +166,12 @@ FROM processed GROUP BY order_date
 
 
 STREAM_DAILY_REVENUE_SQL = _daily_sql()
+
+# After every file has arrived, the lag profile covers every extract row with an
+# order date: days from the order date to the (UTC) arrival date.
+STREAM_ARRIVAL_LAG_SQL = """
+SELECT CAST(date_diff('day', CAST(order_date AS DATE), CAST(_extracted_at AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS nb_rows, count(DISTINCT _source_file) AS files
+FROM order_extract WHERE order_date IS NOT NULL
+GROUP BY 1
+"""

@@ -53,3 +53,10 @@ def test_stream_matches_batch_after_restart(spark):
     assert daily == sorted(map(tuple, ref.select("order_date", "nb_orders", "total_revenue").collect()))
     lag = {r.lag_days: (r.nb_rows, r.files) for r in st.arrival_lag(spark, outputs).collect()}
     assert sum(n for n, _ in lag.values()) == batch.count()
+    want_lag: dict = {}
+    for rows in days:
+        for r in rows:
+            d = (r["_extracted_at"].date() - dt.date.fromisoformat(r["order_date"])).days
+            n, files = want_lag.get(d, (0, set()))
+            want_lag[d] = (n + 1, files | {r["_source_file"]})
+    assert lag == {d: (n, len(f)) for d, (n, f) in want_lag.items()}
