@@ -171,3 +171,82 @@ def test_stored_tables_hold_each_querys_rows(spark, odd):
     assert set(report) == set(eda.EDA_TABLES)
     for name in eda.EDA_TABLES:
         assert report[name] == getattr(jobs, name)(spark, odd).count(), name
+
+
+def _strict_fields(line: str) -> list[str] | None:
+    """Fields of one CSV line by the feed's rules, or None when its quoting is broken."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, text = i + 1, []
+            while True:
+                if j >= n:
+                    return None
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        text.append('"')
+                        j += 2
+                        continue
+                    break
+                text.append(line[j])
+                j += 1
+            fields.append("".join(text))
+            i = j + 1
+        else:
+            j = i
+            while j < n and line[j] not in ',"':
+                j += 1
+            if j < n and line[j] == '"':
+                return None
+            fields.append(line[i:j])
+            i = j
+        if i == n:
+            return fields
+        if line[i] != ",":
+            return None
+        i += 1
+
+
+def _cast(text: str | None, kind: str):
+    """(value, ok) of a field's text as the column's type."""
+    if text is None or kind == "string":
+        return text, True
+    try:
+        value = float(text)
+    except ValueError:
+        return None, False
+    if kind == "double":
+        return value, True
+    try:
+        return int(text), True
+    except ValueError:
+        return (int(value), True) if value.is_integer() else (None, False)
+
+
+def test_feed_rows_match_a_plain_python_parser(spark, odd):
+    from orderlens.functions.text import MISSING_TOKENS
+    from orderlens.schema import SOURCE_COLUMNS, SOURCE_TYPES
+
+    kinds = {c: ("string" if SOURCE_TYPES[c].simpleString() == "string" else
+                 "long" if SOURCE_TYPES[c].simpleString() == "bigint" else "double") for c in SOURCE_COLUMNS}
+    lines = jobs.read_input(spark, odd, "order_feed_lines").collect()
+    headers = {r.file_name: [f.strip() for f in _strict_fields(r.line) or []] for r in lines if r.line_no == 1}
+    want = []
+    for r in lines:
+        if r.line_no == 1 or not r.line.strip():
+            continue
+        fields = _strict_fields(r.line)
+        header = headers.get(r.file_name)
+        if fields is None or header is None or len(fields) != len(header):
+            continue
+        row, ok = [], True
+        for c in SOURCE_COLUMNS:
+            text = fields[header.index(c)] if c in header else None
+            text = None if text in MISSING_TOKENS else text
+            value, good = _cast(text, kinds[c])
+            ok = ok and good
+            row.append(value)
+        if ok:
+            want.append(tuple(row) + (r.file_name, r.line_no))
+    got = [tuple(r) for r in jobs.feed_csv_ingest(spark, odd).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
