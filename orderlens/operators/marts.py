@@ -161,11 +161,14 @@ def int_daily_sales(processed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ marts
 
 def mart_kpis(processed: DataFrame) -> DataFrame:
-    """One row of headline KPIs over all processed orders, null keys included."""
+    """One row of headline KPIs over all processed orders, null keys included.
+
+    Totals over no orders are 0; means and the maximum are then null.
+    """
     return processed.agg(
-        sum_r2("total_revenue").alias("total_revenue"),
+        F.coalesce(sum_r2("total_revenue"), F.lit(0.0)).alias("total_revenue"),
         F.count("*").alias("total_orders"),
-        F.sum("quantity_sold").cast("long").alias("total_units_sold"),
+        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("long").alias("total_units_sold"),
         mean_r2("total_revenue").alias("avg_order_value"),
         mean_r2("price").alias("avg_price"),
         mean_r2("discount_percent").alias("avg_discount_pct"),
@@ -333,7 +336,7 @@ def reporting_tables(processed: DataFrame) -> dict[str, DataFrame]:
     unique_products = by_product.select("product_id").distinct().count()
     unique_categories = categories.count()
     total = stats.where(F.col("_gid") == gids["total"])
-    tables["mart_kpis"] = total.select(
+    kpis = total.select(
         measure["total_revenue"].alias("total_revenue"),
         F.col("_rows").alias("total_orders"),
         F.col("_units").cast("long").alias("total_units_sold"),
@@ -347,6 +350,13 @@ def reporting_tables(processed: DataFrame) -> dict[str, DataFrame]:
         F.lit(unique_products).cast("long").alias("unique_products"),
         F.lit(unique_categories).cast("long").alias("unique_categories"),
     )
+    # The grouping-sets aggregate has no total row over no orders; a global
+    # aggregate of the (zero or one) total rows always gives one KPI row.
+    zero = {"total_revenue": F.lit(0.0), "total_orders": F.lit(0), "total_units_sold": F.lit(0),
+            "unique_products": F.lit(unique_products), "unique_categories": F.lit(unique_categories)}
+    tables["mart_kpis"] = kpis.agg(*[
+        (F.coalesce(F.max(c), zero[c]) if c in zero else F.max(c)).cast(kpis.schema[c].dataType).alias(c)
+        for c in kpis.columns])
     return tables
 
 
@@ -454,9 +464,9 @@ SELECT *, {_cumsum("order_date")} AS revenue_cumsum FROM (
 """)
 
 MART_KPIS_SQL = with_processed(f"""
-SELECT {_sum2("total_revenue")} AS total_revenue,
+SELECT coalesce({_sum2("total_revenue")}, 0.0) AS total_revenue,
        count(*) AS total_orders,
-       CAST(sum(quantity_sold) AS BIGINT) AS total_units_sold,
+       CAST(coalesce(sum(quantity_sold), 0) AS BIGINT) AS total_units_sold,
        {_mean2("total_revenue")} AS avg_order_value,
        {_mean2("price")} AS avg_price,
        {_mean2("discount_percent")} AS avg_discount_pct,

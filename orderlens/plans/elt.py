@@ -186,7 +186,8 @@ def store_by_year(processed: DataFrame, path: str) -> DataFrame:
     """
     spark = processed.sparkSession
     write_table(processed, path, partition_by=["year"])
-    stored = read_table(spark, path)
+    # The schema is given, so a table with no rows (no year folders) still reads.
+    stored = read_table(spark, path, processed.schema)
     return (stored.groupBy("year").agg(F.count("*").alias("row_count"))
             .select(F.col("year").cast("int"), "row_count").orderBy("year"))
 

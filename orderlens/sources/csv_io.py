@@ -120,7 +120,8 @@ def verify_export(table: DataFrame, path: str, rows: int | None = None) -> int:
             .unionByName(back.select(_row_hash(back).alias("h"), F.lit(-1).alias("s"))))
     check = both.agg(F.sum(F.col("h") * F.col("s")).alias("h"), F.sum("s").alias("n"),
                      F.count_if(F.col("s") < 0).alias("back")).first()
-    if (check["h"] or 0) != 0 or check["n"] != 0 or check["back"] != rows:
+    # Sums over no rows are null: an empty table and an empty export agree.
+    if (check["h"] or 0) != 0 or (check["n"] or 0) != 0 or check["back"] != rows:
         raise AssertionError(f"CSV export at {path} does not read back to the table")
     return rows
 

@@ -35,11 +35,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table, refusing one whose write never committed."""
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a stored table, refusing one whose write never committed.
+
+    With ``schema`` the files are read with it instead of inferring one.
+    """
     if not is_committed(spark, path):
         raise FileNotFoundError(f"table at {path} is missing or was not completely written")
-    return spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def _fs_and_path(spark: SparkSession, path: str):

@@ -250,3 +250,13 @@ def test_feed_rows_match_a_plain_python_parser(spark, odd):
             want.append(tuple(row) + (r.file_name, r.line_no))
     got = [tuple(r) for r in jobs.feed_csv_ingest(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_refresh_tables_equal_the_individual_queries(spark, odd):
+    processed = jobs.enrich_orders(spark, odd)
+    built = elt.build_load_tables(processed)
+    for name in elt.LOAD_TABLES:
+        one = getattr(jobs, name)(spark, odd)
+        shared = built[name]
+        assert shared.columns == one.columns, name
+        assert shared.exceptAll(one).count() == 0 and one.exceptAll(shared).count() == 0, name
