@@ -20,6 +20,8 @@ def lines(spark, files):
 
 
 def test_fields_bind_by_header_name(spark):
+    # Made-up feed files; some lines are broken on purpose (a bad number, a
+    # short line, an unterminated quote).
     files = {
         "a.csv": [HEADER,
                   '1,2023-01-02,10,"Home, Garden",12.50,0,2,NA,"Gift Card ""Promo""",4.5,3,12.5,25.0',
