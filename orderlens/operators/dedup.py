@@ -49,26 +49,20 @@ def flag_first(df: DataFrame, key: str = "order_id", order: list[str] | None = N
     Copies of the first line are all flagged; callers that need exactly one
     first row count the copies, which only keys with several rows can have.
 
-    Rows with a key are compared inside a window over the key: one shuffle,
-    no join.  The null key is the one group that can be hot (every row without
-    an id), so it is never shuffled to one task: its first position and row
-    count come from a global aggregate, which partial aggregation keeps to one
-    row per task, and enter the plan as literals.
+    The first position per key is a grouped aggregate, which partial
+    aggregation collapses before the shuffle however many rows a key has; the
+    rows then meet it in a join on the key.  A hot key (the null id, or any id
+    holding a large share of rows) makes one skewed partition on the row side
+    only, which adaptive execution splits while replicating the single
+    matching position row, so no task receives the whole key.
     """
     order = FILE_ORDER if order is None else order
-    pos = F.struct(*[F.col(c) for c in order])
-    w = Window.partitionBy(key)
-    keyed = (df.where(F.col(key).isNotNull())
-             .withColumns({"_first": F.min(pos).over(w), "_key_rows": F.count("*").over(w)}))
-    nulls = df.where(F.col(key).isNull())
-    head = nulls.agg(F.min(pos).alias("_first"), F.count("*").alias("_key_rows")).first()
-    if head["_first"] is None:
-        first = F.lit(None).cast(df.select(pos.alias("p")).schema["p"].dataType)
-    else:
-        first = F.struct(*[F.lit(head["_first"][c]).cast(df.schema[c].dataType).alias(c) for c in order])
-    unkeyed = nulls.withColumns({"_first": first, "_key_rows": F.lit(head["_key_rows"]).cast("long")})
-    both = keyed.unionByName(unkeyed)
-    return both.withColumn("_at_first", pos.eqNullSafe(F.col("_first"))).drop("_first")
+    firsts = first_position(df, key, order)
+    joined = df.join(firsts, df[key].eqNullSafe(firsts["_first_key"]), "inner")
+    same: Column = F.lit(True)
+    for c in order:
+        same = same & F.col(c).eqNullSafe(F.col(f"_first_{c}"))
+    return joined.withColumn("_at_first", same).drop("_first_key", *[f"_first_{c}" for c in order])
 
 
 # Largest number of distinct new keys broadcast to probe the stored keys.

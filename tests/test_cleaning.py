@@ -89,6 +89,21 @@ def test_rejects_hold_every_removed_row_once(spark):
     assert math.isnan(nan_row.rating)
 
 
+def test_rejects_with_one_id_holding_a_third_of_the_rows(spark):
+    others = [order(order_id=100 + i, _line_no=2 + i) for i in range(200)]
+    hot = [order(order_id=7, quantity_sold=1 + i % 5, _extracted_at=ARRIVAL + dt.timedelta(days=i // 40),
+                 _source_file=f"hot_{i // 40}.csv", _line_no=2 + i % 40) for i in range(100)]
+    nulls = [order(order_id=None, _line_no=300 + i) for i in range(20)]
+    raw = frame(spark, others + hot + nulls, 6)
+    rejects = cleaning.clean_rejects(raw)
+    clean = cleaning.clean_orders(raw)
+    assert rejects.count() + clean.count() == raw.count()
+    assert rejects.where("order_id = 7").count() == 99
+    kept = clean.where("order_id = 7").collect()
+    assert [(r._source_file, r._line_no) for r in kept] == [("hot_0.csv", 2)]
+    assert rejects.where("order_id IS NULL").count() == 19
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = [order(order_id=i % 37, _line_no=i, total_revenue=float(i)) for i in range(2, 400)]
     a = cleaning.clean_orders(frame(spark, rows, 1)).orderBy("order_id").collect()
