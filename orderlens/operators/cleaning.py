@@ -17,6 +17,9 @@ from orderlens.schema import CRITICAL_COLUMNS, DOUBLE_COLUMNS, RAW_COLUMNS, TEXT
 DISCOUNT_RANGE = (0, 100)
 RATING_RANGE = (0, 5)
 
+# Extra copies of one line are emitted in chunks of at most this many rows.
+COPY_CHUNK = 1_000_000
+
 # Rejection reasons, in the order the rules are applied.
 REASONS = ["duplicate", "missing_critical", "not_positive", "out_of_range"]
 
@@ -64,7 +67,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return strip_dimensions(valid_rows(firsts)).select(*RAW_COLUMNS)
 
 
-def clean_rejects(raw: DataFrame) -> DataFrame:
+def clean_rejects(raw: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Every raw row cleaning removes, unchanged, with the first rule it failed.
 
     Rows that are not at their order's first file position are duplicates
@@ -85,11 +88,24 @@ def clean_rejects(raw: DataFrame) -> DataFrame:
     copies = (flagged.where(at_first & (F.col("_key_rows") > 1))
               .groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies")))
     # One copy stands for the order and keeps its values (NaN included; the
-    # rules read NaN as null); every other copy is a duplicate.
-    reason = _reason_reading_nan_as_null()
-    reasons = F.concat(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int")),
-                       F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>")))
-    grouped = copies.select(*RAW_COLUMNS, F.explode(reasons).alias("reason"))
+    # rules read NaN as null); every other copy is a duplicate.  The extra
+    # copies are emitted in chunks of at most ``copy_chunk`` rows, spread over
+    # tasks before they are expanded, so a line delivered billions of times
+    # never becomes one array or one task.  Chunk -1 is the standing copy.
+    extra = F.col("_copies") - F.lit(1)
+    n_chunks = F.ceil(extra / F.lit(copy_chunk)).cast("long")
+    units = (copies.select(*RAW_COLUMNS, "_copies",
+                           F.explode(F.sequence(F.lit(-1).cast("long"), n_chunks - F.lit(1))).alias("_chunk"))
+             .repartition("_chunk", "_source_file", "_line_no"))
+    chunk = F.col("_chunk")
+    sized = units.select(
+        *RAW_COLUMNS,
+        F.when(chunk == -1, _reason_reading_nan_as_null()).otherwise(F.lit("duplicate")).alias("reason"),
+        F.when(chunk == -1, F.lit(1).cast("long"))
+        .otherwise(F.least(F.lit(copy_chunk).cast("long"), extra - chunk * F.lit(copy_chunk))).alias("_n"))
+    grouped = (sized.where(F.col("reason").isNotNull())
+               .select(*RAW_COLUMNS, "reason", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i"))
+               .drop("_i"))
     return decided.unionByName(grouped)
 
 

@@ -104,6 +104,15 @@ def test_rejects_with_one_id_holding_a_third_of_the_rows(spark):
     assert rejects.where("order_id IS NULL").count() == 19
 
 
+def test_many_copies_of_one_line_are_emitted_in_chunks(spark):
+    line = order(order_id=11, price=-1.0, _line_no=9)
+    raw = frame(spark, [dict(line) for _ in range(23)] + [order(order_id=12, _line_no=10)], 3)
+    for chunk in (1, 4, 100):
+        rejects = cleaning.clean_rejects(raw, copy_chunk=chunk)
+        reasons = sorted(r.reason for r in rejects.collect())
+        assert reasons == ["duplicate"] * 22 + ["not_positive"], chunk
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = [order(order_id=i % 37, _line_no=i, total_revenue=float(i)) for i in range(2, 400)]
     a = cleaning.clean_orders(frame(spark, rows, 1)).orderBy("order_id").collect()
