@@ -86,29 +86,37 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Split rows that arrive sorted by integer ``keys`` into one table per key.
+def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Whole groups of rows that arrive sorted by integer ``keys``, and where each group starts and ends.
 
     Only the group that is still open is held, so memory follows the largest group.
     """
-    held: pa.Table | None = None
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        if held.num_rows < 1000 and held.num_rows == table.num_rows:
-            pass
-        change = np.zeros(held.num_rows - 1, bool)
+        if held and all(batch[k][-1] == held[0][k][0] for k in keys):
+            held.append(batch)
+            continue
+        table = pa.Table.from_batches([*held, batch]).combine_chunks()
+        change = np.zeros(table.num_rows - 1, bool)
         for key in keys:
-            values = held[key].to_numpy()
+            values = table[key].to_numpy()
             change |= values[1:] != values[:-1]
-        starts = np.concatenate([[0], np.flatnonzero(change) + 1])
-        for a, b in zip(starts[:-1], starts[1:]):
-            yield held.slice(a, b - a)
-        held = held.slice(starts[-1])
-    if held is not None and held.num_rows:
-        yield held
+        bounds = np.concatenate([[0], np.flatnonzero(change) + 1])
+        if len(bounds) > 1:
+            yield table.slice(0, bounds[-1]), bounds
+        held = table.slice(bounds[-1]).to_batches()
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield table, np.array([0, table.num_rows])
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Like :func:`sorted_runs`, one group at a time."""
+    for table, bounds in sorted_runs(batches, keys):
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            yield table.slice(a, b - a)
 
 
 def pair_cells(rows: DataFrame, keys: list[str], member: str, block: int) -> DataFrame:
@@ -146,3 +154,36 @@ def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if np.array_equal(new, label):
             return label
         label = new
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, usable: Column | None = None) -> DataFrame:
+    """Up to ``rows`` labelled documents, picked by a hash of their id; adds ``_label`` (0 or 1)."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    known = known if usable is None else known.where(usable)
+    picked = (known.groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return docs.drop("_label").join(F.broadcast(picked), "doc_id")
+
+
+def informative_terms(terms: np.ndarray, owner: np.ndarray, label: np.ndarray, most: int, least: float) -> np.ndarray:
+    """Terms whose presence says most about a 0/1 label (likelihood ratio of at least ``least``).
+
+    ``terms`` and ``owner`` list each document's distinct terms; ``label`` is by document.
+    """
+    names, place = np.unique(terms, return_inverse=True)
+    n, positive = len(label), label.sum()
+    with_term = np.bincount(place, minlength=len(names)).astype(float)
+    both = np.bincount(place, label[owner], len(names))
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1e-12) / np.maximum(expected, 1e-12))
+
+    ratio = 2 * (part(both, with_term * positive / n) + part(with_term - both, with_term * (n - positive) / n)
+                 + part(positive - both, (n - with_term) * positive / n)
+                 + part(n - positive - with_term + both, (n - with_term) * (n - positive) / n))
+    best = np.argsort(-ratio, kind="stable")[:most]
+    return np.sort(names[best[ratio[best] >= least]])
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -500, 500)))

@@ -17,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import by_cell, local_roots, pair_cells, read_table, sorted_groups, stored
+from orderlens.llm.common import by_cell, local_roots, pair_cells, read_table, sorted_runs, stored
 from orderlens.llm.components import connected_components
 
 MIN_COSINE = 0.93
-CODEWORDS = 512
+CODEWORDS = 256
 """Codewords for each half of the dimensions; there are so many squared filters."""
-CAPS_PER_VECTOR = 32
-"""How many filters a random vector passes on average.  More find more of the close pairs;
-with 32, vectors at a cosine of 0.93 share about 14, and missing all is rare."""
+CODES = 6
+CAPS_PER_VECTOR = 12
+"""How many filters of each of the CODES independent codes a random vector passes on average.
+More find more of the close pairs; of random pairs at a cosine of 0.93 about one in a
+thousand shares no cap of any code."""
 BLOCK = 1_000
+SMALL_CELL = 32
 
 
 class ProductCode:
@@ -79,52 +82,103 @@ def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
 
 
 def _add_caps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes: dict[int, ProductCode] = {}
+    codes: dict[int, list[ProductCode]] = {}
     for batch in batches:
         sizes = batch["dims"].to_numpy()
         for size in np.unique(sizes).tolist():
             own = batch.filter(pa.array(sizes == size))
-            code = codes.get(size) or codes.setdefault(size, ProductCode(size))
+            if size not in codes:
+                codes[size] = [ProductCode(size, seed=s) for s in range(CODES)]
             for at in range(0, own.num_rows, 1000):
                 part = own.slice(at, 1000)
-                caps = code.caps(_unit(_matrix(part["embedding"], part.num_rows)))
+                unit = _unit(_matrix(part["embedding"], part.num_rows))
+                listed = [code.caps(unit) for code in codes[size]]
+                caps = [np.concatenate([c + k * CODEWORDS**2 for k, c in enumerate(own)]).astype(np.int32)
+                        for own in zip(*listed)]
                 yield pa.RecordBatch.from_arrays([part["rep"], pa.array(caps, pa.list_(pa.int32()))], ["rep", "caps"])
 
 
+def _pairs_of_small(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of all pairs within each of many small groups."""
+    left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+    for size in np.unique(sizes).tolist():
+        i, j = np.triu_indices(size, 1)
+        own = starts[sizes == size][:, None]
+        left.append((own + i).ravel())
+        right.append((own + j).ravel())
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _met_before(i: np.ndarray, j: np.ndarray, cap: np.ndarray, caps: pa.ListArray) -> np.ndarray:
+    """Whether rows i and j share a cap with a smaller number than the one they meet in."""
+    ends = caps.offsets.to_numpy()
+    ends, values = ends - ends[0], caps.flatten().to_numpy().astype(np.int64)
+    keys = np.repeat(np.arange(len(caps)), np.diff(ends)) << 32 | values
+    counts = np.searchsorted(keys, i << 32 | cap) - ends[i]
+    of = np.repeat(np.arange(len(i)), counts)
+    own = values[np.repeat(ends[i] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+    wanted = j[of] << 32 | own
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.bincount(of, keys[place] == wanted, len(i)) > 0
+
+
+def _links_in_block(unit: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, cap: int,
+                    caps: pa.ListArray, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Large cell: linked rows, the smallest row each is connected to here, and new links of each."""
+    n = len(unit)
+    close = unit[left] @ unit[right].T >= min_cosine
+    close &= left[:, None] != right[None]
+    i, j = np.nonzero(close)
+    linked = np.zeros(n, bool)
+    linked[left[i]] = linked[right[j]] = True
+    owner = np.repeat(np.arange(n), np.diff(caps.offsets.to_numpy()))
+    earlier = caps.flatten().to_numpy()
+    keep = (earlier < cap) & linked[owner]
+    names, place = np.unique(earlier[keep], return_inverse=True)
+    passes = np.zeros((n, len(names)), np.float32)
+    passes[owner[keep], place] = 1
+    first = close & (passes[left] @ passes[right].T == 0)
+    links = np.zeros(n, np.int64)
+    links[left] += first @ copies[right]
+    if left[0] != right[0]:
+        links[right] += copies[left] @ first
+    out = np.flatnonzero(linked)
+    return out, local_roots(n, left[i], right[j])[out], links[out]
+
+
 def _links_in_cells(min_cosine: float):
-    """For each vector of a cell: the smallest one it is connected to there, and how many
-    vectors it is linked to whose first shared cap is this one (so each link counts once)."""
+    """(a, b, links): connected vectors of each cell, and how many vectors ``a`` is newly linked
+    to.  Two vectors count as linked in the first cap that they share, so once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in sorted_groups(batches, ["label", "dims", "cap", "lo", "hi"]):
-            n, cap = cell.num_rows, cell["cap"][0].as_py()
-            rep, copies, mine = (cell[c].to_numpy() for c in ("rep", "copies", "mine"))
-            unit = _unit(_matrix(cell["embedding"], n))
-            left = np.flatnonzero(mine == cell["lo"][0].as_py())
-            right = np.flatnonzero(mine == cell["hi"][0].as_py())
-            close = unit[left] @ unit[right].T >= min_cosine
-            close &= left[:, None] != right[None]
-            i, j = np.nonzero(close)
-            if not len(i):
-                continue
-            caps = cell["caps"].combine_chunks()
-            owner = np.repeat(np.arange(n), np.diff(caps.offsets.to_numpy()))
-            earlier = caps.flatten().to_numpy()
-            linked = np.zeros(n, bool)
-            linked[left[i]] = linked[right[j]] = True
-            keep = (earlier < cap) & linked[owner]
-            names, place = np.unique(earlier[keep], return_inverse=True)
-            passes = np.zeros((n, len(names)), np.float32)
-            passes[owner[keep], place] = 1
-            first = close & (passes[left] @ passes[right].T == 0)
-            links = np.zeros(n, np.int64)
-            links[left] += first @ copies[right]
-            if cell["lo"][0] != cell["hi"][0]:
-                links[right] += copies[left] @ first
-            root = local_roots(n, left[i], right[j])
-            out = np.flatnonzero(linked)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rep[out]), pa.array(rep[root[out]]), pa.array(links[out])], ["a", "b", "links"])
+        for table, bounds in sorted_runs(batches, ["label", "dims", "cap", "lo", "hi"]):
+            rep, copies, cap, mine, lo, hi, dims = (
+                table[c].to_numpy() for c in ("rep", "copies", "cap", "mine", "lo", "hi", "dims"))
+            caps = table["caps"].combine_chunks()
+            starts, sizes = bounds[:-1], np.diff(bounds)
+            small = (sizes <= SMALL_CELL) & (lo[starts] == hi[starts])
+            found = []
+            for size in np.unique(dims).tolist():
+                rows = np.flatnonzero(dims == size)
+                unit = np.zeros((len(dims), size))
+                unit[rows] = _unit(_matrix(table["embedding"].take(pa.array(rows)), len(rows)))
+                own = dims[starts] == size
+                i, j = _pairs_of_small(starts[small & own], sizes[small & own])
+                close = np.concatenate([np.einsum("ij,ij->i", unit[i[k:k + 50_000]], unit[j[k:k + 50_000]]) >= min_cosine
+                                        for k in range(0, len(i), 50_000)] or [np.zeros(0, bool)])
+                i, j = i[close], j[close]
+                for k in range(0, len(i), 50_000):
+                    a, b = i[k:k + 50_000], j[k:k + 50_000]
+                    new = ~_met_before(a, b, cap[a].astype(np.int64), caps)
+                    found += [(a[new], b[new], copies[b[new]]), (b[new], a[new], copies[a[new]])]
+                for start, n in zip(starts[~small & own].tolist(), sizes[~small & own].tolist()):
+                    part = slice(start, start + n)
+                    a, b, links = _links_in_block(
+                        unit[part], copies[part], np.flatnonzero(mine[part] == lo[start]),
+                        np.flatnonzero(mine[part] == hi[start]), cap[start], caps.slice(start, n), min_cosine)
+                    found.append((start + a, start + b, links))
+            a, b, links = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
+            yield pa.RecordBatch.from_arrays([pa.array(rep[a]), pa.array(rep[b]), pa.array(links)], ["a", "b", "links"])
 
     return run
 
