@@ -156,17 +156,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     return found
 
 
+def _leak_test(items: list[tuple], min_coverage: float):
+    held: dict[str, Benchmark] = {}
+
+    def test(column: pd.Series) -> pd.Series:
+        if not held:
+            held["items"] = Benchmark(items, min_coverage)
+        return pd.Series([bool(held["items"].leaks((t or "").encode())) for t in column], dtype=bool)
+
+    return F.pandas_udf(test, "boolean")
+
+
 def leaks_benchmark(text: Column, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> Column:
     """Whether ``text`` leaks any item of ``benchmark``; false for null."""
     any_leak = F.lit(False)
     for items in _blocks(benchmark):
-        def test(column: pd.Series, items=items) -> pd.Series:
-            if "known" not in held:
-                held["known"] = Benchmark(items, min_coverage)
-            return pd.Series([bool(held["known"].leaks((t or "").encode())) for t in column], dtype=bool)
-
-        held: dict = {}
-        any_leak = any_leak | F.pandas_udf(test, "boolean")(text)
+        any_leak = any_leak | _leak_test(items, min_coverage)(text)
     return any_leak
 
 
