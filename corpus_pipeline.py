@@ -32,7 +32,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     kept = (rows.select("_row", "doc_id")
             .join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
             .groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row")))
-    return rows.join(stored(kept, "kept"), "_row", "left_semi").select(*docs.columns)
+    # The kept rows grow with the corpus, so the join never counts on broadcasting them.
+    return rows.join(stored(kept, "kept").hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
