@@ -229,8 +229,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_similarit
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     seeds = stored(docs.mapInArrow(_seeds, "seed long, doc_id long, place int"), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("top"))
-             .where("top > at.doc_id").select("seed", F.col("at.doc_id").alias("source"), F.col("at.place").alias("source_place")))
+    # Stored, so that the join below can split a seed that very many documents share.
+    first = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("top"))
+             .where("top > at.doc_id").select("seed", F.col("at.doc_id").alias("source"), F.col("at.place").alias("source_place")), "first-seeds")
     matches = seeds.join(first, "seed").where("doc_id <> source").select("doc_id", "source", "place", "source_place")
     found = stored(matches.repartition("doc_id", "source").sortWithinPartitions("doc_id", "source", "place")
                    .mapInArrow(_chain_documents, "doc_id long, source long, chain array<long>"), "chains")

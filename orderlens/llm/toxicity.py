@@ -24,7 +24,8 @@ TERMS = 2_048
 LEAST_RATIO = 12.0
 """How much a term's presence must say about the label to become an input."""
 FACTORS = 8
-EPOCHS = 30
+STEPS = 2_500
+"""Gradient steps of the fit, the same for few and many documents."""
 HELD_OUT_REMAINDER = 0
 
 _PUNCTUATION = bytes(32 if chr(c) in string.punctuation else c for c in range(256))
@@ -59,7 +60,7 @@ class FactorizationMachine:
         squares = np.bincount(owner, (self.factors[place] ** 2).sum(axis=1), n)
         return self.bias + np.bincount(owner, self.weights[place], n) + 0.5 * ((sums ** 2).sum(axis=1) - squares), sums
 
-    def fit(self, place: np.ndarray, owner: np.ndarray, label: np.ndarray, epochs: int = EPOCHS,
+    def fit(self, place: np.ndarray, owner: np.ndarray, label: np.ndarray, steps: int = STEPS,
             rate: float = 0.1, shrink: float = 1e-4, batch: int = 256) -> FactorizationMachine:
         """AdaGrad on the logistic loss; ``owner`` is sorted."""
         n = len(label)
@@ -68,7 +69,7 @@ class FactorizationMachine:
         seen_w, seen_v, seen_b = np.full(len(self.terms), 1e-6), np.full(self.factors.shape, 1e-6), 1e-6
         starts = np.searchsorted(owner, np.arange(n + 1))
         rng = np.random.default_rng(6)
-        for _ in range(epochs):
+        for _ in range(-(-steps * batch // max(n, batch))):
             order = rng.permutation(n)
             for at in range(0, n, batch):
                 rows = order[at:at + batch]
