@@ -103,7 +103,3 @@ def equal_width_histogram(df: DataFrame, column: str, n_bins: int) -> DataFrame:
                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
            .orderBy("bin"))
     return out
-
-
-def is_finite(x: float | None) -> bool:
-    return x is not None and not math.isnan(x) and not math.isinf(x)

@@ -49,11 +49,6 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(exact_value(c))
 
 
-def exact_sum_double(c: str | Column) -> Column:
-    """Exact sum returned as a double, unrounded."""
-    return exact_sum(c).cast("double")
-
-
 def sum_r2(c: str | Column) -> Column:
     """Exact sum rounded half-even to 2 places, as a double."""
     return F.bround(exact_sum(c), 2).cast("double")

@@ -50,10 +50,3 @@ def strip_unicode(c: str | Column) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.btrim(col, F.lit(UNICODE_WHITESPACE))
-
-
-def null_if_missing(c: str | Column, tokens: list[str] | None = None) -> Column:
-    """Null when the text is one of the missing-value tokens, else the text."""
-    col = F.col(c) if isinstance(c, str) else c
-    toks = MISSING_TOKENS if tokens is None else tokens
-    return F.when(col.isin(toks), F.lit(None).cast("string")).otherwise(col)

@@ -18,7 +18,6 @@ from orderlens.session import fresh_path, materialize
 from orderlens.sources import feed
 from orderlens.sources.csv_io import verify_export
 from orderlens.sources.tables import (
-    input_signature,
     read_extract,
     read_input,
     read_table,
@@ -27,32 +26,23 @@ from orderlens.sources.tables import (
 )
 
 
-# Cleaned rows and thresholds already derived in this application, by input identity.
-_PREPARED: dict[tuple, tuple[DataFrame, enrich.SegmentThresholds]] = {}
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_orders(read_extract(spark, data_dir))
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, enrich.SegmentThresholds]:
-    """Checkpointed cleaned orders and their segment thresholds for the folder's extract.
+def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed orders for one pass, without the two columns that need global quantiles."""
+    return enrich.enrich_orders(_clean(spark, data_dir))
 
-    Computed once per application and input: later jobs over the same,
-    unchanged extract files reuse the checkpointed rows and the thresholds
-    instead of repeating the dedup shuffle and the quantile passes.
-    """
-    path = f"{data_dir.rstrip('/')}/order_extract.parquet"
-    key = (spark.sparkContext.applicationId, input_signature(spark, path))
-    if key not in _PREPARED:
-        clean = materialize(cleaning.clean_orders(read_extract(spark, data_dir)))
-        _PREPARED[key] = (clean, enrich.compute_thresholds(clean))
-    return _PREPARED[key]
 
+def _processed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`_processed`, with the cleaned rows stored for jobs that scan them repeatedly."""
+    return enrich.enrich_orders(materialize(_clean(spark, data_dir)))
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prepared(spark, data_dir)[0]
 
-
-def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, thresholds = _prepared(spark, data_dir)
-    return enrich.enrich_orders(clean, thresholds)
+def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed orders with every column; fails where equal price edges leave segments undefined."""
+    return enrich.processed_orders(read_extract(spark, data_dir))
 
 
 # ------------------------------------------------------------- cleaning
@@ -74,17 +64,17 @@ def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact global price quintile edges and the revenue 80th percentile."""
-    return _prepared(spark, data_dir)[1].to_frame(spark)
+    return enrich.segment_thresholds(read_extract(spark, data_dir))
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed orders: cleaned rows with calendar, price, segment and flag columns."""
-    return _processed(spark, data_dir)
+    return _segmented(spark, data_dir)
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-column reporting projection of processed orders."""
-    return marts.stg_orders(_processed(spark, data_dir))
+    return marts.stg_orders(_segmented(spark, data_dir))
 
 
 # ------------------------------------------------- intermediate and marts
@@ -134,7 +124,7 @@ def mart_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_price_segment(_processed(spark, data_dir))
+    return marts.mart_price_segment(_segmented(spark, data_dir))
 
 
 def mart_category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +132,11 @@ def mart_category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_top_products(marts.int_orders_by_product(_processed(spark, data_dir)))
+    return marts.mart_top_products(marts.int_orders_by_product(_processed_once(spark, data_dir)))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_reconciliation(_processed(spark, data_dir))
+    return marts.mart_reconciliation(_processed_once(spark, data_dir))
 
 
 # -------------------------------------------------------- quality reports
@@ -164,11 +154,11 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.processed_quality_report(_processed(spark, data_dir))
+    return quality.processed_quality_report(_processed_once(spark, data_dir))
 
 
 def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_expectations(_processed(spark, data_dir),
+    return quality.dq_expectations(_processed_once(spark, data_dir),
                                    read_input(spark, data_dir, "accepted_regions"))
 
 
@@ -176,7 +166,8 @@ def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _eda(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return eda.EDA_TABLES[name](_processed(spark, data_dir))
+        build = _segmented if name in eda.SEGMENT_TABLES else _processed_once
+        return eda.EDA_TABLES[name](build(spark, data_dir))
     job.__name__ = name
     job.__doc__ = eda.EDA_TABLES[name].__doc__
     return job
@@ -205,7 +196,7 @@ eda_busiest_region = _eda("eda_busiest_region")
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every exploratory table over one processed table, store each, and
     return (table_name, row_count) for the stored tables."""
-    processed = _processed(spark, data_dir)
+    processed = _segmented(spark, data_dir)
     root = fresh_path(spark, "eda_report")
     rows = []
     for name, build in eda.EDA_TABLES.items():
@@ -218,7 +209,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- dashboard
 
 def _stg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.stg_orders(_processed(spark, data_dir))
+    return marts.stg_orders(_processed_once(spark, data_dir))
 
 
 def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +242,7 @@ def bi_time_measures_by_selection(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    processed = _processed(spark, data_dir)
+    processed = _segmented(spark, data_dir)
     built = {name: marts.MART_BUILDERS[name](processed) for name in
              ["mart_category", "mart_region", "mart_payment", "mart_monthly_trend",
               "mart_category_region"]}
@@ -259,7 +250,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slicer_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi.slicer_filter(_stg(spark, data_dir), _picks(spark, data_dir))
+    return bi.slicer_filter(stg_orders(spark, data_dir), _picks(spark, data_dir))
 
 
 def drilldown_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +280,7 @@ def approx_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_describe_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_describe_quartiles(_processed(spark, data_dir))
+    return approx.approx_describe_quartiles(_processed_once(spark, data_dir))
 
 
 # ---------------------------------------------------- storage and refresh
@@ -344,7 +335,7 @@ def csv_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store processed orders partitioned by year; rows per stored year."""
-    return elt.store_by_year(_processed(spark, data_dir), fresh_path(spark, "processed_by_year"))
+    return elt.store_by_year(_segmented(spark, data_dir), fresh_path(spark, "processed_by_year"))
 
 
 def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,6 @@ QUARTILES = [0.25, 0.5, 0.75]
 RATING_BINS = 20
 PRICE_BINS = 30
 LEADER_DIMENSIONS = ["product_category", "customer_region", "payment_method"]
-# Spark's own limit on the number of pivot columns.
-MAX_PIVOT_VALUES = 10_000
 
 
 def revenue_by(processed: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,31 +124,16 @@ def eda_discount_impact(processed: DataFrame) -> DataFrame:
 def eda_category_region_pivot(processed: DataFrame) -> DataFrame:
     """Every observed category against every observed region, 0.0 where a pair never occurs.
 
-    Spark's ``pivot`` spreads regions into columns, missing cells become 0,
-    and an explode returns to long form.  Only the grouped matrix is reshaped;
-    no row pairs are formed.  Regions are pivoted by their position in the
-    sorted list, so names differing only in case stay separate columns.
+    Orders are summed by pair first; the matrix, which is the result itself, is then
+    laid out from the categories and regions among those sums.
     """
-    present = processed.where(F.col("product_category").isNotNull()
-                              & F.col("customer_region").isNotNull())
-    distinct_regions = present.select("customer_region").distinct()
-    n = distinct_regions.count()
-    if n > MAX_PIVOT_VALUES:
-        raise ValueError(f"{n} regions exceed the {MAX_PIVOT_VALUES} columns a pivot may make")
-    regions = sorted(r[0] for r in distinct_regions.collect())
-    if not regions:
-        return present.select("product_category", "customer_region",
-                              F.lit(0.0).alias("total_revenue")).limit(0)
-    position = F.array_position(F.array(*[F.lit(r) for r in regions]), F.col("customer_region"))
-    wide = (present.withColumn("_region_pos", position.cast("int"))
-            .groupBy("product_category")
-            .pivot("_region_pos", list(range(1, len(regions) + 1)))
-            .agg(sum_r2("total_revenue")))
-    pairs = F.array(*[F.struct(F.lit(r).alias("customer_region"),
-                               F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias("total_revenue"))
-                      for i, r in enumerate(regions, start=1)])
-    return (wide.select("product_category", F.explode(pairs).alias("p"))
-            .select("product_category", "p.customer_region", "p.total_revenue")
+    sums = (processed.where("product_category is not null and customer_region is not null")
+            .groupBy("product_category", "customer_region").agg(sum_r2("total_revenue").alias("total_revenue")))
+    regions = sums.select(F.collect_set("customer_region").alias("regions"))
+    matrix = (sums.select("product_category").distinct().join(regions)
+              .select("product_category", F.explode("regions").alias("customer_region")))
+    return (matrix.join(sums, ["product_category", "customer_region"], "left")
+            .select("product_category", "customer_region", F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"))
             .orderBy("product_category", "customer_region"))
 
 
@@ -246,6 +229,8 @@ def eda_busiest_region(processed: DataFrame) -> DataFrame:
             .orderBy(F.desc("nb_orders"), F.asc("customer_region")).limit(1))
 
 
+# Tables that read the quantile-based segments.
+SEGMENT_TABLES = {"eda_overview", "eda_revenue_by_price_segment"}
 EDA_TABLES = {
     "eda_overview": eda_overview,
     "eda_describe": eda_describe,

@@ -90,9 +90,12 @@ def compute_thresholds(clean: DataFrame, check: bool = True) -> SegmentThreshold
     return th.check() if check else th
 
 
-def enrich_orders(clean: DataFrame, th: SegmentThresholds) -> DataFrame:
-    """Processed orders: the 16 cleaned columns with a parsed date and 18 derived columns."""
-    th.check()
+def enrich_orders(clean: DataFrame, th: SegmentThresholds | None = None) -> DataFrame:
+    """Processed orders: the 16 cleaned columns with a parsed date and 18 derived columns.
+
+    Without thresholds, ``price_segment`` and ``is_top_revenue`` are null.
+    """
+    th = (th or SegmentThresholds(None, None)).check()
     pct = F.col("discount_percent")
     price = F.col("price")
     revenue = F.col("total_revenue")
@@ -124,9 +127,9 @@ def enrich_orders(clean: DataFrame, th: SegmentThresholds) -> DataFrame:
 def processed_orders(raw: DataFrame, materialize_clean: bool = True) -> DataFrame:
     """Clean then enrich raw extract rows.
 
-    The cleaned rows are checkpointed to the shared folder first: the
-    threshold passes and the enrichment then read them without repeating the
-    dedup shuffle, and a lost executor re-reads the checkpoint.
+    The cleaned rows are stored in the shared folder first: the threshold
+    passes and the enrichment then read them without repeating the dedup
+    shuffle, and a lost executor re-reads the table.
     """
     clean = clean_orders(raw)
     if materialize_clean:

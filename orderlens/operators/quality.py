@@ -14,8 +14,6 @@ from orderlens.functions.numeric import exact_sum, mean_r2, r1, r2, sum_r2
 from orderlens.functions.text import strip_unicode
 from orderlens.schema import CRITICAL_COLUMNS, DOUBLE_COLUMNS, PROCESSED_COLUMNS, RAW_COLUMNS
 
-# Largest accepted-region list read into a predicate.
-MAX_ACCEPTED_VALUES = 100_000
 YEAR_BOUNDS = (2020, 2030)
 DISTRIBUTION_COLUMNS = ["product_category", "customer_region"]
 CRITICAL_CHECK_COLUMNS = CRITICAL_COLUMNS + ["rating"]
@@ -28,7 +26,7 @@ def _missing(c: str, doubles: list[str]) -> Column:
 
 def distinct_with_null(c: str) -> Column:
     """Number of distinct values with all nulls counted as one value."""
-    return F.countDistinct(c) + F.max(F.col(c).isNull().cast("int"))
+    return F.countDistinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def raw_quality_report(raw: DataFrame) -> DataFrame:
@@ -119,14 +117,11 @@ def processed_quality_report(processed: DataFrame) -> DataFrame:
 def dq_expectations(processed: DataFrame, accepted_regions: DataFrame) -> DataFrame:
     """(rule, failures, passed) for the table checks on processed orders.
 
-    The accepted regions are a reference list: its size is checked before it
-    is read into an ``isin`` predicate, which Spark evaluates as a hash set.
+    Orders are counted by region before the accepted regions are taken out.
     """
-    n_accepted = accepted_regions.count()
-    if n_accepted > MAX_ACCEPTED_VALUES:
-        raise ValueError(f"accepted region list has {n_accepted} values, over {MAX_ACCEPTED_VALUES}")
-    accepted = [r[0] for r in accepted_regions.select("region_name").distinct().collect()]
-    region = F.col("customer_region")
+    outside = (processed.where("customer_region is not null").groupBy("customer_region").count()
+               .join(accepted_regions, F.col("customer_region") == F.col("region_name"), "left_anti")
+               .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failures")))
     lo, hi = YEAR_BOUNDS
     a = processed.agg(
         (F.count("*") - distinct_with_null("order_id")).alias("unique_order_id"),
@@ -138,14 +133,13 @@ def dq_expectations(processed: DataFrame, accepted_regions: DataFrame) -> DataFr
         F.count_if(F.greatest(*[F.col(c).isNull() for c in CRITICAL_COLUMNS])).alias("critical_not_null"),
         F.count_if(F.col("product_category") != strip_unicode("product_category")).alias("category_stripped"),
         F.count_if(~F.coalesce(F.col("year").between(lo, hi), F.lit(False))).alias("year_range"),
-        F.count_if(region.isNotNull() & ~region.isin(accepted)).alias("region_accepted"),
     )
     rules = ["unique_order_id", "price_positive", "revenue_positive", "discount_range",
-             "rating_range", "critical_not_null", "category_stripped", "year_range",
-             "region_accepted"]
+             "rating_range", "critical_not_null", "category_stripped", "year_range"]
     items = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("failures"),
                       (F.col(r) == 0).alias("passed")) for r in rules]
-    return a.select(F.explode(F.array(*items)).alias("i")).select("i.*")
+    return (a.select(F.explode(F.array(*items)).alias("i")).select("i.*")
+            .union(outside.select(F.lit("region_accepted"), "failures", F.col("failures") == 0)))
 
 
 # ------------------------------------------------------------------------

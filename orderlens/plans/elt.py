@@ -19,6 +19,7 @@ deterministic function of its input table, so reruns give identical tables.
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from orderlens.schema import RAW_COLUMNS
 from orderlens.session import materialize
 from orderlens.sources.csv_io import export_table
 from orderlens.sources.tables import (
-    exists,
+    read_marker,
     read_table,
     table_row_count,
     write_marker,
@@ -43,6 +44,8 @@ LOAD_TABLES = ["stg_orders", "int_orders_by_product", "int_daily_sales", "mart_k
                "mart_rating_analysis", "mart_price_segment", "mart_category_monthly",
                "mart_top_products"]
 ALL_TABLES = ["raw_orders", "processed_orders"] + LOAD_TABLES
+# Reporting tables that grow with the orders or the catalogue.
+GROWING_TABLES = {"stg_orders", "int_orders_by_product"}
 # Reporting tables built at the same time by the load stage.
 LOAD_PARALLELISM = 8
 
@@ -63,20 +66,40 @@ class Layout:
         return f"{self.root}/_stages/{stage}.done"
 
 
-def _done(spark: SparkSession, layout: Layout, stage: str, counts: dict[str, int]) -> None:
-    write_marker(spark, layout.marker(stage), json.dumps(counts, sort_keys=True))
+def _mark(spark: SparkSession, layout: Layout, stage: str, run: str, counts: dict[str, int] | None) -> None:
+    """Record that a run of a stage began (no counts) or finished, and which run it read."""
+    before = STAGES.index(stage) - 1
+    read = _marked(spark, layout, STAGES[before])["run"] if before >= 0 else None
+    write_marker(spark, layout.marker(stage), json.dumps({"run": run, "read": read, "counts": counts}))
+
+
+def _begin(spark: SparkSession, layout: Layout, stage: str) -> str:
+    run = uuid.uuid4().hex
+    _mark(spark, layout, stage, run, None)
+    return run
+
+
+def _marked(spark: SparkSession, layout: Layout, stage: str) -> dict:
+    text = read_marker(spark, layout.marker(stage))
+    return json.loads(text) if text else {"run": None, "read": None, "counts": None}
 
 
 def stage_finished(spark: SparkSession, layout: Layout, stage: str) -> bool:
-    return exists(spark, layout.marker(stage))
+    """True when the stage's latest run finished and read the latest run of the stage before."""
+    marked, before = _marked(spark, layout, stage), STAGES.index(stage) - 1
+    return marked["counts"] is not None and (
+        before < 0 or marked["read"] == _marked(spark, layout, STAGES[before])["run"])
 
 
 def run_extract(spark: SparkSession, extract: DataFrame, layout: Layout) -> dict[str, int]:
     """Store the extract rows untouched as ``raw_orders`` and read back the count."""
+    run = _begin(spark, layout, "extract")
     path = layout.table("raw_orders")
     write_table(extract.select(*RAW_COLUMNS), path)
     counts = {"raw_orders": table_row_count(spark, path)}
-    _done(spark, layout, "extract", counts)
+    if counts["raw_orders"] != (read := extract.count()):
+        raise AssertionError(f"the raw layer holds {counts['raw_orders']} of {read} extract rows")
+    _mark(spark, layout, "extract", run, counts)
     return counts
 
 
@@ -85,9 +108,10 @@ def run_transform(spark: SparkSession, layout: Layout, verify_exports: bool = Fa
 
     Also stores the cleaning audit and exports the processed table as CSV
     (read back and compared with the table when ``verify_exports``).
-    The first rows per order are checkpointed once; cleaning, the threshold
-    passes, the enrichment and the audit counts all read that checkpoint.
+    The first rows per order are stored once; cleaning, the threshold passes,
+    the enrichment and the audit counts all read that table.
     """
+    run = _begin(spark, layout, "transform")
     raw = read_table(spark, layout.table("raw_orders"))
     firsts = materialize(cleaning.nan_to_null(cleaning.dedup_keep_first(raw.select(*RAW_COLUMNS))))
     clean = cleaning.strip_dimensions(cleaning.valid_rows(firsts)).select(*RAW_COLUMNS)
@@ -100,7 +124,7 @@ def run_transform(spark: SparkSession, layout: Layout, verify_exports: bool = Fa
     write_table(spark.createDataFrame([audit], cleaning.AUDIT_SCHEMA), layout.table("clean_audit"))
     export_table(stored, layout.export("processed_orders"), kept, verify_exports)
     counts = {"processed_orders": kept}
-    _done(spark, layout, "transform", counts)
+    _mark(spark, layout, "transform", run, counts)
     return counts
 
 
@@ -123,19 +147,20 @@ def run_load(spark: SparkSession, layout: Layout, parallel: int = LOAD_PARALLELI
     threads at once; Spark runs their tasks side by side instead of leaving
     cores idle while each small aggregate finishes.
     """
+    run = _begin(spark, layout, "load")
     processed = read_table(spark, layout.table("processed_orders"))
     tables = build_load_tables(processed)
 
     def store(name: str) -> int:
         path = layout.table(name)
         df = tables[name]
-        write_table(df if name == "stg_orders" else df.coalesce(1), path)
+        write_table(df if name in GROWING_TABLES else df.coalesce(1), path)
         stored = read_table(spark, path)
         return export_table(stored, layout.export(name), stored.count(), verify_exports)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         counts = dict(zip(tables, pool.map(store, tables)))
-    _done(spark, layout, "load", counts)
+    _mark(spark, layout, "load", run, counts)
     return counts
 
 

@@ -38,11 +38,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as a table in the shared folder and read it back.
 
-    Used before a result is scanned several times (quantile passes, marts), so
-    that the dedup shuffle above it runs once, and a lost executor re-reads the
-    checkpoint instead of recomputing the whole plan.
+    Used before a result is scanned several times (quantile passes, marts): the
+    dedup shuffle above it runs once, each scan reads only the columns it uses,
+    and a lost executor re-reads the table instead of recomputing the plan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

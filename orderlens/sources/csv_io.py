@@ -19,11 +19,9 @@ DATE_FORMAT = "yyyy-MM-dd"
 # What a quoted empty field reads as, before it becomes the empty string again;
 # an unquoted empty field reads as null.
 _EMPTY_MARK = "\u0000empty\u0000"
-# Tables with at most this many rows are written as a single CSV file.
-SINGLE_FILE_ROWS = 100_000
 
 _CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -39,9 +37,14 @@ _CSV_OPTIONS = {
 def plain_decimal(c: Column) -> Column:
     """A double as text without an exponent; the text reads back to the same double."""
     s = c.cast("string")
-    fixed = s.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", "")
-    return F.when(s.contains("E"), F.coalesce(trimmed, s)).otherwise(s)
+    parts = r"^(-?)(\d+)\.?(\d*)E(-?\d+)$"
+    sign, whole = F.regexp_extract(s, parts, 1), F.regexp_extract(s, parts, 2)
+    digits = F.concat(whole, F.regexp_replace(F.regexp_extract(s, parts, 3), "0+$", ""))
+    point = F.length(whole) + F.regexp_extract(s, parts, 4).try_cast("int")
+    moved = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits)), F.lit(".0")))
+             .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits)))))
+    return F.when(s.contains("E"), F.concat(sign, moved)).otherwise(s)
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -64,24 +67,32 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, rows: int | None = None) -> None:
-    """Replace the CSV export at ``path``; small tables go to a single file."""
-    out = as_text(df)
-    if rows is not None and rows <= SINGLE_FILE_ROWS:
-        out = out.coalesce(1)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace the CSV export at ``path``.
+
+    The first file holds the header line and the others the rows, so the files in
+    name order are one CSV text with one header, however large the table is.
+    """
+    header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"`{c}` string" for c in df.columns))
     # An empty string is written as "" so that it reads back apart from null.
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    (header.coalesce(1).union(as_text(df)).write.mode("overwrite").options(**_CSV_OPTIONS)
+     .option("emptyValue", '""').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back, binding columns by header name."""
+    """Read an export back, checking its header line against the schema."""
     # Quoted values may hold line breaks, so records can span lines; each
     # export file is then read whole, by its own task.
-    text = (spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false")
+    text = (spark.read.options(**_CSV_OPTIONS)
             .option("multiLine", "true")
             .option("emptyValue", _EMPTY_MARK)
             .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
             .csv(path))
+    first = F.col("_metadata.file_name").startswith("part-00000")
+    header = text.where(first).collect()
+    if [tuple(r) for r in header] != [tuple(schema.names)]:
+        raise ValueError(f"the export at {path} has the header {header}, not {schema.names}")
+    text = text.where(~first)
     cols = []
     for f in schema.fields:
         raw = F.col(f"`{f.name}`")
@@ -135,7 +146,7 @@ def export_table(table: DataFrame, path: str, rows: int | None = None, verify: b
     """
     if rows is None:
         rows = table.count()
-    write_csv(table, path, rows)
+    write_csv(table, path)
     return verify_export(table, path, rows) if verify else rows
 
 

@@ -86,31 +86,3 @@ def table_row_count(spark: SparkSession, path: str) -> int:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for tools that want a plain path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def list_data_files(path: str) -> list[str]:
-    root = local_path(path)
-    return sorted(os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs
-                  if not f.startswith((".", "_")))
-
-
-def with_columns_in(df: DataFrame, names: list[str]) -> DataFrame:
-    """Project ``df`` to ``names``, in that order."""
-    return df.select(*[F.col(n) for n in names])
-
-
-def input_signature(spark: SparkSession, path: str) -> tuple:
-    """Identity of the files under ``path``: (file, size, modification time) triples.
-
-    Used to reuse a result derived from the same input within one application
-    and to recompute it when any file changed.
-    """
-    fs, hpath, jvm = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return (path,)
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return (path, tuple(sorted(out)))

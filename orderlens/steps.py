@@ -22,7 +22,7 @@ from orderlens.functions.numeric import r1, r2
 from orderlens.operators import cleaning, marts
 from orderlens.operators.bi import BI_MEASURES_SQL
 from orderlens.operators.cleaning import CLEAN_ORDERS_CTE
-from orderlens.operators.enrich import with_processed
+from orderlens.operators.enrich import enrich_orders, with_processed
 from orderlens.operators.marts import (
     INT_ORDERS_BY_PRODUCT_SQL,
     MART_CATEGORY_SQL,
@@ -52,7 +52,7 @@ def stamp_lineage(rows: DataFrame, extracted_at: dt.datetime) -> DataFrame:
     """
     return rows.select(
         *SOURCE_COLUMNS,
-        F.lit(extracted_at).cast("timestamp").alias("_extracted_at"),
+        F.lit(extracted_at.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz").alias("_extracted_at"),
         F.col("file_name").alias("_source_file"),
         F.col("line_no").cast("long").alias("_line_no"),
     )
@@ -148,7 +148,9 @@ STRIP_STRINGS_SQL = _strip_sql()
 
 def _derived(*columns: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return jobs.enrich_orders(spark, data_dir).select("order_id", *columns)
+        if {"price_segment", "is_top_revenue"} & {*columns}:
+            return jobs.enrich_orders(spark, data_dir).select("order_id", *columns)
+        return enrich_orders(jobs.clean_orders(spark, data_dir)).select("order_id", *columns)
     return job
 
 

@@ -76,9 +76,8 @@ class ArrivalOutputs:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+    # The batch's own partition folder, so that a batch without rows leaves a readable table too.
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -31,19 +31,20 @@ def frame(spark, rows: list[dict], partitions: int | None = None):
     return df.repartition(partitions) if partitions else df
 
 
-def fixture_rows() -> list[dict]:
-    """The seven-line sample extract: a duplicate, bad prices, a bad rating, a bad discount."""
-    base = [
-        (1, "2022-01-15", 100, "Electronics", 299.99, 10, 3, "North America", "Credit Card", 4.5, 120, 269.99, 809.97),
-        (2, "2022-03-10", 200, "Books", 15.50, 0, 2, "Asia", "UPI", 3.2, 45, 15.50, 31.00),
-        (2, "2022-03-10", 200, "Books", 15.50, 0, 2, "Asia", "UPI", 3.2, 45, 15.50, 31.00),
-        (3, "2023-06-20", 300, "Fashion", -50.0, 20, 1, "Europe", "Cash on Delivery", 2.8, 230, -40.0, -50.0),
-        (4, "2022-07-01", 400, "Sports", 89.99, 5, 4, "Middle East", "Wallet", 4.0, 78, 85.49, 339.96),
-        (5, "2023-11-30", 500, "Beauty", 0.0, 15, 3, "Asia", "Debit Card", 6.0, 300, 0.0, 0.0),
-        (6, "2022-04-05", 600, "Home & Kitchen", 145.00, 110, 2, "Europe", "Credit Card", 3.7, 55, 145.00, 290.00),
+def sample_extract() -> list[dict]:
+    """Four good orders, one of them re-sent, and three that fail a check each; all made up."""
+    def line(number, order_id, date, category, price, discount, quantity, revenue, **kw):
+        return order(order_id=order_id, order_date=date, product_id=7000 + order_id, product_category=category,
+                     price=price, discount_percent=discount, quantity_sold=quantity,
+                     discounted_price=price * (100 - discount) / 100, total_revenue=revenue, _line_no=number, **kw)
+
+    return [
+        line(2, 11, "2023-02-04", "Garden", 40.5, 20.0, 2, 64.8, rating=4.6),
+        line(3, 12, "2023-02-20", "Toys", 12.5, 0.0, 4, 50.0, rating=3.4),
+        line(4, 12, "2023-02-20", "Toys", 12.5, 0.0, 9, 112.5, rating=3.4),
+        line(5, 13, "2023-05-18", "Garden", 82.0, 50.0, 1, 41.0, rating=2.2, customer_region="Africa"),
+        line(6, 14, "2024-01-07", "Music", 100.0, 10.0, 5, 450.0, rating=5.0),
+        line(7, 15, "2024-01-09", "Music", -3.0, 0.0, 1, -3.0),
+        line(8, 16, "2024-02-11", "Toys", 9.0, 0.0, 1, 9.0, rating=7.0),
+        line(9, 17, "2024-03-02", "Toys", 9.0, 120.0, 1, 9.0),
     ]
-    out = []
-    for i, b in enumerate(base):
-        out.append(dict(zip(COLUMNS[:13], b), _extracted_at=ARRIVAL, _source_file="sales.csv",
-                        _line_no=i + 2, discount_percent=float(b[5]), price=float(b[4])))
-    return out

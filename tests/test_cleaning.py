@@ -6,25 +6,25 @@ import datetime as dt
 import math
 
 from orderlens.operators import cleaning
-from rows import ARRIVAL, fixture_rows, frame, order
+from rows import ARRIVAL, sample_extract, frame, order
 
 
 def ids(df):
     return sorted((r["order_id"] for r in df.collect()), key=lambda x: (x is None, x))
 
 
-def test_fixture_keeps_three_orders(spark):
-    raw = frame(spark, fixture_rows())
+def test_sample_keeps_three_orders(spark):
+    raw = frame(spark, sample_extract())
     clean = cleaning.clean_orders(raw)
-    assert ids(clean) == [1, 2, 4]
+    assert ids(clean) == [11, 12, 13, 14]
     for r in clean.collect():
         assert r["price"] > 0 and r["total_revenue"] > 0
         assert 0 <= r["discount_percent"] <= 100 and 0 <= r["rating"] <= 5
 
 
-def test_fixture_audit(spark):
-    a = cleaning.clean_audit(frame(spark, fixture_rows())).first()
-    assert (a.input_rows, a.duplicates_removed, a.rows_kept, a.rows_removed) == (7, 1, 3, 4)
+def test_sample_audit(spark):
+    a = cleaning.clean_audit(frame(spark, sample_extract())).first()
+    assert (a.input_rows, a.duplicates_removed, a.rows_kept, a.rows_removed) == (8, 1, 4, 4)
 
 
 def test_first_delivery_wins_even_when_invalid(spark):
@@ -72,16 +72,16 @@ def test_strip_unicode_whitespace_keeps_case(spark):
 
 
 def test_rejects_hold_every_removed_row_once(spark):
-    rows = fixture_rows() + [
+    rows = sample_extract() + [
         # An exact re-delivery of a whole line (same file and line): a copy.
-        fixture_rows()[0],
+        sample_extract()[0],
         order(order_id=9, rating=float("nan"), _line_no=40),
     ]
     raw = frame(spark, rows, 4)
     rejects = cleaning.clean_rejects(raw)
     reasons = sorted((r.order_id, r.reason) for r in rejects.collect())
-    assert reasons == [(1, "duplicate"), (2, "duplicate"), (3, "not_positive"),
-                       (5, "not_positive"), (6, "out_of_range"), (9, "out_of_range")]
+    assert reasons == [(9, "out_of_range"), (11, "duplicate"), (12, "duplicate"),
+                       (15, "not_positive"), (16, "out_of_range"), (17, "out_of_range")]
     clean = cleaning.clean_orders(raw)
     assert rejects.count() + clean.count() == raw.count()
     # Values are unchanged, NaN included.

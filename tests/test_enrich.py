@@ -10,39 +10,51 @@ from orderlens.functions.binning import (
 )
 from orderlens.functions.numeric import r2
 from orderlens.operators import cleaning, enrich
-from rows import fixture_rows, frame, order
+from rows import sample_extract, frame, order
 
 
 def processed(spark, rows, parts=None):
     return enrich.processed_orders(frame(spark, rows, parts), materialize_clean=False)
 
 
-def test_fixture_thresholds(spark):
-    clean = cleaning.clean_orders(frame(spark, fixture_rows()))
+def test_sample_thresholds(spark):
+    clean = cleaning.clean_orders(frame(spark, sample_extract()))
     th = enrich.compute_thresholds(clean)
-    assert th.price_edges == (15.5, 45.296, 75.092, 131.99, 215.99, 299.99)
-    assert th.revenue_q80 == 621.966
-
-
-def test_fixture_enriched_values(spark):
-    got = {r.order_id: r for r in processed(spark, fixture_rows()).collect()}
-    o1, o2, o4 = got[1], got[2], got[4]
-    assert (o1.year, o1.month, o1.month_name, o1.quarter, o1.week) == (2022, 1, "January", "Q1", 2)
-    assert (o2.month_name, o2.week, o4.quarter, o4.week) == ("March", 10, "Q3", 26)
-    assert (o1.day_of_week, o1.is_weekend) == ("Saturday", True)
-    assert (o2.day_of_week, o2.is_weekend, o4.day_of_week) == ("Thursday", False, "Friday")
-    assert (o1.revenue_per_unit, o2.revenue_per_unit, o4.revenue_per_unit) == (269.99, 15.5, 84.99)
-    assert (o1.discount_amount, o2.discount_amount, o4.discount_amount) == (30.0, 0.0, 4.5)
-    assert (o1.has_discount, o2.has_discount) == (True, False)
-    assert (o1.effective_margin, o2.effective_margin, o4.effective_margin) == (0.9, 1.0, 0.95)
-    assert o1.price_coherent and o2.price_coherent and o4.price_coherent
-    assert (o1.price_segment, o2.price_segment, o4.price_segment) == ("Very High", "Very Low", "Medium")
-    assert (o1.discount_segment, o2.discount_segment) == ("1-10%", "No discount")
-    assert (o1.rating_segment, o2.rating_segment, o4.rating_segment) == (
-        "Excellent (4-5)", "Good (3-4)", "Good (3-4)")
-    assert (o1.volume_segment, o2.volume_segment, o4.volume_segment) == ("3 units", "2 units", "4-5 units")
-    assert (o1.is_top_revenue, o2.is_top_revenue, o4.is_top_revenue) == (True, False, False)
-    assert (o1.is_high_rating, o2.is_high_rating, o4.is_high_rating) == (True, False, True)
+    assert th.price_edges == (12.5, 29.3, 48.8, 73.7, 89.2, 100.0)
+    assert th.revenue_q80 == 218.88
+
+
+def test_sample_enriched_values(spark):
+    got = {r.order_id: r for r in processed(spark, sample_extract()).collect()}
+    rows = [got[i] for i in (11, 12, 13, 14)]
+
+    def column(name):
+        return [r[name] for r in rows]
+
+    assert [(r.year, r.month, r.month_name, r.quarter, r.week) for r in rows] == [
+        (2023, 2, "February", "Q1", 5), (2023, 2, "February", "Q1", 8), (2023, 5, "May", "Q2", 20),
+        (2024, 1, "January", "Q1", 1)]
+    assert column("day_of_week") == ["Saturday", "Monday", "Thursday", "Sunday"]
+    assert column("is_weekend") == [True, False, False, True]
+    assert column("revenue_per_unit") == [32.4, 12.5, 41.0, 90.0]
+    assert column("discount_amount") == [8.1, 0.0, 41.0, 10.0]
+    assert column("has_discount") == [True, False, True, True]
+    assert column("effective_margin") == [0.8, 1.0, 0.5, 0.9]
+    assert column("price_coherent") == [True] * 4
+    assert column("price_segment") == ["Low", "Very Low", "High", "Very High"]
+    assert column("discount_segment")[1::2] == ["No discount", "1-10%"]
+    assert column("rating_segment")[:2] == ["Excellent (4-5)", "Good (3-4)"]
+    assert column("volume_segment")[:2] == ["2 units", "4-5 units"]
+    assert column("is_top_revenue") == [False, False, False, True]
+    assert column("is_high_rating") == [True, False, False, True]
+
+
+def test_equal_prices_leave_only_the_segments_undefined(spark):
+    rows = [order(order_id=i, total_revenue=10.0 + i) for i in range(5)]
+    clean = cleaning.clean_orders(frame(spark, rows))
+    assert enrich.enrich_orders(clean).where("year = 2023 and price_segment is null").count() == 5
+    with pytest.raises(ValueError):
+        enrich.compute_thresholds(clean)
 
 
 def test_quarter_labels_and_week_follow_iso(spark):

@@ -5,55 +5,55 @@ from __future__ import annotations
 import pytest
 
 from orderlens.operators import bi, eda, enrich, marts, quality
-from rows import fixture_rows, frame, order
+from rows import sample_extract, frame, order
 
 
 @pytest.fixture(scope="module")
-def fixture_processed(spark):
-    return enrich.processed_orders(frame(spark, fixture_rows()), materialize_clean=False)
+def sample_processed(spark):
+    return enrich.processed_orders(frame(spark, sample_extract()), materialize_clean=False)
 
 
-def test_kpis(fixture_processed):
-    k = marts.mart_kpis(fixture_processed).first()
-    assert tuple(k) == (1180.93, 3, 9, 393.64, 135.16, 5.0, 3.9, 66.67, 809.97, 3, 3)
+def test_kpis(sample_processed):
+    k = marts.mart_kpis(sample_processed).first()
+    assert tuple(k) == (605.8, 4, 12, 151.45, 58.75, 20.0, 3.8, 75.0, 450.0, 4, 3)
 
 
-def test_category_shares(fixture_processed):
-    got = {r.product_category: r.revenue_share_pct for r in marts.mart_category(fixture_processed).collect()}
-    assert got == {"Electronics": 68.59, "Sports": 28.79, "Books": 2.63}
+def test_category_shares(sample_processed):
+    got = {r.product_category: r.revenue_share_pct for r in marts.mart_category(sample_processed).collect()}
+    assert got == {"Music": 74.28, "Garden": 17.46, "Toys": 8.25}
 
 
-def test_monthly_trend(fixture_processed):
-    rows = marts.mart_monthly_trend(fixture_processed).collect()
-    assert [r.revenue_cumsum for r in rows] == [809.97, 840.97, 1180.93]
-    assert [r.mom_growth_pct for r in rows] == [None, -96.17, 996.65]
+def test_monthly_trend(sample_processed):
+    rows = marts.mart_monthly_trend(sample_processed).collect()
+    assert [r.revenue_cumsum for r in rows] == [114.8, 155.8, 605.8]
+    assert [r.mom_growth_pct for r in rows] == [None, -64.29, 997.56]
 
 
-def test_quarterly(fixture_processed):
-    rows = [(r.quarter, r.total_revenue, r.qoq_growth_pct) for r in marts.mart_quarterly(fixture_processed).collect()]
-    assert rows == [("Q1", 840.97, None), ("Q3", 339.96, -59.58)]
+def test_quarterly(sample_processed):
+    rows = [(r.quarter, r.total_revenue, r.qoq_growth_pct) for r in marts.mart_quarterly(sample_processed).collect()]
+    assert rows == [("Q1", 114.8, None), ("Q2", 41.0, -64.29), ("Q1", 450.0, 997.56)]
 
 
-def test_reconciliation_passes(fixture_processed):
-    assert all(r.passed for r in marts.mart_reconciliation(fixture_processed).collect())
+def test_reconciliation_passes(sample_processed):
+    assert all(r.passed for r in marts.mart_reconciliation(sample_processed).collect())
 
 
-def test_bi_mom_is_null_without_adjacent_month(fixture_processed):
-    stg = marts.stg_orders(fixture_processed)
+def test_bi_mom_is_null_without_adjacent_month(sample_processed):
+    stg = marts.stg_orders(sample_processed)
     assert [r.prev_revenue for r in bi.bi_revenue_mom(stg).collect()] == [None, None, None]
 
 
-def test_revenue_lost(spark, fixture_processed):
-    stg = marts.stg_orders(fixture_processed)
-    picks = spark.createDataFrame([(1, "year", "2022")], "selection_id bigint, slicer string, picked_value string")
+def test_revenue_lost(spark, sample_processed):
+    stg = marts.stg_orders(sample_processed)
+    picks = spark.createDataFrame([(1, "year", "2023")], "selection_id bigint, slicer string, picked_value string")
     got = {r.selection_id: r for r in bi.bi_measures(stg, picks).collect()}
-    assert got[None].revenue_lost == pytest.approx(108.0)
+    assert got[None].revenue_lost == pytest.approx(107.2)
     assert got[1].total_orders == 3
 
 
 def test_quality_counts_on_raw_fixture(spark):
     rep = {(r.metric, r.column_name): r.value for r in
-           quality.raw_quality_report(frame(spark, fixture_rows())).collect()}
+           quality.raw_quality_report(frame(spark, sample_extract())).collect()}
     assert rep[("duplicate_ids", None)] == 1
     for m in ["negative_price", "negative_revenue", "bad_rating", "bad_discount"]:
         assert rep[(m, None)] == 1, m

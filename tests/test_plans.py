@@ -12,11 +12,11 @@ from orderlens.plans import elt, incremental
 from orderlens.session import fresh_path
 from orderlens.sources.csv_io import verify_export
 from orderlens.sources.tables import read_table
-from rows import ARRIVAL, fixture_rows, frame, order
+from rows import ARRIVAL, sample_extract, frame, order
 
 
 def extract_rows():
-    rows = fixture_rows()
+    rows = sample_extract()
     for i in range(40):
         rows.append(order(order_id=100 + i % 25, price=5.0 + i, total_revenue=10.0 + i,
                           order_date=f"202{2 + i % 3}-0{1 + i % 9}-1{i % 9}",
@@ -67,6 +67,21 @@ def test_resume_after_a_stop_equals_an_uninterrupted_run(spark):
         assert table_rows(spark, stopped, name) == table_rows(spark, done, name), name
 
 
+@pytest.mark.parametrize("finished", [1, 2])
+def test_a_second_refresh_stopped_between_stages_resumes_to_the_new_data(spark, finished):
+    old, new = extract_rows()[:20], extract_rows()
+    layout, want = elt.Layout(fresh_path(spark, "t-refresh")), elt.Layout(fresh_path(spark, "t-refresh"))
+    elt.full_refresh(spark, frame(spark, old), layout)
+    elt.run_extract(spark, frame(spark, new), layout)
+    if finished == 2:
+        elt.run_transform(spark, layout)
+    assert [elt.stage_finished(spark, layout, s) for s in elt.STAGES] == [True, finished == 2, False]
+    elt.resume(spark, frame(spark, new), layout)
+    elt.full_refresh(spark, frame(spark, new), want)
+    for name in ("processed_orders", "mart_kpis"):
+        assert table_rows(spark, layout, name) == table_rows(spark, want, name), name
+
+
 def test_year_partitions_prune_and_read_back(spark):
     processed = enrich.processed_orders(frame(spark, extract_rows()), materialize_clean=False)
     path = fresh_path(spark, "t-years")

@@ -67,3 +67,27 @@ def test_csv_export_reads_back_exactly(spark):
     raw = " ".join(r.value for r in spark.read.text(path).collect())
     assert "E7" not in raw and "12345678.9" in raw
     assert not math.isnan(back[1].x)
+
+
+def test_long_quoted_fields_inner_quotes_and_number_forms(spark):
+    # Made-up lines: a very long quoted field, an inch mark inside bare text, and
+    # texts that a cast would take for numbers.
+    rest = "1,0,1,Europe,Wallet,4,1,1,1"
+    files = {"a.csv": [HEADER, f'1,2023-01-02,10,"{"x" * 100_000}",{rest}', f'2,2023-01-02,10,TV 32" stand,{rest}',
+                       f"3,2023-01-02,10,Books,12.5d{rest[1:]}", f"4,2023-01-02,10,Books,Infinity{rest[1:]}",
+                       f'5,2023-01-02,10,"{"y" * 100_000},{rest}']}
+    parsed = feed.parse_lines(lines(spark, files))
+    good = {r.order_id: r.product_category for r in feed.typed_rows(parsed).collect()}
+    assert good == {1: "x" * 100_000, 2: 'TV 32" stand'}
+    assert {r.line_no: r.reason for r in feed.quarantined(parsed).collect()} == {
+        4: "bad_number", 5: "bad_number", 6: "malformed_quotes"}
+
+
+def test_exports_have_one_header_and_no_exponents_at_any_size(spark):
+    values = [1.5e21, 1e-20, -2.5e-7, 1.7976931348623157e308, 5e-324, 12345678.9, 1e7, -3.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, x double").repartition(4)
+    path = fresh_path(spark, "csv-test")
+    assert csv_io.export_and_verify(df, path) == len(values)
+    written = [r.value for r in spark.read.text(path).collect()]
+    assert sum(t == "id,x" for t in written) == 1 and len(written) == len(values) + 1
+    assert not any("E" in t for t in written)
