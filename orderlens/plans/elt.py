@@ -88,7 +88,8 @@ def stage_finished(spark: SparkSession, layout: Layout, stage: str) -> bool:
     """True when the stage's latest run finished and read the latest run of the stage before."""
     marked, before = _marked(spark, layout, stage), STAGES.index(stage) - 1
     return marked["counts"] is not None and (
-        before < 0 or marked["read"] == _marked(spark, layout, STAGES[before])["run"])
+        before < 0 or (stage_finished(spark, layout, STAGES[before])
+                       and marked["read"] == _marked(spark, layout, STAGES[before])["run"]))
 
 
 def run_extract(spark: SparkSession, extract: DataFrame, layout: Layout) -> dict[str, int]:
