@@ -220,6 +220,10 @@ def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi.bi_measures(_stg(spark, data_dir), _picks(spark, data_dir))
 
 
+def bi_measures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bi.bi_measures_by_dimension(stg_orders(spark, data_dir), _picks(spark, data_dir))
+
+
 def bi_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi.bi_revenue_yoy(_stg(spark, data_dir))
 

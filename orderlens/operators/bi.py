@@ -1,28 +1,23 @@
 """Dashboard measures, slicer selections, drill-down and time intelligence.
 
-Saved slicer selections are a small reference table.  After a size check
-they are read into one predicate per selection; a single pass over the orders
-then tags each order with every selection that keeps it, so measures for all
-selections come from one scan and one partial aggregate, with no join
-against the fact rows.
+Orders are first summed by the values that slicers can pick.  Saved selections are
+a table that meets those sums in an equi-join on (slicer, value), so orders are
+aggregated once, however many selections there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import exact_sum, pct, sum_r2
 from orderlens.functions.text import strip_unicode
+from orderlens.session import materialize
 
 # The slicers a saved selection may use.
 SLICERS = ["year", "quarter", "product_category", "customer_region", "payment_method"]
-TIME_SLICERS = {"year", "quarter"}
-# Largest selection table read into predicates; larger ones are refused.
-MAX_PICKS = 50_000
-MAX_SELECTIONS = 2_000
+TIME_SLICERS = ["year", "quarter"]
+DIMENSION_SLICERS = [s for s in SLICERS if s not in TIME_SLICERS]
 COMPARISON_YEARS = [2022, 2023, 2024]
 SAMPLE_SIZE = 2000
 SAMPLE_SEED = 42
@@ -30,76 +25,87 @@ SAMPLE_SEED = 42
 
 # ------------------------------------------------------------- selections
 
-def load_selections(picks: DataFrame) -> dict[int, dict[str, list[str]]]:
-    """``{selection_id: {slicer: [values]}}`` from a checked-size selection table."""
-    n = picks.count()
-    if n > MAX_PICKS:
-        raise ValueError(f"{n} slicer picks exceed the {MAX_PICKS} that fit in a predicate")
-    rows = (picks.select("selection_id", "slicer", strip_unicode("picked_value").alias("v"))
-            .distinct().collect())
-    sel: dict[int, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-    for r in rows:
-        if r["slicer"] not in SLICERS:
-            raise ValueError(f"unknown slicer {r['slicer']!r}")
-        sel[int(r["selection_id"])][r["slicer"]].append(r["v"])
-    if len(sel) > MAX_SELECTIONS:
-        raise ValueError(f"{len(sel)} selections exceed {MAX_SELECTIONS}")
-    return {k: {s: sorted(v) for s, v in d.items()} for k, d in sorted(sel.items())}
-
-
-def slicer_value(slicer: str) -> Column:
-    """How a slicer reads an order: year as decimal text, the others as stored text."""
-    return F.col("year").cast("string") if slicer == "year" else F.col(slicer)
-
-
-def selection_predicate(slicers: dict[str, list[str]], ignore: set[str] = frozenset()) -> Column:
-    """True when the order matches every slicer (values OR-ed, slicers AND-ed); null never matches."""
-    cond = F.lit(True)
-    for slicer, values in slicers.items():
-        if slicer in ignore:
-            continue
-        cond = cond & F.coalesce(slicer_value(slicer).isin(values), F.lit(False))
-    return cond
-
-
-def tag_selections(orders: DataFrame, selections: dict[int, dict[str, list[str]]],
-                   include_all: bool = False, ignore: set[str] = frozenset()) -> DataFrame:
-    """One row per (selection, kept order) with column ``selection_id``.
-
-    With ``include_all`` every order also appears once with a null selection.
-    """
-    tags = [F.when(selection_predicate(s, ignore), F.lit(k)) for k, s in selections.items()]
-    ids = F.filter(F.array(*tags), lambda x: x.isNotNull()) if tags else F.array().cast("array<bigint>")
-    if include_all:
-        ids = F.concat(ids.cast("array<bigint>"), F.array(F.lit(None).cast("bigint")))
-    return orders.withColumn("selection_id", F.explode(ids.cast("array<bigint>")))
+def selection_picks(picks: DataFrame) -> DataFrame:
+    """(selection_id, slicer, value), each pick once; an unknown slicer is an error."""
+    unknown = picks.where(~F.coalesce(F.col("slicer").isin(SLICERS), F.lit(False))).first()
+    if unknown:
+        raise ValueError(f"unknown slicer {unknown['slicer']!r}")
+    return picks.select("selection_id", "slicer", strip_unicode("picked_value").alias("value")).distinct()
+
+
+def selection_ids(picks: DataFrame) -> DataFrame:
+    """Every selection, and a null id that stands for all orders."""
+    every = picks.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("selection_id"))
+    return picks.select(F.col("selection_id").cast("bigint")).distinct().union(every)
 
 
-def _selection_ids(spark, selections: dict, include_all: bool) -> DataFrame:
-    ids = [(k,) for k in selections] + ([(None,)] if include_all else [])
-    return spark.createDataFrame(ids, "selection_id bigint")
+def kept_values(values: DataFrame, picks: DataFrame, slicers: list[str]) -> DataFrame:
+    """(selection_id, *slicers): the combinations in ``values`` that each selection keeps.
+
+    Values picked for one slicer are alternatives and different slicers must all hold;
+    slicers outside ``slicers`` are ignored.  A null value never matches.  A selection
+    without any of the slicers keeps everything, as does the null selection.
+    """
+    used = F.col("slicer").isin(slicers)
+    chosen = selection_picks(picks).where(used)
+    needed = chosen.groupBy("selection_id").agg(F.count_distinct("slicer").alias("needed"))
+    free = (selection_ids(picks).alias("i").join(needed.alias("n"), F.expr("i.selection_id = n.selection_id"), "left_anti")
+            .select("selection_id", F.lit("").alias("slicer"), F.lit("").alias("value"), F.lit(1).alias("needed")))
+    rules = chosen.join(needed, "selection_id").select("selection_id", "slicer", "value", "needed").union(free)
+    offered = [F.struct(F.lit(s).alias("slicer"), F.col(s).cast("string").alias("value")) for s in slicers]
+    offered.append(F.struct(F.lit("").alias("slicer"), F.lit("").alias("value")))
+    return (values.select(*slicers).distinct()
+            .select(*slicers, F.inline(F.array(*offered)))
+            .join(rules, ["slicer", "value"])
+            .groupBy("selection_id", "needed", *slicers).count()
+            .where("count = needed").select("selection_id", *slicers))
+
+
+def by_selection(rows: DataFrame, picks: DataFrame, slicers: list[str]) -> DataFrame:
+    """``rows`` once for each selection that keeps them, with its ``selection_id``."""
+    kept = kept_values(rows, picks, slicers).withColumnsRenamed({s: f"_{s}" for s in slicers})
+    same = F.lit(True)
+    for s in slicers:
+        same = same & F.col(s).eqNullSafe(F.col(f"_{s}"))
+    return rows.join(kept, same).drop(*[f"_{s}" for s in slicers])
 
 
 def slicer_filter(stg: DataFrame, picks: DataFrame) -> DataFrame:
     """(selection_id, order_id, total_revenue) for every order a selection keeps."""
-    selections = load_selections(picks)
-    return tag_selections(stg, selections).select("selection_id", "order_id", "total_revenue")
+    orders = stg.select("order_id", "total_revenue", *SLICERS)
+    return (by_selection(orders, picks, SLICERS).where("selection_id is not null")
+            .select("selection_id", "order_id", "total_revenue"))
 
 
-def _base_measures() -> list[Column]:
-    rows = F.count("*")
+def _partial_measures() -> list[Column]:
+    """Sums and counts that add up over groups of orders."""
     return [
-        exact_sum("total_revenue").cast("double").alias("total_revenue"),
-        rows.alias("total_orders"),
-        F.sum("quantity_sold").cast("long").alias("total_units"),
-        F.try_divide(exact_sum("total_revenue").cast("double"), rows.cast("double")).alias("avg_order_value"),
-        F.try_divide(exact_sum("rating").cast("double"), F.count("rating").cast("double")).alias("avg_rating"),
-        F.try_divide(exact_sum("discount_percent").cast("double"),
-                     F.count("discount_percent").cast("double")).alias("avg_discount"),
-        pct(F.count_if("has_discount"), rows).alias("pct_discounted"),
-        pct(F.count_if("is_high_rating"), rows).alias("pct_high_rating"),
-        F.sum((F.col("discount_amount") * F.col("quantity_sold")).cast("decimal(28,4)"))
-        .cast("double").alias("revenue_lost"),
+        exact_sum("total_revenue").alias("revenue"),
+        F.count("*").alias("orders"),
+        F.sum("quantity_sold").cast("long").alias("units"),
+        exact_sum("rating").alias("ratings"), F.count("rating").alias("rated"),
+        exact_sum("discount_percent").alias("discounts"), F.count("discount_percent").alias("with_percent"),
+        F.count_if("has_discount").alias("discounted"), F.count_if("is_high_rating").alias("high_rated"),
+        F.sum((F.col("discount_amount") * F.col("quantity_sold")).cast("decimal(28,4)")).alias("lost"),
+    ]
+
+
+def _measures() -> list[Column]:
+    """Dashboard measures from the sums of :func:`_partial_measures`."""
+    def total(name: str) -> Column:
+        return F.sum(name).cast("double")
+
+    orders = total("orders")
+    return [
+        F.coalesce(total("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("total_units"),
+        F.try_divide(total("revenue"), orders).alias("avg_order_value"),
+        F.try_divide(total("ratings"), total("rated")).alias("avg_rating"),
+        F.try_divide(total("discounts"), total("with_percent")).alias("avg_discount"),
+        pct(F.sum("discounted"), orders).alias("pct_discounted"),
+        pct(F.sum("high_rated"), orders).alias("pct_high_rating"),
+        F.coalesce(total("lost"), F.lit(0.0)).alias("revenue_lost"),
     ]
 
 
@@ -109,20 +115,29 @@ def bi_measures(stg: DataFrame, picks: DataFrame) -> DataFrame:
     Sums and counts are 0 for a selection that keeps nothing; means and
     percents are then null.  Unrounded, from exact sums.
     """
-    spark = stg.sparkSession
-    selections = load_selections(picks)
-    tagged = tag_selections(stg, selections, include_all=True)
-    agg = tagged.groupBy("selection_id").agg(*_base_measures())
-    ids = _selection_ids(spark, selections, include_all=True)
-    out = ids.join(agg, ids["selection_id"].eqNullSafe(agg["selection_id"]), "left").drop(agg["selection_id"])
-    return out.select(
-        "selection_id",
-        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
-        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
-        F.coalesce("total_units", F.lit(0)).cast("long").alias("total_units"),
-        "avg_order_value", "avg_rating", "avg_discount", "pct_discounted", "pct_high_rating",
-        F.coalesce("revenue_lost", F.lit(0.0)).alias("revenue_lost"),
-    ).orderBy(F.asc_nulls_first("selection_id"))
+    sums = materialize(stg.groupBy(*SLICERS).agg(*_partial_measures()))
+    kept = by_selection(sums, picks, SLICERS).withColumnRenamed("selection_id", "_kept_by")
+    return (selection_ids(picks).join(kept, F.expr("selection_id <=> _kept_by"), "left")
+            .groupBy("selection_id").agg(*_measures())
+            .orderBy(F.asc_nulls_first("selection_id")))
+
+
+def bi_measures_by_dimension(stg: DataFrame, picks: DataFrame) -> DataFrame:
+    """The measures of :func:`bi_measures` for every value of every dimension a chart can use.
+
+    One row per selection (null: all orders), dimension and value present among its
+    orders.  Orders without a value form a group of their own with a null value.
+    """
+    values = {
+        "year": F.col("year").cast("string"),
+        "quarter": F.concat(F.col("year").cast("string"), F.lit(" "), "quarter"),
+        "month": F.concat(F.col("year").cast("string"), F.lit("-"), F.lpad(F.col("month").cast("string"), 2, "0")),
+        **{c: F.col(c).cast("string") for c in ["product_category", "customer_region", "payment_method", "product_id",
+                                                "price_segment", "discount_segment", "rating_segment"]},
+    }
+    each = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in values.items()]))
+    sums = materialize(stg.select("*", each).groupBy("dimension", "value", *SLICERS).agg(*_partial_measures()))
+    return by_selection(sums, picks, SLICERS).groupBy("selection_id", "dimension", "value").agg(*_measures())
 
 
 # --------------------------------------------------------- time measures
@@ -192,7 +207,7 @@ def bi_revenue_share(mart_category: DataFrame, picks: DataFrame) -> DataFrame:
     mart does not hold add 0.  Unrounded.  Both inputs are small tables; the
     grand total is one scalar.
     """
-    load_selections(picks)
+    selection_picks(picks)
     money = F.col("total_revenue").cast("decimal(18,2)")
     mart = mart_category.select("product_category", money.alias("_r"))
     total = mart.agg(F.sum("_r").alias("t")).first()["t"]
@@ -230,10 +245,10 @@ def bi_time_measures_by_selection(stg: DataFrame, picks: DataFrame) -> DataFrame
     year earlier), yoy_pct, prev_month_revenue (month - 1 of the same year),
     mom_pct and cumulative_revenue (the literal dashboard form).
     """
-    selections = load_selections(picks)
-    tagged = tag_selections(stg, selections, include_all=True, ignore=TIME_SLICERS)
-    monthly = (tagged.where(F.col("year").isNotNull())
-               .groupBy("selection_id", "year", "month").agg(exact_sum("total_revenue").alias("_r")))
+    sums = materialize(stg.where("year is not null").groupBy(*DIMENSION_SLICERS, "year", "month")
+                       .agg(exact_sum("total_revenue").alias("_r")))
+    monthly = materialize(by_selection(sums, picks, DIMENSION_SLICERS)
+                          .groupBy("selection_id", "year", "month").agg(F.sum("_r").alias("_r")))
     w_year = Window.partitionBy("selection_id", "month").orderBy("year")
     w_month = Window.partitionBy("selection_id", "year").orderBy("month")
     prev_year = F.when(F.lag("year").over(w_year) == F.col("year") - 1, F.lag("_r").over(w_year))
@@ -251,18 +266,13 @@ def bi_time_measures_by_selection(stg: DataFrame, picks: DataFrame) -> DataFrame
            .select("selection_id", "year", "month", "_cum"))
     out = _join_cells(base, cum)
     # Apply the time slicers to the output rows.
-    keep = F.lit(False)
-    for sid, slicers in selections.items():
-        cond = F.col("selection_id") == F.lit(sid)
-        if "year" in slicers:
-            cond = cond & F.col("year").cast("string").isin(slicers["year"])
-        if "quarter" in slicers:
-            q = F.concat(F.lit("Q"), F.ceil(F.col("month") / F.lit(3)).cast("string"))
-            cond = cond & q.isin(slicers["quarter"])
-        keep = keep | cond
-    keep = keep | F.col("selection_id").isNull()
+    quarter = F.concat(F.lit("Q"), F.ceil(F.col("month") / 3).cast("string"))
+    shown = kept_values(monthly.withColumn("quarter", quarter), picks, TIME_SLICERS)
+    out = (out.withColumn("quarter", quarter).alias("o")
+           .join(shown.alias("s"), F.expr("o.selection_id <=> s.selection_id and o.year = s.year "
+                                          "and o.quarter <=> s.quarter"), "left_semi"))
     r = F.col("_r").cast("double")
-    return (out.where(keep).select(
+    return (out.select(
         "selection_id", "year", "month", r.alias("revenue"),
         F.col("_py").cast("double").alias("prev_year_revenue"),
         _change_pct(r, F.col("_py").cast("double")).alias("yoy_pct"),

@@ -94,7 +94,9 @@ def _selected(row, slicers: dict, ignore: set) -> bool:
 
 def test_time_measures_by_selection_brute_force(spark, odd):
     stg = [r.asDict() for r in jobs.stg_orders(spark, odd).collect()]
-    selections = bi.load_selections(jobs.read_input(spark, odd, "slicer_picks"))
+    selections: dict = defaultdict(lambda: defaultdict(list))
+    for pick in jobs.read_input(spark, odd, "slicer_picks").collect():
+        selections[pick.selection_id][pick.slicer].append(pick.picked_value.strip())
     got = {(r.selection_id, r.year, r.month): r for r in jobs.bi_time_measures_by_selection(spark, odd).collect()}
     expected_keys = set()
     for sid, slicers in [(None, {})] + list(selections.items()):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens import jobs
 from orderlens.operators import bi, eda, enrich, marts, quality
 from rows import sample_extract, frame, order
 
@@ -51,6 +52,31 @@ def test_revenue_lost(spark, sample_processed):
     assert got[1].total_orders == 3
 
 
+def test_any_number_of_selections(spark, sample_processed):
+    stg = marts.stg_orders(sample_processed)
+    many = 60_000
+    picks = (spark.range(many).selectExpr("id as selection_id", "'year' as slicer", "string(2000 + id) as picked_value"))
+    got = bi.bi_measures(stg, picks)
+    assert got.count() == many + 1
+    per_year = {r.year: r["count"] for r in stg.groupBy("year").count().collect() if r.year is not None}
+    kept = {r.selection_id + 2000: r.total_orders for r in
+            got.where("selection_id is not null and total_orders > 0").collect()}
+    assert kept == per_year
+
+
+def test_measures_by_dimension_add_up(spark, odd):
+    stg, picks = jobs.stg_orders(spark, odd), jobs.read_input(spark, odd, "slicer_picks")
+    whole = {r.selection_id: r for r in bi.bi_measures(stg, picks).collect()}
+    parts: dict = {}
+    for r in bi.bi_measures_by_dimension(stg, picks).collect():
+        parts.setdefault((r.selection_id, r.dimension), []).append(r)
+    assert len({d for _, d in parts}) == 10
+    assert {i for i, _ in parts} == {i for i, r in whole.items() if r.total_orders}
+    for (selection, _), rows in parts.items():
+        for name in ["total_revenue", "total_orders", "total_units", "revenue_lost"]:
+            assert sum(r[name] for r in rows) == pytest.approx(whole[selection][name])
+
+
 def test_quality_counts_on_raw_fixture(spark):
     rep = {(r.metric, r.column_name): r.value for r in
            quality.raw_quality_report(frame(spark, sample_extract())).collect()}
