@@ -21,6 +21,12 @@ def parse_date_strict(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
                   ).otherwise(parsed)
 
 
+def real_date_text(c: str) -> Column:
+    """Date text written ``yyyy-MM-dd`` that names a real day; null for any other text."""
+    written = F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}$")
+    return F.when(written & F.try_to_date(F.when(written, F.col(c)), DATE_FORMAT).isNotNull(), F.col(c))
+
+
 def calendar_columns(d: Column) -> dict[str, Column]:
     """Calendar year and month, English month and weekday names, Q1-Q4 quarter,
     ISO week number and a Saturday/Sunday flag."""

@@ -12,8 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, bi, cleaning, eda, enrich, marts, quality
+from orderlens.operators import approx, bi, categories, cleaning, eda, enrich, history, margin, marts, quality
 from orderlens.plans import elt, incremental
+from orderlens.plans.compaction import SnapshotTable
 from orderlens.session import fresh_path, materialize
 from orderlens.sources import feed
 from orderlens.sources.csv_io import verify_export
@@ -139,6 +140,38 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_reconciliation(_processed_once(spark, data_dir))
 
 
+def mart_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margin per category and month, stored as a mart and read back."""
+    path = fresh_path(spark, "mart_margin")
+    write_table(margin.mart_margin(_processed(spark, data_dir), read_input(spark, data_dir, "product_costs")), path)
+    return read_table(spark, path)
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's known revenue grew with every month in which orders arrived."""
+    return history.monthly_revenue_restatement(_clean(spark, data_dir))
+
+
+def order_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order, stored as the history table and read back."""
+    path = fresh_path(spark, "order_history")
+    write_table(history.order_revision_history(read_extract(spark, data_dir)), path)
+    return read_table(spark, path)
+
+
+def category_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders under accepted category names; stores them, what was mapped, and the category marts."""
+    root = fresh_path(spark, "normalized")
+    write_table(categories.normalize_categories(_clean(spark, data_dir),
+                                                read_input(spark, data_dir, "accepted_categories")), f"{root}/orders")
+    orders = read_table(spark, f"{root}/orders")
+    write_table(categories.category_mapping(orders), f"{root}/category_mapping")
+    processed = enrich.enrich_orders(orders)
+    for name in ("mart_category", "mart_category_region", "mart_category_monthly"):
+        write_table(marts.MART_BUILDERS[name](processed), f"{root}/{name}")
+    return orders.select("order_id", "source_category", "product_category", "is_accepted", "total_revenue")
+
+
 # -------------------------------------------------------- quality reports
 
 def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,3 +391,10 @@ def incremental_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival winning; the final table equals the full rebuild."""
     state = incremental.IncrementalOrders(spark, fresh_path(spark, "incremental"))
     return state.run(read_extract(spark, data_dir))
+
+
+def processed_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the extract in batches, then merge each year's small files; files before and after."""
+    state = incremental.IncrementalOrders(spark, fresh_path(spark, "incremental"))
+    processed = state.run(read_extract(spark, data_dir))
+    return SnapshotTable(spark, state.processed, processed.schema).compact()

@@ -25,7 +25,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.calendar import real_date_text
 from orderlens.operators import cleaning, enrich, marts
+from orderlens.operators.dedup import keep_first
 from orderlens.schema import RAW_COLUMNS
 from orderlens.session import materialize
 from orderlens.sources.csv_io import export_table
@@ -92,11 +94,12 @@ def stage_finished(spark: SparkSession, layout: Layout, stage: str) -> bool:
                        and marked["read"] == _marked(spark, layout, STAGES[before])["run"]))
 
 
-def run_extract(spark: SparkSession, extract: DataFrame, layout: Layout) -> dict[str, int]:
+def run_extract(spark: SparkSession, extract: DataFrame, layout: Layout,
+                more_columns: list[str] | None = None) -> dict[str, int]:
     """Store the extract rows untouched as ``raw_orders`` and read back the count."""
     run = _begin(spark, layout, "extract")
     path = layout.table("raw_orders")
-    write_table(extract.select(*RAW_COLUMNS), path)
+    write_table(extract.select(*RAW_COLUMNS, *(more_columns or [])), path)
     counts = {"raw_orders": table_row_count(spark, path)}
     if counts["raw_orders"] != (read := extract.count()):
         raise AssertionError(f"the raw layer holds {counts['raw_orders']} of {read} extract rows")
@@ -104,17 +107,23 @@ def run_extract(spark: SparkSession, extract: DataFrame, layout: Layout) -> dict
     return counts
 
 
-def run_transform(spark: SparkSession, layout: Layout, verify_exports: bool = False) -> dict[str, int]:
+def run_transform(spark: SparkSession, layout: Layout, verify_exports: bool = False,
+                  file_order: list[str] | None = None, bad_dates_missing: bool = False) -> dict[str, int]:
     """Clean and enrich the stored raw layer into ``processed_orders``.
 
     Also stores the cleaning audit and exports the processed table as CSV
     (read back and compared with the table when ``verify_exports``).
     The first rows per order are stored once; cleaning, the threshold passes,
-    the enrichment and the audit counts all read that table.
+    the enrichment and the audit counts all read that table.  ``file_order`` names
+    the columns that tell which row came first; ``bad_dates_missing`` treats an
+    order date that is no real date as missing instead of failing.
     """
     run = _begin(spark, layout, "transform")
     raw = read_table(spark, layout.table("raw_orders"))
-    firsts = materialize(cleaning.nan_to_null(cleaning.dedup_keep_first(raw.select(*RAW_COLUMNS))))
+    firsts = cleaning.nan_to_null(keep_first(raw, "order_id", file_order).select(*RAW_COLUMNS))
+    if bad_dates_missing:
+        firsts = firsts.withColumn("order_date", real_date_text("order_date"))
+    firsts = materialize(firsts)
     clean = cleaning.strip_dimensions(cleaning.valid_rows(firsts)).select(*RAW_COLUMNS)
     processed = enrich.enrich_orders(clean, enrich.compute_thresholds(clean))
     path = layout.table("processed_orders")

@@ -30,14 +30,15 @@ millisecond per id, far more than the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.calendar import parse_date_strict, utc_date
-from orderlens.functions.numeric import exact_value
+from orderlens.functions.numeric import exact_value, r2
 from orderlens.operators.cleaning import nan_to_null, strip_dimensions, valid_rows
 from orderlens.operators.dedup import drop_seen, keep_first
+from orderlens.operators.marts import TOP_PRODUCTS
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources.tables import exists
 
@@ -72,6 +73,8 @@ class ArrivalOutputs:
         self.first_rows = f"{self.root}/first_arrivals"
         self.daily_parts = f"{self.root}/daily_parts"
         self.lag_parts = f"{self.root}/lag_parts"
+        self.product_totals = f"{self.root}/product_totals"
+        self.top_products = f"{self.root}/top_products"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
@@ -86,20 +89,24 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
 
 
+def new_valid_orders(rows: DataFrame, outputs: ArrivalOutputs, batch_id: int) -> DataFrame:
+    """Store the first rows of orders not seen in earlier batches; returns the valid ones, cleaned."""
+    spark = rows.sparkSession
+    firsts = keep_first(rows, "order_id")
+    earlier = _earlier(spark, outputs.first_rows, batch_id)
+    if earlier is not None:
+        firsts = drop_seen(firsts, earlier, "order_id")
+    _write_batch(firsts, outputs.first_rows, batch_id)
+    new_firsts = spark.read.parquet(outputs.first_rows).where(F.col(BATCH_COLUMN) == batch_id)
+    return strip_dimensions(valid_rows(nan_to_null(new_firsts.select(*RAW_COLUMNS))))
+
+
 def arrival_step(outputs: ArrivalOutputs):
     """The ``foreachBatch`` function of :func:`process_arrivals`."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.select(*RAW_COLUMNS)
-        firsts = keep_first(rows, "order_id")
-        earlier = _earlier(spark, outputs.first_rows, batch_id)
-        if earlier is not None:
-            firsts = drop_seen(firsts, earlier, "order_id")
-        _write_batch(firsts, outputs.first_rows, batch_id)
-
-        new_firsts = spark.read.parquet(outputs.first_rows).where(F.col(BATCH_COLUMN) == batch_id)
-        kept = strip_dimensions(valid_rows(nan_to_null(new_firsts.select(*RAW_COLUMNS))))
+        kept = new_valid_orders(rows, outputs, batch_id)
         daily = (kept.groupBy(parse_date_strict("order_date").alias("order_date"))
                  .agg(F.count("order_id").alias("nb_orders"),
                       F.sum(exact_value("total_revenue")).alias("revenue")))
@@ -115,9 +122,58 @@ def arrival_step(outputs: ArrivalOutputs):
     return step
 
 
-def process_arrivals(stream: DataFrame, outputs: ArrivalOutputs) -> StreamingQuery:
-    """Run the dedup, daily and lag step over every landed file, then stop."""
-    q = (stream.writeStream.foreachBatch(arrival_step(outputs))
+PRODUCT_KEYS = ["product_id", "product_category"]
+
+
+def top_products_step(outputs: ArrivalOutputs, k: int = TOP_PRODUCTS):
+    """A ``foreachBatch`` function that publishes the current top ``k`` products after every batch.
+
+    Each batch adds its new orders to the running totals of the batch before it, so its
+    cost follows the batch and the catalogue, not the history of orders.  Totals keep
+    every product, so one outside the ranking can still enter it.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = new_valid_orders(batch.select(*RAW_COLUMNS), outputs, batch_id)
+        kept = kept.where(F.col("product_id").isNotNull())
+        totals = kept.groupBy(*PRODUCT_KEYS).agg(
+            F.sum(exact_value("total_revenue")).alias("revenue"), F.count("order_id").alias("nb_orders"),
+            *[f.alias(f"{c}_{n}") for c in ("rating", "discount_percent")
+              for n, f in (("sum", F.sum(exact_value(c))), ("count", F.count(c)))])
+        if batch_id > 0:
+            before = spark.read.parquet(f"{outputs.product_totals}/{BATCH_COLUMN}={batch_id - 1}")
+            figures = [c for c in totals.columns if c not in PRODUCT_KEYS]
+            totals = (before.unionByName(totals).groupBy(*PRODUCT_KEYS)
+                      .agg(*[F.sum(c).cast(before.schema[c].dataType).alias(c) for c in figures]))
+        _write_batch(totals, outputs.product_totals, batch_id)
+        stored = spark.read.parquet(f"{outputs.product_totals}/{BATCH_COLUMN}={batch_id}")
+        _write_batch(_ranked(stored, k), outputs.top_products, batch_id)
+
+    return step
+
+
+def _ranked(totals: DataFrame, k: int) -> DataFrame:
+    def mean(c: str):
+        return r2(F.try_divide(F.col(f"{c}_sum").cast("double"), F.col(f"{c}_count").cast("double")))
+
+    order = [F.desc("total_revenue"), F.asc("product_id"), F.asc("product_category")]
+    top = (totals.select(*PRODUCT_KEYS, F.bround("revenue", 2).cast("double").alias("total_revenue"), "nb_orders",
+                         mean("rating").alias("avg_rating"), mean("discount_percent").alias("avg_discount"))
+           .orderBy(*order).limit(k))
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *top.columns)
+
+
+def top_products(spark: SparkSession, outputs: ArrivalOutputs) -> DataFrame:
+    """The ranking published by the latest batch."""
+    published = spark.read.parquet(outputs.top_products)
+    latest = published.agg(F.max(BATCH_COLUMN)).first()[0]
+    return published.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN).orderBy("rank")
+
+
+def process_arrivals(stream: DataFrame, outputs: ArrivalOutputs, step=arrival_step) -> StreamingQuery:
+    """Run ``step`` (by default: dedup, daily revenue and lag) over every landed file, then stop."""
+    q = (stream.writeStream.foreachBatch(step(outputs))
          .option("checkpointLocation", outputs.checkpoint)
          .trigger(availableNow=True)
          .start())

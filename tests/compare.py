@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["order_extract", "order_feed_lines", "accepted_regions", "slicer_picks"]
+TABLES = ["order_extract", "order_feed_lines", "accepted_regions", "slicer_picks",
+          "accepted_categories", "product_costs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import pytest
 
 from compare import differences, duck
 from orderlens import jobs
-from orderlens.operators import bi, cleaning, eda, enrich, marts, quality
+from orderlens.operators import bi, categories, cleaning, eda, enrich, history, margin, marts, quality
 from orderlens.plans import elt
 
 CASES = {
@@ -30,6 +30,10 @@ CASES = {
     "mart_price_segment": marts.MART_PRICE_SEGMENT_SQL,
     "mart_category_monthly": marts.MART_CATEGORY_MONTHLY_SQL,
     "mart_top_products": marts.MART_TOP_PRODUCTS_SQL,
+    "mart_margin": margin.MART_MARGIN_SQL,
+    "monthly_revenue_restatement": history.MONTHLY_REVENUE_RESTATEMENT_SQL,
+    "order_revision_history": history.ORDER_REVISION_HISTORY_SQL,
+    "category_name_normalization": categories.CATEGORY_NAME_NORMALIZATION_SQL,
     "clean_rejects": cleaning.CLEAN_REJECTS_SQL,
     "eda_describe": eda.EDA_DESCRIBE_SQL,
     "eda_revenue_by_category": eda.EDA_REVENUE_BY_CATEGORY_SQL,
