@@ -3,7 +3,8 @@ tables, reads what it needs and returns its result as a DataFrame.
 
 These are the entry points a scheduler or notebook calls.  The folder must hold
 ``order_extract.parquet`` and, for the dashboard jobs, ``slicer_picks.parquet``,
-``accepted_regions.parquet`` and ``order_feed_lines.parquet``.
+``accepted_regions.parquet`` and ``order_feed_lines.parquet``; margins need
+``product_costs.parquet`` and category names ``accepted_categories.parquet``.
 """
 
 from __future__ import annotations
