@@ -1,70 +1,188 @@
 """Passages that repeat across documents, found by collinear chaining.
 
-Every text is sampled by minimizers: of each 16 neighbouring five-word windows, the one
-with the smallest hash is a seed, so equal runs of 20 words always share one.  Each
-seed is matched with its first document only, which keeps the matches of a passage
-that thousands of documents share proportional to their number.  The matches of two
-documents are chained in order, gaps costing score, with a Fenwick tree that holds the
-best chain by place; chains are then aligned word by word and give the passages.
+Every window of four words is a seed: when one word in five is replaced, a passage of 50
+words still has seven of them.  Each is matched with the first document that has it,
+which keeps the matches of a passage that thousands of documents share proportional to
+their number.  The matches of two documents are
+chained in order, gaps costing score, with a Fenwick tree that holds the best chain by
+place; chains are then aligned word by word and give the passages.
+
+The keys that recur lie as sorted arrays on the shared folder, where tasks look them up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import mix, read_table, sorted_runs, stored, texts, word_hashes, words
+from orderlens.llm.arrays import map_array, save_array
+from orderlens.llm.common import mix, read_table, sorted_groups, stored, texts, word_hashes, words
+from orderlens.llm.language_model import _by_part, _planes, _values
+from orderlens.session import fresh_path
 
-SEED_WORDS = 5
-WINDOW = 16
+SEED_WORDS = 4
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
+LEAST_CHAIN = 10
+"""Words that a chain spans at least: seven neighbouring seeds."""
 GAP_COST = 0.25
 """Matched words that a chain gives up for each word it skips in either document."""
 MERGE_GAP = 32
-MARGIN = 48
+MARGIN = 56
 """Words around a chain into which its alignment may grow."""
+SHARD_CHARS = 16_000_000
+"""Text per shard of the keys; bounds what one task merges."""
+CHUNK = 1_000_000
+"""Words that a task gathers before it sorts their keys."""
 
 
-def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
-        done += step
-    return values
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, word hashes and numbers of words of whole texts."""
+    known = word_hashes()
+    ids, held, total = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+            ids.append(doc_id)
+            held.append(known.array(words(text)))
+            total += len(held[-1])
+            if total >= CHUNK:
+                yield np.array(ids), np.concatenate(held), np.array([len(h) for h in held])
+                ids, held, total = [], [], 0
+    if total:
+        yield np.array(ids), np.concatenate(held), np.array([len(h) for h in held])
 
 
-def minimizers(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the seeds of a text's word hashes."""
-    n = len(tokens) - SEED_WORDS + 1
-    if n < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = tokens[:n]
-    for k in range(1, SEED_WORDS):
-        hashes = mix(hashes, tokens[k:k + n])
-    least = _sliding(hashes, WINDOW, np.minimum)
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    place = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == hashes)
-    return place, hashes[place]
+def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    planes = _planes(np.diff(values, prepend=values.dtype.type(0)) if ascending else values)
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = word_hashes()
-    for batch in batches:
-        ids, places, hashes = [], [], []
-        for row, text in enumerate(texts(batch.column(1))):
-            place, found = minimizers(known.array(words(text)))
-            ids.append(np.full(len(place), row))
-            places.append(place)
-            hashes.append(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(ids))),
-             pa.array(np.concatenate(places).astype(np.int32))], ["seed", "doc_id", "place"])
+def _unpacked(packed: bytes, dtype, ascending: bool = False) -> np.ndarray:
+    values = _values(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), dtype)
+    return np.cumsum(values, dtype=dtype) if ascending else values
+
+
+def _ahead(values: np.ndarray, n: int) -> np.ndarray:
+    """The value ``n`` places further on, 0 beyond the end."""
+    return np.concatenate([values[n:], np.zeros(min(n, len(values)), values.dtype)])
+
+
+def _seeds(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: its place in its text, the words from there to the end, and the hash of the seed."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = tokens
+    for k in range(1, SEED_WORDS):
+        hashes = mix(hashes, _ahead(tokens, k))
+    return place, np.repeat(sizes, sizes) - place, hashes
+
+
+class Keys:
+    """Sorted arrays of the seeds that recur, and of the keys with their first documents."""
+
+    def __init__(self, folder: str, shards: int):
+        self.folder, self.shards = folder, shards
+        self.maps: dict[str, np.ndarray] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"maps": {}}
+
+    def array(self, name: str, dtype) -> np.ndarray:
+        if name not in self.maps:
+            self.maps[name] = map_array(self.folder, name, dtype)
+        return self.maps[name]
+
+    def by_shard(self, keys: np.ndarray, dtype) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard, the places of its keys and the bits that it keeps of them, sorted."""
+        shift = np.uint64(32 if dtype == np.uint32 else 16)
+        order = np.argsort(keys)
+        shard = ((keys[order] & np.uint64(0xFFFF)) * np.uint64(self.shards) >> np.uint64(16)).astype(np.int64)
+        for k, own in _by_part(shard):
+            yield k, order[own], (keys[order[own]] >> shift).astype(dtype)
+
+    def find(self, name: str, keys: np.ndarray, dtype) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard, the places of keys that it holds, and where it holds them."""
+        for shard, own, wanted in self.by_shard(keys, dtype):
+            known = self.array(f"{name}-{shard}", dtype)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                hit = known[at] == wanted
+                yield shard, own[hit], at[hit]
+
+    def of(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of texts: the word each starts at, its place in the text, its hash, and how far its last seed lies."""
+        place, left, hashes = _seeds(tokens, sizes)
+        inside, recurs = np.flatnonzero(left >= SEED_WORDS), np.zeros(len(tokens), bool)
+        for _, own, _ in self.find("recurring", hashes[inside], np.uint32):
+            recurs[inside[own]] = True
+        seeds = np.flatnonzero(recurs)
+        found = [(seeds, hashes[seeds], np.zeros(len(seeds), np.int64))]
+        at, keys, reach = (np.concatenate(c) for c in zip(*found))
+        return at, place[at], keys, reach
+
+
+def _save_recurring(docs: DataFrame, keys: Keys) -> None:
+    """Save the seeds that occur more than once, by 32 bits in each shard; a few others that agree in these do no harm."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, sizes in _chunks(batches):
+            _, left, hashes = _seeds(tokens, sizes)
+            found, counts = np.unique(hashes[left >= SEED_WORDS], return_counts=True)
+            parts = list(keys.by_shard(np.repeat(found, np.minimum(counts, 2)), np.uint32))
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _, _ in parts], pa.int32()),
+                                              pa.array([_packed(kept, True) for _, _, kept in parts], pa.binary())], ["shard", "keys"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        found = np.sort(np.concatenate([_unpacked(k.as_py(), np.uint32, True) for k in table["keys"]]))
+        again = np.unique(found[1:][found[1:] == found[:-1]])
+        save_array(keys.folder, f"recurring-{table['shard'][0].as_py()}", again)
+        return pa.table({"size": [len(again)]})
+
+    docs.mapInArrow(gather, "shard int, keys binary").groupBy("shard").applyInArrow(merge, "size long").collect()
+
+
+OWNER = {"keys": np.uint64, "docs": np.int64, "more": np.int64, "places": np.int32, "reach": np.uint8}
+"""What is kept of a key: its first document, how far the last one's id lies from it, and the place in the first."""
+
+
+def _save_owners(docs: DataFrame, keys: Keys) -> None:
+    """Save the first document, and the place in it, of every key that several documents have."""
+
+    def first(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        order = np.lexsort((found["places"], found["docs"], found["keys"]))
+        found = {name: values[order] for name, values in found.items()}
+        starts = np.flatnonzero(np.concatenate([[True], found["keys"][1:] != found["keys"][:-1]])[:len(order)])
+        last = found["docs"] + found["more"]
+        last = np.maximum.reduceat(last, starts) if len(starts) else last
+        found = {name: values[starts] for name, values in found.items()}
+        return found | {"more": last - found["docs"]}
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, tokens, sizes in _chunks(batches):
+            at, place, hashes, reach = keys.of(tokens, sizes)
+            doc = np.repeat(ids, sizes)[at]
+            out: dict[str, list] = {name: [] for name in ("shard", *OWNER)}
+            for shard, own, kept in keys.by_shard(hashes, np.uint64):
+                found = first({"keys": kept, "docs": doc[own], "more": np.zeros(len(own), np.int64), "places": place[own], "reach": reach[own]})
+                out["shard"].append(shard)
+                for name, dtype in OWNER.items():
+                    out[name].append(_packed(found[name].astype(dtype), name == "keys"))
+            yield pa.RecordBatch.from_arrays([pa.array(out["shard"], pa.int32()), *(pa.array(out[n], pa.binary()) for n in OWNER)],
+                                             list(out))
+
+    def merge(table: pa.Table) -> pa.Table:
+        found = first({n: np.concatenate([_unpacked(v.as_py(), t, n == "keys") for v in table[n]]) for n, t in OWNER.items()})
+        shared = found.pop("more") > 0
+        for name, values in found.items():
+            save_array(keys.folder, f"{name}-{table['shard'][0].as_py()}", values[shared])
+        return pa.table({"size": [int(shared.sum())]})
+
+    schema = "shard int, " + ", ".join(f"{name} binary" for name in OWNER)
+    docs.mapInArrow(gather, schema).groupBy("shard").applyInArrow(merge, "size long").collect()
 
 
 class BestBefore:
@@ -128,21 +246,45 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def _chain_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each pair of documents that are long enough to grow into a passage."""
-    least = MIN_WORDS - 2 * WINDOW - 2
-    for table, bounds in sorted_runs(batches, ["doc_id", "source"]):
-        doc, source, x, y = (table[c].to_numpy() for c in ("doc_id", "source", "place", "source_place"))
-        x, y, out = x.astype(np.int64), y.astype(np.int64), []
-        lowest = np.minimum.reduceat(x, bounds[:-1])
-        highest = np.maximum.reduceat(x, bounds[:-1])
-        for a, b, reach in zip(bounds[:-1].tolist(), bounds[1:].tolist(), (highest - lowest).tolist()):
-            if reach >= least - SEED_WORDS:
-                out += [(a, c.ravel()) for c in chains(x[a:b], y[a:b]) if c[-1, 2] - c[0, 0] + SEED_WORDS >= least]
-        rows = np.array([a for a, _ in out], np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[rows]), pa.array(source[rows]), pa.array([c for _, c in out], pa.list_(pa.int64()))],
-            ["doc_id", "source", "chain"])
+def _matches(keys: Keys, ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Rows (text, source document, place, place in the source) of common seeds, sorted."""
+    at, place, hashes, reach = keys.of(tokens, sizes)
+    text, found = np.repeat(np.arange(len(sizes)), sizes)[at], [np.zeros((0, 4), np.int64)]
+    for shard, own, where in keys.find("keys", hashes, np.uint64):
+        source = keys.array(f"docs-{shard}", np.int64)[where]
+        other = source != ids[text[own]]
+        own, where, source = own[other], where[other], source[other]
+        x, y = place[own], keys.array(f"places-{shard}", np.int32)[where].astype(np.int64)
+        found.append(np.column_stack([text[own], source, x, y]))
+        far, source_far = reach[own], keys.array(f"reach-{shard}", np.uint8)[where].astype(np.int64)
+        for part in (1, 2):  # the middle of long keys too, so that their ends count as one segment
+            more = (far > 0) if part == 2 else (far > MERGE_GAP)
+            found.append(np.column_stack([text[own], source, x + far * part // 2, y + source_far * part // 2])[more])
+    rows = np.concatenate(found)
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)]]
+
+
+def _chain_documents(keys: Keys):
+    """Chains of each document and its sources that are long enough to grow into a passage."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, tokens, sizes in _chunks(batches):
+            rows, out = _matches(keys, ids, tokens, sizes), []
+            if not len(rows):
+                continue
+            text, source, x, y = rows.T
+            starts = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(source) != 0)]))
+            ends = np.append(starts[1:], len(rows))
+            long = x[ends - 1] - x[starts] + SEED_WORDS >= LEAST_CHAIN
+            for a, b in zip(starts[long].tolist(), ends[long].tolist()):
+                out += [(a, c.ravel()) for c in chains(x[a:b], y[a:b]) if c[-1, 2] - c[0, 0] + SEED_WORDS >= LEAST_CHAIN]
+            own = np.array([a for a, _ in out], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[text[own]]), pa.array(source[own]), pa.array([c for _, c in out], pa.list_(pa.int64()))],
+                ["doc_id", "source", "chain"])
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,46 +299,88 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "first", "last", "words"])
 
 
-def _common(a: list[bytes], b: list[bytes]) -> int:
-    """Length of the longest common subsequence."""
-    row = [0] * (len(b) + 1)
+def _common(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, bool]]:
+    """Steps (words of a, words of b, equal) through both lists along their longest common subsequence."""
+    rows = [[0] * (len(b) + 1)]
     for word in a:
-        corner = 0
-        for j, other in enumerate(b, 1):
-            corner, row[j] = row[j], corner + 1 if word == other else max(row[j], row[j - 1])
-    return row[-1]
+        above, row = rows[-1], [0]
+        for j, other in enumerate(b):
+            row.append(above[j] + 1 if word == other else max(above[j + 1], row[j]))
+        rows.append(row)
+    i, j, steps = len(a), len(b), []
+    while i and j:
+        if a[i - 1] == b[j - 1]:
+            i, j = i - 1, j - 1
+            steps.append((1, 1, True))
+        elif rows[i - 1][j] >= rows[i][j - 1]:
+            i -= 1
+            steps.append((1, 0, False))
+        else:
+            j -= 1
+            steps.append((0, 1, False))
+    return [(1, 0, False)] * i + [(0, 1, False)] * j + steps[::-1]
 
 
-def _growth(same: list[bool]) -> int:
+def _diagonal(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, bool]]:
+    return [(1, 1, p == q) for p, q in zip(a, b)]
+
+
+def _growth(steps: list[tuple[int, int, bool]]) -> int:
     """How far an end may grow: as long as equal words outweigh twice the different ones."""
-    if not same:
+    if not steps:
         return 0
-    gain = np.cumsum(np.where(same, 1, -2))
+    gain = np.cumsum([1 if same else -2 for _, _, same in steps])
     return int(gain.argmax()) + 1 if gain.max() > 0 else 0
 
 
-def align(a: list[bytes], b: list[bytes], chain: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Align two word lists along a chain: start and end in each, and the share of equal words."""
-    x, y, last = chain[0]
-    back = _growth([p == q for p, q in zip(a[:x][::-1], b[:y][::-1])])
-    start_a, start_b, equal = int(x) - back, int(y) - back, 0
-    at_a, at_b = start_a, start_b
+def align(a: list[bytes], b: list[bytes], chain: np.ndarray, min_words: int,
+          min_similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Align two word lists along a chain: start and end in each, and the share of equal words.
+
+    If the whole is too short or too different, the longest parts that are similar enough
+    count, with words around them.
+    """
+    x, y, _ = chain[0].tolist()
+    before = _diagonal(a[:x][::-1], b[:y][::-1])
+    back = _growth(before)
+    steps, at_a, at_b = before[::-1], x, y
     for x, y, last in chain.tolist():
-        if x > at_a and y > at_b:
-            if at_a != start_a:
-                equal += _common(a[at_a:x], b[at_b:y])
-            else:
-                equal += sum(p == q for p, q in zip(a[at_a:x], b[at_b:y]))
         skip = max(0, at_a - x, at_b - y)  # words that the segment before has used
         x, y = x + skip, y + skip
         end = max(x, last + SEED_WORDS)
-        equal += sum(p == q for p, q in zip(a[x:end], b[y:y + end - x]))
+        steps += _common(a[at_a:x], b[at_b:y]) + _diagonal(a[x:end], b[y:y + end - x])
         at_a, at_b = end, y + end - x
-    same = [p == q for p, q in zip(a[at_a:], b[at_b:])]
-    grown = _growth(same)
-    equal += sum(same[:grown])
-    at_a, at_b = min(at_a + grown, len(a)), min(at_b + grown, len(b))
-    return start_a, at_a, start_b, at_b, 2 * equal / max(1, at_a - start_a + at_b - start_b)
+    after = _diagonal(a[at_a:], b[at_b:])
+    first, last = len(before) - back, len(steps) + _growth(after)
+    moves = np.array(steps + after, np.int64).reshape(-1, 3)
+    sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(moves, axis=0)])
+    sums[:, :2] += [chain[0, 0] - len(before), chain[0, 1] - len(before)]
+
+    def part(first: int, last: int) -> tuple[int, int, int, int, float] | None:
+        (start_a, start_b, e), (end_a, end_b, f) = sums[first].tolist(), sums[last].tolist()
+        similarity = 2 * (f - e) / max(1, end_a - start_a + end_b - start_b)
+        if end_a - start_a >= min_words and similarity >= min_similarity:
+            return start_a, end_a, start_b, end_b, similarity
+        return None
+
+    whole = part(first, last)
+    if whole:
+        return [whole]
+    surplus = 2 * sums[:, 2] - min_similarity * (sums[:, 0] + sums[:, 1])
+    found, open_parts = [], [(0, len(moves))]
+    while open_parts:
+        first, last = open_parts.pop()
+        if last - first < min_words:
+            continue
+        own = surplus[first:last + 1]
+        best_later = np.maximum.accumulate(own[::-1])[::-1]
+        ends = np.searchsorted(-best_later, 1e-9 - own, side="right") - 1
+        start = int((ends - np.arange(len(ends))).argmax())
+        a_part = part(first + start, first + int(ends[start]))
+        if a_part:
+            found.append(a_part)
+            open_parts += [(first, first + start), (first + int(ends[start]), last)]
+    return found
 
 
 def _align_rows(min_words: int, min_similarity: float):
@@ -205,18 +389,41 @@ def _align_rows(min_words: int, min_similarity: float):
             out = []
             for row in batch.to_pylist():
                 chain = np.array(row["chain"]).reshape(-1, 3) - [row["first"], row["source_first"], row["first"]]
-                a, b, c, d, similarity = align(row["words"].split(), row["source_words"].split(), chain)
-                if b - a >= min_words and similarity >= min_similarity:
+                for a, b, c, d, similarity in align(row["words"].split(), row["source_words"].split(), chain,
+                                                    min_words, min_similarity):
                     out.append((row["doc_id"], a + row["first"], b + row["first"], row["source"],
                                 c + row["source_first"], d + row["source_first"], similarity))
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
-            columns = zip(*out) if out else [[]] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], PASSAGE_COLUMNS)
+            yield _passage_rows(out)
 
     return run
 
 
+def _passage_rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+    columns = zip(*rows) if rows else [[]] * 7
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], PASSAGE_COLUMNS)
+
+
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out passages that lie within one from an earlier source, or within several from the same one."""
+    for table in sorted_groups(batches, ["doc_id"]):
+        kept: list[tuple] = []
+        rows = sorted(set(zip(*(c.to_pylist() for c in table.columns))), key=lambda r: (r[3], r[1], -r[2], r))
+        for source, own in groupby(rows, key=lambda r: r[3]):
+            cover: list[tuple] = []
+            for row in own:
+                if any(k[1] <= row[1] and row[2] <= k[2] for k in kept) or cover and row[2] <= cover[-1][2]:
+                    continue
+                if len(cover) > 1 and row[1] <= cover[-2][2]:
+                    cover.pop()  # the one before and this one cover it
+                cover.append(row)
+            kept += cover
+        yield _passage_rows(kept)
+
+
 PASSAGE_COLUMNS = ["doc_id", "start_word", "end_word", "source_doc_id", "source_start", "source_end", "similarity"]
+PASSAGE_SCHEMA = ("doc_id long, start_word int, end_word int, source_doc_id long, source_start int, "
+                  "source_end int, similarity double")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -228,13 +435,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_similarit
     count as one document.  Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    seeds = stored(docs.mapInArrow(_seeds, "seed long, doc_id long, place int"), "seeds")
-    # Stored, so that the join below can split a seed that very many documents share.
-    first = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("top"))
-             .where("top > at.doc_id").select("seed", F.col("at.doc_id").alias("source"), F.col("at.place").alias("source_place")), "first-seeds")
-    matches = seeds.join(first, "seed").where("doc_id <> source").select("doc_id", "source", "place", "source_place")
-    found = stored(matches.repartition("doc_id", "source").sortWithinPartitions("doc_id", "source", "place")
-                   .mapInArrow(_chain_documents, "doc_id long, source long, chain array<long>"), "chains")
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    keys = Keys(fresh_path(docs.sparkSession, "passage-keys"), int(chars // SHARD_CHARS) + 1)
+    _save_recurring(docs, keys)
+    _save_owners(docs, keys)
+    found = stored(docs.mapInArrow(_chain_documents(keys), "doc_id long, source long, chain array<long>"), "chains")
     last_y = F.expr("chain[size(chain) - 2] + chain[size(chain) - 1] - chain[size(chain) - 3]")
     reach = SEED_WORDS + MARGIN
     found = found.select("doc_id", "source", "chain",
@@ -248,11 +453,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_similarit
                  .mapInArrow(_cut, "doc_id long, first long, last long, words binary"), "passages")
     sources = cut.select(F.col("doc_id").alias("source"), F.col("first").alias("source_first"),
                          F.col("last").alias("source_last"), F.col("words").alias("source_words"))
-    return (found.join(cut, ["doc_id", "first", "last"]).join(sources, ["source", "source_first", "source_last"])
-            .select("doc_id", "source", "first", "source_first", "chain", "words", "source_words")
-            .mapInArrow(_align_rows(min_words, min_similarity),
-                        "doc_id long, start_word int, end_word int, source_doc_id long, source_start int, "
-                        "source_end int, similarity double"))
+    aligned = (found.join(cut, ["doc_id", "first", "last"]).join(sources, ["source", "source_first", "source_last"])
+               .select("doc_id", "source", "first", "source_first", "chain", "words", "source_words")
+               .mapInArrow(_align_rows(min_words, min_similarity), PASSAGE_SCHEMA))
+    return aligned.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_earliest, PASSAGE_SCHEMA)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,22 @@ def test_passages_shared_exactly_and_with_edits(spark):
     assert found[2].start_word == 60 and found[2].end_word == 139
 
 
+def test_passages_with_words_replaced_at_every_rate_and_length(spark):
+    rng = random.Random(5)
+    texts, wanted = [], {}
+    for length in (50, 55, 64, 80, 150):
+        for every in (5, 6, 8, 10, 20, 0):
+            passage = invented_words(rng, length)
+            places = range(every - 1, length, every) if every else rng.sample(range(length), length // 5)
+            edited = [("new%d" % i if i in places else w) for i, w in enumerate(passage)]
+            texts += [invented_words(rng, 70) + passage + invented_words(rng, 70), invented_words(rng, 90) + edited + invented_words(rng, 60)]
+            wanted[len(texts) - 1] = (len(texts) - 2, length, every)
+    rows = repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    found = {(r.doc_id, r.source_doc_id) for r in rows}
+    assert [w for doc, w in wanted.items() if (doc, w[0]) not in found] == [] and len(found) == len(wanted)
+    assert all(r.similarity >= 0.8 and r.end_word - r.start_word >= 50 for r in rows)
+
+
 def test_reordered_benchmark_passages_are_leaks(spark):
     rng = random.Random(2)
     item, other = invented_words(rng, 40), invented_words(rng, 40)
