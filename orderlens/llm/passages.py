@@ -1,9 +1,11 @@
 """Passages that repeat across documents, found by collinear chaining.
 
 Every window of four words is a seed: when one word in five is replaced, a passage of 50
-words still has seven of them.  Each is matched with the first document that has it,
-which keeps the matches of a passage that thousands of documents share proportional to
-their number.  The matches of two documents are
+words still has seven of them.  Seeds, and keys that join several of them, are matched
+with the first document that has them, which keeps the matches of a passage that
+thousands of documents share proportional to their number.  Common phrases have many
+owners; a key for each two seeds near each other, and one for each whole window of 50
+words, find the document that holds them together.  The matches of two documents are
 chained in order, gaps costing score, with a Fenwick tree that holds the best chain by
 place; chains are then aligned word by word and give the passages.
 
@@ -30,6 +32,8 @@ MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 LEAST_CHAIN = 10
 """Words that a chain spans at least: seven neighbouring seeds."""
+NEAR, FAR = 12, 28
+"""How far after a seed the one lies that is joined with it."""
 GAP_COST = 0.25
 """Matched words that a chain gives up for each word it skips in either document."""
 MERGE_GAP = 32
@@ -39,6 +43,7 @@ SHARD_CHARS = 16_000_000
 """Text per shard of the keys; bounds what one task merges."""
 CHUNK = 1_000_000
 """Words that a task gathers before it sorts their keys."""
+NONE = np.uint64(2**64 - 1)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,10 +126,46 @@ class Keys:
             recurs[inside[own]] = True
         seeds = np.flatnonzero(recurs)
         found = [(seeds, hashes[seeds], np.zeros(len(seeds), np.int64))]
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        found += [_once(text, place, *joined) for joined in (_joined(seeds, hashes, recurs, left), _whole(hashes, recurs, left))]
         at, keys, reach = (np.concatenate(c) for c in zip(*found))
         return at, place[at], keys, reach
 
 
+def _once(text: np.ndarray, place: np.ndarray, at: np.ndarray, keys: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of equal keys in one stretch of a text only the first and last: in "la la la" they cover those between."""
+    stretch = mix(keys, (text[at] << 32 | place[at] // MIN_WORDS).astype(np.uint64))
+    order = np.argsort(stretch, kind="stable")
+    change = np.flatnonzero(np.diff(stretch[order]) != 0)
+    keep = np.unique(order[np.concatenate([[0], change, change + 1, [len(order) - 1]])]) if len(order) else order
+    return at[keep], keys[keep], reach[keep]
+
+
+def _joined(seeds: np.ndarray, hashes: np.ndarray, recurs: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each seed with the one of least hash among those that follow at some distance; edits between them do not matter."""
+    after = np.concatenate([np.where(recurs, hashes, NONE), np.full(FAR, NONE)])
+    least, reach = np.full(len(seeds), NONE), np.zeros(len(seeds), np.int64)
+    for distance in range(NEAR, FAR):
+        other = after[seeds + distance]
+        better = (other < least) & (left[seeds] >= distance + SEED_WORDS)
+        least[better], reach[better] = other[better], distance
+    some = reach > 0
+    return seeds[some], mix(hashes[seeds[some]], least[some]), reach[some]
+
+
+def _whole(hashes: np.ndarray, recurs: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every window of MIN_WORDS words whose seeds all recur."""
+    reach = MIN_WORDS - SEED_WORDS
+    before = np.concatenate([[0], np.cumsum(recurs)])
+    start = np.flatnonzero(left >= MIN_WORDS)
+    start = start[before[start + reach + 1] - before[start] == reach + 1]
+    width = SEED_WORDS
+    while width < MIN_WORDS:
+        step = min(width, MIN_WORDS - width)
+        hashes, width = mix(hashes, _ahead(hashes, step)), width + step
+    return start, hashes[start], np.full(len(start), reach)
+
+
 def _save_recurring(docs: DataFrame, keys: Keys) -> None:
     """Save the seeds that occur more than once, by 32 bits in each shard; a few others that agree in these do no harm."""
 

@@ -56,6 +56,34 @@ def test_passages_with_words_replaced_at_every_rate_and_length(spark):
     assert all(r.similarity >= 0.8 and r.end_word - r.start_word >= 50 for r in rows)
 
 
+def test_passages_of_common_lines_keep_a_source_that_holds_them_whole(spark):
+    rng = random.Random(6)
+    lines = [invented_words(rng, rng.randint(12, 15)) for _ in range(40)]
+    own = lambda: invented_words(rng, 40)
+    texts = [own() + line + own() for line in lines]  # each line has an earlier owner
+    pairs = []
+    for k in range(20):
+        passage = sum(rng.sample(lines, 5), [])[:60]
+        edited = [("new%d" % i if k % 2 and i % 10 == 9 else w) for i, w in enumerate(passage)]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [own() + passage + own(), own() + edited + own()]
+    rows = repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    whole = {(r.source_doc_id, r.doc_id) for r in rows if r.start_word <= 41 and r.end_word >= 98}
+    assert [p for p in pairs if p not in whole] == []
+
+
+def test_passages_whose_every_phrase_has_an_earlier_owner(spark):
+    rng = random.Random(7)
+    own = lambda: invented_words(rng, 40)
+    passages = [[invented_words(rng, 14) for _ in range(5)] for _ in range(8)]
+    texts = [own() + a + b + own() for lines in passages for a, b in zip(lines, lines[1:])]
+    first = len(texts)
+    texts += [own() + sum(lines, []) + own() for lines in passages * 2]
+    rows = repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    found = {(r.source_doc_id, r.doc_id, r.start_word, r.end_word) for r in rows}
+    assert found == {(first + k, first + 8 + k, 40, 110) for k in range(8)}
+
+
 def test_reordered_benchmark_passages_are_leaks(spark):
     rng = random.Random(2)
     item, other = invented_words(rng, 40), invented_words(rng, 40)
