@@ -14,7 +14,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ CACHED_CHARS = 64
 class ShortWords(HashedWords):
     """Remembers only words of at most CACHED_CHARS characters, which bounds its size."""
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         return super().__missing__(word) if len(word) <= CACHED_CHARS else self.hash_word(word)
 
 
@@ -69,12 +68,16 @@ class PieceModel:
             else:
                 self.ids[piece], self.scores[piece] = i, known.get_score(i)
                 self.surface.append(piece.replace(SPACE, " "))
-                self.automaton.add_word(piece, len(piece))
+                self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        # For each piece the next shorter one, or else character, that it starts with.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0])
+                        for p in self.ids if len(p) > 1}
         self.stretches = next(cut for cut in map(re.compile, STRETCHES)
                               if all(cut.findall(piece) == [piece] for piece in self.ids)).findall
         self.comes_back = HashedWords(lambda pair: self.merge("".join(pair)) == [p for p in pair if p], 1_000_000)
-        self.known = ShortWords(self.encode_stretch, 400_000)
+        self.fitting = HashedWords(self.longest_fitting, 1_000_000)
+        self.known = ShortWords(self.encode_stretch, 1_000_000)
 
     def merge(self, text: str) -> list[str]:
         """Join the best neighbouring pair, the first of equally good ones, until none is a piece."""
@@ -86,42 +89,50 @@ class PieceModel:
             k = min(pairs)[1]
             parts[k:k + 2] = ["".join(parts[k:k + 2])]
 
+    def longest_fitting(self, pair: tuple[str, str | None]) -> str | None:
+        """The second piece, or the longest one that it starts with, that can stand after the first."""
+        before, piece = pair
+        while piece and not self.comes_back[before, piece]:
+            piece = self.shorter.get(piece)
+        return piece
+
     def split(self, text: str) -> list[str]:
         """Pieces, and characters that no piece has, of a stretch of text."""
-        longest = array("H", [1]) * (len(text) + 1)
-        for last, size in self.automaton.iter(text):  # by last place, so longer ones come later
-            longest[last - size + 1] = size
+        longest = list(text)
+        for last, piece in self.automaton.iter(text):  # by last place, so longer ones come later
+            longest[last - len(piece) + 1] = piece
+        longest.append("")
         failed = bytearray(len(text) // 8 + 1)
-        pieces, at, size = [""], 0, longest[0]
+        pieces, at, piece = [""], 0, longest[0]
         while at < len(text):
-            while size:
-                end, piece = at + size, text[at:at + size]
-                if ((size == 1 or piece in self.ids) and not failed[end >> 3] >> (end & 7) & 1
-                        and self.comes_back[pieces[-1], piece]):
+            while piece := self.fitting[pieces[-1], piece]:
+                end = at + len(piece)
+                if not failed[end >> 3] >> (end & 7) & 1:
                     break
-                size -= 1
-            if size:
+                piece = self.shorter.get(piece)
+            if piece:
                 pieces.append(piece)
-                at, size = end, longest[end]
+                at, piece = end, longest[end]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                size = len(pieces.pop()) - 1
-                at -= size + 1
+                at -= len(pieces[-1])
+                piece = self.shorter.get(pieces.pop())
         return pieces[1:]
 
-    def encode_stretch(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode_stretch(self, text: str) -> bytes:
+        """Ids as 32-bit values."""
+        ids = array("i")
         for piece in self.split(text):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
-                ids += [self.bytes[b] for b in piece.encode()]
-        return ids
+                ids.extend(self.bytes[b] for b in piece.encode())
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, closed by the end id; an empty text has only that one."""
         stretches = self.stretches((SPACE + text).replace(" ", SPACE)) if text else []
-        return np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, stretches)), [self.end]), np.int32)
+        return np.frombuffer(b"".join([*map(self.known.__getitem__, stretches), array("i", [self.end]).tobytes()]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; bytes that are no valid UTF-8 become U+FFFD each."""
@@ -142,7 +153,10 @@ _INVALID = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 def _with_model(model: str | None, work: Callable[[PieceModel, pa.Array], pa.Array], kind: str):
-    """An Arrow function that builds its model once per task."""
+    """An Arrow function that builds its model once per task.
+
+    It is declared as not deterministic, or Spark would run it anew for each use of its result.
+    """
     with open(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         content = file.read()
     held: list[PieceModel] = []
@@ -152,7 +166,7 @@ def _with_model(model: str | None, work: Callable[[PieceModel, pa.Array], pa.Arr
             held.append(PieceModel(content))
         return work(held[0], column)
 
-    return F.arrow_udf(run, kind)
+    return F.arrow_udf(run, kind).asNondeterministic()
 
 
 def _encode_all(model: PieceModel, column: pa.Array) -> pa.Array:
@@ -162,7 +176,7 @@ def _encode_all(model: PieceModel, column: pa.Array) -> pa.Array:
 
 
 def _decode_all(model: PieceModel, column: pa.Array) -> pa.Array:
-    return pa.array([model.decode(ids.as_py() or []) for ids in column], pa.string())
+    return pa.array([model.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in column], pa.string())
 
 
 def piece_ids(text: Column, model: str | None = None) -> Column:
