@@ -54,14 +54,35 @@ def sum_r2(c: str | Column) -> Column:
     return F.bround(exact_sum(c), 2).cast("double")
 
 
-def exact_mean(c: str | Column, integral: bool = False) -> Column:
-    """Null-skipping mean from an exact sum; null when there is no value."""
-    total = F.sum(_col(c)) if integral else exact_sum(c)
-    return F.try_divide(total.cast("double"), F.count(_col(c)).cast("double"))
+def rounded_ratio(total: Column, n: Column, places: int) -> Column:
+    """``total / n`` rounded half to even at ``places`` decimals; null where ``n`` is 0.
+
+    ``total`` is a decimal or an integer and ``n`` an integer.  Both the whole part and the
+    remainder of the division are exact, so a mean of exactly 4.025 is 4.02 and one just above it 4.03.
+    """
+    n = F.when(n != 0, n)
+    scaled = F.abs(total) * F.lit(10**places)
+    whole, twice = F.call_function("div", scaled, n), F.lit(2) * (scaled % n)
+    up = twice + whole % 2 > n  # a half goes up only from an odd number
+    value = (whole + up.cast("int")) / F.lit(float(10**places))
+    return F.when(total < 0, -value).otherwise(value)
+
+
+def rounded_mean(c: str | Column, places: int, integral: bool = False) -> Column:
+    """Null-skipping mean rounded half to even from its exact sum; null when there is no value."""
+    return rounded_ratio(F.sum(_col(c)) if integral else exact_sum(c), F.count(_col(c)), places)
 
 
 def mean_r2(c: str | Column, integral: bool = False) -> Column:
-    return r2(exact_mean(c, integral))
+    return rounded_mean(c, 2, integral)
+
+
+def rounded_mean_sql(c: str, places: int = 2) -> str:
+    """The same mean in DuckDB's SQL."""
+    total = f"sum(CAST(CAST({c} AS DECIMAL(18,4)) * 10000 AS BIGINT))"
+    n = f"({10 ** (4 - places)} * count({c}))"
+    return (f"(sign({total}) * (abs({total}) // {n} + CASE WHEN 2 * (abs({total}) % {n}) + abs({total}) // {n} % 2 > {n} "
+            f"THEN 1 ELSE 0 END) / {10.0 ** places})")
 
 
 def pct(numerator: Column, denominator: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.binning import equal_width_histogram
-from orderlens.functions.numeric import exact_sum, mean_r2, r1, r2, round_half_even, sum_r2
+from orderlens.functions.numeric import exact_sum, mean_r2, r1, r2, round_half_even, rounded_mean_sql, rounded_ratio, sum_r2
 from orderlens.functions.quantiles import order_statistics
 from orderlens.operators.enrich import with_processed
 from orderlens.schema import PROCESSED_COLUMNS
@@ -59,7 +59,7 @@ def eda_describe(processed: DataFrame) -> DataFrame:
     spark = processed.sparkSession
     moments = processed.agg(*[
         F.struct(F.count(c).alias("n"),
-                 F.try_divide(exact_sum(c).cast("double"), F.count(c).cast("double")).alias("mean"),
+                 mean_r2(c).alias("mean"),
                  F.stddev_samp(c).alias("std")).alias(c)
         for c in DESCRIBE_COLUMNS]).first()
     stats = order_statistics(processed, {c: QUARTILES for c in DESCRIBE_COLUMNS})
@@ -200,8 +200,7 @@ def eda_insights(processed: DataFrame) -> DataFrame:
         F.lit(leaders.get("payment_method")).cast("string").alias("top_payment"),
         mean_r2("rating").alias("avg_rating"),
         mean_r2("discount_percent").alias("avg_discount"),
-        r2(F.try_divide(F.count_if("has_discount").cast("double"), F.count("*").cast("double"))
-           * F.lit(100.0)).alias("pct_discounted"),
+        rounded_ratio(F.count_if("has_discount") * 100, F.count("*"), 2).alias("pct_discounted"),
         mean_r2("total_revenue").alias("avg_order_value"),
         F.countDistinct("product_id").alias("unique_products"),
     )
@@ -260,10 +259,6 @@ def _sum2(c: str = "total_revenue") -> str:
     return f"CAST(round(sum(CAST({c} AS DECIMAL(18,4))), 2) AS DOUBLE)"
 
 
-def _mean2(c: str) -> str:
-    return f"(round_even(CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE) / count({c}) * 100, 0) / 100 + 0.0)"
-
-
 def _revenue_by_sql(keys: list[str]) -> str:
     nn = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     return with_processed(f"SELECT {', '.join(keys)}, {_sum2()} AS total_revenue "
@@ -294,8 +289,8 @@ FROM (SELECT payment_method, sum(CAST(total_revenue AS DECIMAL(18,4))) AS s
 """)
 
 EDA_DISCOUNT_IMPACT_SQL = with_processed(f"""
-SELECT discount_segment, {_mean2("total_revenue")} AS avg_revenue,
-       {_mean2("quantity_sold")} AS avg_quantity
+SELECT discount_segment, {rounded_mean_sql("total_revenue")} AS avg_revenue,
+       {rounded_mean_sql("quantity_sold")} AS avg_quantity
 FROM processed WHERE discount_segment IS NOT NULL GROUP BY 1
 """)
 
@@ -337,10 +332,10 @@ SELECT {_sum2()} AS total_revenue, count(*) AS total_orders,
        (SELECT leader FROM leaders WHERE dimension = 'product_category') AS top_category,
        (SELECT leader FROM leaders WHERE dimension = 'customer_region') AS top_region,
        (SELECT leader FROM leaders WHERE dimension = 'payment_method') AS top_payment,
-       {_mean2("rating")} AS avg_rating, {_mean2("discount_percent")} AS avg_discount,
-       round_even(CAST(count_if(has_discount) AS DOUBLE) / count(*) * 100.0 * 100, 0) / 100 + 0.0
+       {rounded_mean_sql("rating")} AS avg_rating, {rounded_mean_sql("discount_percent")} AS avg_discount,
+       {rounded_mean_sql("(CASE WHEN has_discount THEN 100 ELSE 0 END)")}
          AS pct_discounted,
-       {_mean2("total_revenue")} AS avg_order_value,
+       {rounded_mean_sql("total_revenue")} AS avg_order_value,
        count(DISTINCT product_id) AS unique_products
 FROM processed
 """, _DIMENSION_SUMS)
@@ -377,7 +372,7 @@ EDA_RATING_HISTOGRAM_SQL = _histogram_sql("rating", RATING_BINS)
 EDA_PRICE_HISTOGRAM_SQL = _histogram_sql("price", PRICE_BINS)
 
 EDA_DESCRIBE_SQL = with_processed("\n UNION ALL ".join(f"""
-SELECT '{c}' AS column_name, count({c}) AS count, {_mean2(c)} AS mean,
+SELECT '{c}' AS column_name, count({c}) AS count, {rounded_mean_sql(c)} AS mean,
        round_even(stddev_samp({c}) * 100, 0) / 100 + 0.0 AS std,
        round_even(min({c}) * 100, 0) / 100 + 0.0 AS min,
        round_even(quantile_cont({c}, 0.25) * 100, 0) / 100 + 0.0 AS q25,

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import mean_r2, r2, sum_r2
+from orderlens.functions.numeric import mean_r2, r2, rounded_mean_sql, rounded_ratio, sum_r2
 from orderlens.operators.enrich import with_processed
 from orderlens.schema import STAGING_COLUMNS
 from orderlens.session import materialize
@@ -173,8 +173,7 @@ def mart_kpis(processed: DataFrame) -> DataFrame:
         mean_r2("price").alias("avg_price"),
         mean_r2("discount_percent").alias("avg_discount_pct"),
         mean_r2("rating").alias("avg_rating"),
-        r2(F.try_divide(F.count_if(F.col("has_discount")).cast("double"),
-                        F.count("*").cast("double")) * F.lit(100)).alias("pct_orders_discounted"),
+        rounded_ratio(F.count_if(F.col("has_discount")) * 100, F.count("*"), 2).alias("pct_orders_discounted"),
         F.bround(F.max(F.col("total_revenue").cast("decimal(18,4)")), 2).cast("double")
         .alias("max_order_revenue"),
         F.countDistinct("product_id").alias("unique_products"),
@@ -272,7 +271,7 @@ def _statistics() -> list[Column]:
 
 def _from_statistics() -> dict[str, Column]:
     def mean(s: str, n: str) -> Column:
-        return r2(F.try_divide(F.col(s).cast("double"), F.col(n).cast("double")))
+        return rounded_ratio(F.col(s), F.col(n), 2)
 
     return {
         "total_revenue": F.bround("_rev", 2).cast("double"),
@@ -344,8 +343,7 @@ def reporting_tables(processed: DataFrame) -> dict[str, DataFrame]:
         measure["avg_price"].alias("avg_price"),
         measure["avg_discount"].alias("avg_discount_pct"),
         measure["avg_rating"].alias("avg_rating"),
-        r2(F.try_divide(F.col("_discounted").cast("double"), F.col("_rows").cast("double"))
-           * F.lit(100)).alias("pct_orders_discounted"),
+        rounded_ratio(F.col("_discounted") * 100, F.col("_rows"), 2).alias("pct_orders_discounted"),
         F.bround("_rev_max", 2).cast("double").alias("max_order_revenue"),
         F.lit(unique_products).cast("long").alias("unique_products"),
         F.lit(unique_categories).cast("long").alias("unique_categories"),
@@ -414,20 +412,16 @@ def _sum2(c: str) -> str:
     return f"CAST(round(sum(CAST({c} AS DECIMAL(18,4))), 2) AS DOUBLE)"
 
 
-def _mean2(c: str) -> str:
-    return _r2(f"CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE) / count({c})")
-
-
 _SQL_MEASURES = {
     "total_revenue": _sum2("total_revenue"),
     "total_units": "CAST(sum(quantity_sold) AS BIGINT)",
     "nb_orders": "count(order_id)",
-    "avg_price": _mean2("price"),
-    "avg_discount": _mean2("discount_percent"),
-    "avg_rating": _mean2("rating"),
-    "avg_review_count": _mean2("review_count"),
-    "avg_order_val": _mean2("total_revenue"),
-    "avg_quantity": _mean2("quantity_sold"),
+    "avg_price": rounded_mean_sql("price"),
+    "avg_discount": rounded_mean_sql("discount_percent"),
+    "avg_rating": rounded_mean_sql("rating"),
+    "avg_review_count": rounded_mean_sql("review_count"),
+    "avg_order_val": rounded_mean_sql("total_revenue"),
+    "avg_quantity": rounded_mean_sql("quantity_sold"),
 }
 
 
@@ -467,11 +461,11 @@ MART_KPIS_SQL = with_processed(f"""
 SELECT coalesce({_sum2("total_revenue")}, 0.0) AS total_revenue,
        count(*) AS total_orders,
        CAST(coalesce(sum(quantity_sold), 0) AS BIGINT) AS total_units_sold,
-       {_mean2("total_revenue")} AS avg_order_value,
-       {_mean2("price")} AS avg_price,
-       {_mean2("discount_percent")} AS avg_discount_pct,
-       {_mean2("rating")} AS avg_rating,
-       {_r2("CAST(count_if(has_discount) AS DOUBLE) / count(*) * 100")} AS pct_orders_discounted,
+       {rounded_mean_sql("total_revenue")} AS avg_order_value,
+       {rounded_mean_sql("price")} AS avg_price,
+       {rounded_mean_sql("discount_percent")} AS avg_discount_pct,
+       {rounded_mean_sql("rating")} AS avg_rating,
+       {rounded_mean_sql("(CASE WHEN has_discount THEN 100 ELSE 0 END)")} AS pct_orders_discounted,
        CAST(round(max(CAST(total_revenue AS DECIMAL(18,4))), 2) AS DOUBLE) AS max_order_revenue,
        count(DISTINCT product_id) AS unique_products,
        count(DISTINCT product_category) AS unique_categories

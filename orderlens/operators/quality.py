@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numeric import exact_sum, mean_r2, r1, r2, sum_r2
+from orderlens.functions.numeric import mean_r2, r1, r2, rounded_mean, rounded_mean_sql, sum_r2
 from orderlens.functions.text import strip_unicode
 from orderlens.schema import CRITICAL_COLUMNS, DOUBLE_COLUMNS, PROCESSED_COLUMNS, RAW_COLUMNS
 
@@ -75,8 +75,7 @@ def processed_quality_report(processed: DataFrame) -> DataFrame:
         mean_r2("total_revenue").alias("avg_revenue"),
         mean_r2("price").alias("avg_price"),
         mean_r2("rating").alias("avg_rating"),
-        r1(F.try_divide(exact_sum("discount_percent").cast("double"),
-                        F.count("discount_percent").cast("double"))).alias("avg_discount"),
+        rounded_mean("discount_percent", 1).alias("avg_discount"),
         F.countDistinct("product_id").alias("distinct_products"),
         F.date_format(F.min("order_date"), "yyyy-MM-dd").alias("first_date"),
         F.date_format(F.max("order_date"), "yyyy-MM-dd").alias("last_date"),
@@ -175,9 +174,6 @@ def _processed_quality_sql() -> str:
         f = 10 ** places
         return f"round_even(({expr}) * {f}, 0) / {f} + 0.0"
 
-    def mean(c: str) -> str:
-        return f"CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE) / count({c})"
-
     parts = [
         "SELECT 'shape' AS section, 'row_count' AS name, CAST(NULL AS VARCHAR) AS label, "
         "CAST(count(*) AS DOUBLE) AS value FROM processed",
@@ -195,10 +191,10 @@ def _processed_quality_sql() -> str:
     parts += [
         "SELECT 'stats', 'total_revenue', NULL, CAST(round(sum(CAST(total_revenue AS DECIMAL(18,4))), 2) "
         "AS DOUBLE) FROM processed",
-        f"SELECT 'stats', 'avg_revenue', NULL, {r(mean('total_revenue'), 2)} FROM processed",
-        f"SELECT 'stats', 'avg_price', NULL, {r(mean('price'), 2)} FROM processed",
-        f"SELECT 'stats', 'avg_rating', NULL, {r(mean('rating'), 2)} FROM processed",
-        f"SELECT 'stats', 'avg_discount', NULL, {r(mean('discount_percent'), 1)} FROM processed",
+        f"SELECT 'stats', 'avg_revenue', NULL, {rounded_mean_sql('total_revenue')} FROM processed",
+        f"SELECT 'stats', 'avg_price', NULL, {rounded_mean_sql('price')} FROM processed",
+        f"SELECT 'stats', 'avg_rating', NULL, {rounded_mean_sql('rating')} FROM processed",
+        f"SELECT 'stats', 'avg_discount', NULL, {rounded_mean_sql('discount_percent', 1)} FROM processed",
         "SELECT 'stats', 'distinct_products', NULL, CAST(count(DISTINCT product_id) AS DOUBLE) FROM processed",
         "SELECT 'stats', 'first_date', strftime(min(order_date), '%Y-%m-%d'), NULL FROM processed",
         "SELECT 'stats', 'last_date', strftime(max(order_date), '%Y-%m-%d'), NULL FROM processed",

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.calendar import parse_date_strict, utc_date
-from orderlens.functions.numeric import exact_value, r2
+from orderlens.functions.numeric import exact_value, rounded_ratio
 from orderlens.operators.cleaning import nan_to_null, strip_dimensions, valid_rows
 from orderlens.operators.dedup import drop_seen, keep_first
 from orderlens.operators.marts import TOP_PRODUCTS
@@ -155,7 +155,7 @@ def top_products_step(outputs: ArrivalOutputs, k: int = TOP_PRODUCTS):
 
 def _ranked(totals: DataFrame, k: int) -> DataFrame:
     def mean(c: str):
-        return r2(F.try_divide(F.col(f"{c}_sum").cast("double"), F.col(f"{c}_count").cast("double")))
+        return rounded_ratio(F.col(f"{c}_sum"), F.col(f"{c}_count"), 2)
 
     order = [F.desc("total_revenue"), F.asc("product_id"), F.asc("product_category")]
     top = (totals.select(*PRODUCT_KEYS, F.bround("revenue", 2).cast("double").alias("total_revenue"), "nb_orders",

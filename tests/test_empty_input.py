@@ -9,7 +9,7 @@ import pytest
 from orderlens import jobs, steps
 from orderlens.session import fresh_path
 
-INPUTS = ["order_extract", "slicer_picks", "accepted_regions", "order_feed_lines"]
+INPUTS = ["order_extract", "slicer_picks", "accepted_regions", "order_feed_lines", "accepted_categories", "product_costs"]
 
 
 @pytest.fixture(scope="module")
