@@ -286,75 +286,61 @@ def _from_statistics() -> dict[str, Column]:
     }
 
 
-def grouped_statistics(processed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """One aggregate over processed orders with a grouping set per reporting table.
+PARENTS = [
+    ["discount_segment", "rating_segment", "price_segment"],
+    ["product_category", "customer_region", "payment_method"],
+    ["product_category", "order_date", "year", "month", "month_name", "quarter"],
+    ["product_id", "product_category"],
+]
+"""Groupings that are summed from the orders, those with the fewest groups first.  Every
+reporting table groups by a part of one of them and is summed from its rows."""
+
 
-    Spark expands each row once per grouping set before the map-side partial
-    aggregate, so all tables cost one scan and one shuffle of partial rows.
-    Returns the grouped rows and the ``grouping_id`` of each table's set.
+def parent_statistics(processed: DataFrame) -> list[DataFrame]:
+    """Statistics of the orders for each of :data:`PARENTS`, from one stored aggregate.
+
+    Spark expands an order once per parent, not once per reporting table.
     """
-    names = list(SPECS)
-    keys: list[str] = []
-    for n in names:
-        keys += [k for k in SPECS[n][0] if k not in keys]
-    sets = [SPECS[n][0] for n in names] + [[]]
-    stats = processed.groupingSets(sets, *keys).agg(*_statistics(), F.grouping_id().alias("_gid"))
+    keys = list(dict.fromkeys(k for parent in PARENTS for k in parent))
+    stats = materialize(processed.groupingSets(PARENTS, *keys).agg(*_statistics(), F.grouping_id().alias("_gid")))
+    return [stats.where(F.col("_gid") == sum(1 << i for i, k in enumerate(reversed(keys)) if k not in parent))
+            .drop("_gid", *[k for k in keys if k not in parent]) for parent in PARENTS]
 
-    def gid(grouped: list[str]) -> int:
-        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
 
-    gids = {n: gid(SPECS[n][0]) for n in names}
-    gids["total"] = gid([])
-    return stats, gids
+def _summed_up(parent: DataFrame, keys: list[str]) -> DataFrame:
+    """Statistics by some of a parent's keys; counts and exact sums add up, rounding comes after."""
+    for k in keys:
+        parent = parent.where(F.col(k).isNotNull())
+    return parent.groupBy(*keys).agg(*[(F.max(c) if c == "_rev_max" else F.sum(c)).alias(c)
+                                       for c in parent.columns if c.startswith("_")])
 
 
 def reporting_tables(processed: DataFrame) -> dict[str, DataFrame]:
-    """Every intermediate table and mart (not the staging table) from one shared aggregate.
-
-    The grouped statistics are small next to the orders; they are checkpointed
-    once and each table is a filter of its grouping set plus its finishing step.
-    """
-    stats, gids = grouped_statistics(processed)
-    stats = materialize(stats)
+    """Every intermediate table and mart (not the staging table), summed up from a few parents."""
+    parents = parent_statistics(processed)
     measure = _from_statistics()
 
     def grouped(name: str) -> DataFrame:
         keys, measures = SPECS[name]
-        part = stats.where(F.col("_gid") == gids[name])
-        for k in keys:
-            part = part.where(F.col(k).isNotNull())
-        return part.select(*keys, *[measure[m].alias(m) for m in measures])
+        parent = next(p for p, own in zip(parents, PARENTS) if set(keys) <= set(own))
+        return _summed_up(parent, keys).select(*keys, *[measure[m].alias(m) for m in measures])
 
     tables = {name: _finish(name, grouped(name)) for name in SPECS}
     tables["mart_top_products"] = mart_top_products(grouped("int_orders_by_product"))
-
-    by_product = stats.where((F.col("_gid") == gids["int_orders_by_product"])
-                             & F.col("product_id").isNotNull())
-    categories = stats.where((F.col("_gid") == gids["mart_category"])
-                             & F.col("product_category").isNotNull())
-    unique_products = by_product.select("product_id").distinct().count()
-    unique_categories = categories.count()
-    total = stats.where(F.col("_gid") == gids["total"])
-    kpis = total.select(
-        measure["total_revenue"].alias("total_revenue"),
-        F.col("_rows").alias("total_orders"),
-        F.col("_units").cast("long").alias("total_units_sold"),
+    products, categories = parents[-1].agg(F.count_distinct("product_id"), F.count_distinct("product_category")).first()
+    # Sums without keys give one row also over no orders.
+    tables["mart_kpis"] = _summed_up(parents[0], []).select(
+        F.coalesce(measure["total_revenue"], F.lit(0.0)).alias("total_revenue"),
+        F.coalesce("_rows", F.lit(0)).alias("total_orders"),
+        F.coalesce(measure["total_units"], F.lit(0)).cast("long").alias("total_units_sold"),
         measure["avg_order_val"].alias("avg_order_value"),
         measure["avg_price"].alias("avg_price"),
         measure["avg_discount"].alias("avg_discount_pct"),
         measure["avg_rating"].alias("avg_rating"),
         rounded_ratio(F.col("_discounted") * 100, F.col("_rows"), 2).alias("pct_orders_discounted"),
         F.bround("_rev_max", 2).cast("double").alias("max_order_revenue"),
-        F.lit(unique_products).cast("long").alias("unique_products"),
-        F.lit(unique_categories).cast("long").alias("unique_categories"),
-    )
-    # The grouping-sets aggregate has no total row over no orders; a global
-    # aggregate of the (zero or one) total rows always gives one KPI row.
-    zero = {"total_revenue": F.lit(0.0), "total_orders": F.lit(0), "total_units_sold": F.lit(0),
-            "unique_products": F.lit(unique_products), "unique_categories": F.lit(unique_categories)}
-    tables["mart_kpis"] = kpis.agg(*[
-        (F.coalesce(F.max(c), zero[c]) if c in zero else F.max(c)).cast(kpis.schema[c].dataType).alias(c)
-        for c in kpis.columns])
+        F.lit(products).cast("long").alias("unique_products"),
+        F.lit(categories).cast("long").alias("unique_categories"))
     return tables
 
 

@@ -34,9 +34,8 @@ _CSV_OPTIONS = {
 }
 
 
-def plain_decimal(c: Column) -> Column:
-    """A double as text without an exponent; the text reads back to the same double."""
-    s = c.cast("string")
+def plain_decimal(s: Column) -> Column:
+    """The text of a double without its exponent; it reads back to the same double."""
     parts = r"^(-?)(\d+)\.?(\d*)E(-?\d+)$"
     sign, whole = F.regexp_extract(s, parts, 1), F.regexp_extract(s, parts, 2)
     digits = F.concat(whole, F.regexp_replace(F.regexp_extract(s, parts, 3), "0+$", ""))
@@ -48,13 +47,23 @@ def plain_decimal(c: Column) -> Column:
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column rendered as its CSV text."""
+    """Every column rendered as its CSV text.
+
+    All doubles go through one conversion over an array of them: a copy of its code for each
+    column would be too long for Spark to compile.
+    """
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    texts = "_".join(["texts", *df.columns])  # no column has this name
+    if doubles:
+        df = df.withColumn(texts, F.transform(F.array(*[F.col(f"`{c}`").cast("string") for c in doubles]), plain_decimal))
     cols = []
     for f in df.schema.fields:
+        if f.name == texts:
+            continue
         c = F.col(f"`{f.name}`")
         t = f.dataType
-        if isinstance(t, (T.DoubleType, T.FloatType)):
-            c = plain_decimal(c)
+        if f.name in doubles:
+            c = F.get(f"`{texts}`", F.lit(doubles.index(f.name)))
         elif isinstance(t, T.BooleanType):
             c = F.when(c, "true").when(~c, "false")
         elif isinstance(t, T.DateType):
