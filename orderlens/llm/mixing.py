@@ -24,6 +24,7 @@ TOLERANCE = 1e-9
 ROUNDING_BUCKETS = 16
 
 UNIT = ["_size_class", "_rate_class", "_bucket"]
+ADDED = ["_size", "_source_size", "_target", "_copies"]
 
 
 def size_in_words(text: Column) -> Column:
@@ -110,9 +111,13 @@ def mix_sources(docs: DataFrame, size: Column, prior: Column | None = None,
     sources; ``prior`` is the rate to stay close to (above 0; 1 by default).  A null source
     is a source of its own.  Documents without tokens are taken once, as they change no
     total.  Equal rows with equal ids get equal copies, and reruns agree.  An empty table
-    gives an empty one.  ``docs`` needs ``doc_id`` and ``source``; other columns stay.
+    gives an empty one.  ``docs`` needs ``doc_id`` and ``source``; other columns stay, but for
+    those named like an added one.
     """
-    sized = docs.withColumns({"_size": size, "_prior": F.lit(1.0) if prior is None else prior})
+    # The columns of a document travel as one, so that none of their names meets one used here.
+    own = F.struct(*[f"`{c}`" for c in docs.columns if c not in ADDED])
+    sized = docs.select("doc_id", "source", own.alias("_document"), size.alias("_size"),
+                        (F.lit(1.0) if prior is None else prior).alias("_prior"))
     masses = stored(sized.groupBy("source", F.col("_prior").alias("prior"))
                     .agg(F.sum("_size").alias("size")), "masses")
     targets = stored(capped_targets(weigh(masses.groupBy("source").agg(F.sum("size").alias("source_size"))), cap),
@@ -134,8 +139,7 @@ def mix_sources(docs: DataFrame, size: Column, prior: Column | None = None,
     same = F.expr("source <=> _of")
     for c in UNIT:
         same = same & (F.col(c) == F.col(f"{c}_of"))
-    return (tilted.drop("_of").join(copies, same)
-            .drop("_of", "_prior", "_rate", "multiplier", *UNIT, *[f"{c}_of" for c in UNIT]))
+    return tilted.drop("_of").join(copies, same).select("_document.*", *ADDED)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,10 +72,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFra
     matched = (expressions.join(known, "short").where(F.col("full") == F.col("digest"))
                .groupBy("host", "path")
                .agg(F.max_by(F.struct("rule", "verdict"), order).alias("best")))
-    return (located.join(matched, ["host", "path"], "left")
-            .withColumn("rule", F.col("best.rule"))
-            .withColumn("verdict", F.coalesce("best.verdict", F.lit(NO_RULE)))
-            .drop("best"))
+    # The columns of a page travel as one, so that none of their names meets one used here.
+    page = located.select("host", "path", F.struct(*[f"`{c}`" for c in located.columns]).alias("page"))
+    return page.join(matched, ["host", "path"], "left").select(
+        "page.*", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(NO_RULE)).alias("verdict"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,14 @@ def test_pipeline_stages_on_odd_and_empty_documents(spark, sf001):
 def test_one_near_duplicate_of_each_group_stays(spark, sf001):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, odd_documents(spark), sf001).collect()
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept) == [(False, 1), (False, 4), (False, 5), (True, 0)]
+
+
+def test_extra_columns_with_names_used_inside(spark):
+    names = ["multiplier", "_of", "_document", "tokens", "copies", "target", "prior", "_rate", "_bucket", "best", "page", "digest", "cut"]
+    extra = {name: F.lit(f"own {name}") for name in names}
+    docs = documents(spark, ["one two three", "four five", None], ["a", "b", "b"]).withColumns(extra)
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://a.com/fr/").alias("url"), *names)
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    for rows in (mix_sources(docs, size_in_words(F.col("text"))).collect(), filter_urls(pages, rules).collect()):
+        assert len(rows) == 3
+        assert all(r[name] == f"own {name}" for r in rows for name in names)
