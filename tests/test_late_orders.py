@@ -72,6 +72,24 @@ def test_compaction_merges_small_files_and_then_rests(spark):
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, processed.collect()), key=repr)
 
 
+def test_no_two_small_files_remain_at_any_limit(spark, sf01):
+    extract = spark.read.parquet(f"{sf01}/order_extract.parquet")
+    processed = enrich.enrich_orders(cleaning.clean_orders(extract.where("order_id % 5 = 0"))).cache()
+    for limit in (30_000, 60_000, 250_000):
+        table = SnapshotTable(spark, fresh_path(spark, "t-limits"), processed.schema)
+        table.replace(processed.repartition(30))
+        before = table.data_files().count()
+        got = table.compact(limit).collect()
+        assert sum(r.row_count for r in got) == processed.count()
+        assert all(1 <= r.files_after < r.files_before for r in got) and sum(r.files_before for r in got) == before
+        sizes = {}
+        for f in table.data_files().collect():
+            sizes.setdefault(f.year, []).append(f.bytes)
+        assert all(sum(sorted(own)[:2]) >= limit for own in sizes.values() if len(own) > 1)
+        again = table.compact(limit).collect()
+        assert table.newest() == 1 and all(r.files_before == r.files_after for r in again)
+
+
 def test_running_top_products_equal_the_mart(spark):
     root = fresh_path(spark, "t-top")
     outputs = st.ArrivalOutputs(f"{root}/out")
