@@ -39,6 +39,8 @@ GAP_COST = 0.25
 MERGE_GAP = 32
 MARGIN = 56
 """Words around a chain into which its alignment may grow."""
+LONGEST_TABLE = 40_000
+"""Cells of the table in which the words between two seeds are compared; more would take long."""
 SHARD_CHARS = 16_000_000
 """Text per shard of the keys; bounds what one task merges."""
 CHUNK = 1_000_000
@@ -341,7 +343,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, bool]]:
-    """Steps (words of a, words of b, equal) through both lists along their longest common subsequence."""
+    """Steps (words of a, words of b, equal) through both lists along their longest common subsequence.
+
+    Long stretches count as different throughout: they share no seed, so little else either.
+    """
+    if len(a) * len(b) > LONGEST_TABLE:
+        both = min(len(a), len(b))
+        return [(1, 1, False)] * both + [(1, 0, False)] * (len(a) - both) + [(0, 1, False)] * (len(b) - both)
     rows = [[0] * (len(b) + 1)]
     for word in a:
         above, row = rows[-1], [0]
@@ -417,10 +425,18 @@ def align(a: list[bytes], b: list[bytes], chain: np.ndarray, min_words: int,
         best_later = np.maximum.accumulate(own[::-1])[::-1]
         ends = np.searchsorted(-best_later, 1e-9 - own, side="right") - 1
         start = int((ends - np.arange(len(ends))).argmax())
-        a_part = part(first + start, first + int(ends[start]))
-        if a_part:
-            found.append(a_part)
-            open_parts += [(first, first + start), (first + int(ends[start]), last)]
+        end = int(ends[start])
+        # Such a part may begin or end with different words that its equal ones make up for.  Its
+        # core, where equal words outweigh the others most, does not.
+        wide = own[start:end + 1]
+        core_end = start + int((wide - np.minimum.accumulate(wide)).argmax())
+        core_start = start + int(own[start:core_end + 1].argmin())
+        for start, end in ((core_start, core_end), (start, end)):
+            a_part = part(first + start, first + end)
+            if a_part:
+                found.append(a_part)
+                open_parts += [(first, first + start), (first + end, last)]
+                break
     return found
 
 

@@ -18,7 +18,7 @@ from orderlens.llm.common import held_out
 from orderlens.llm.decontamination import benchmark_leaks, leaks_benchmark
 from orderlens.llm.language_model import fit_language_model, score_texts
 from orderlens.llm.packing import END_TOKEN, VOCABULARY, Tokenizer, best_fit_decreasing, pack_documents
-from orderlens.llm.passages import repeated_passages
+from orderlens.llm.passages import align, repeated_passages
 
 
 def tokenizer() -> Tokenizer:
@@ -84,6 +84,18 @@ def test_passages_whose_every_phrase_has_an_earlier_owner(spark):
     assert found == {(first + k, first + 8 + k, 40, 110) for k in range(8)}
 
 
+def test_exact_passages_end_where_the_texts_part():
+    rng = random.Random(21)
+    for between in (1000, 8000):
+        first, second, *other = (invented_words(rng, n) for n in (2000, 1000, between, between))
+        a, b = ([f"{w}{side}".encode() for w in other[side]] for side in (0, 1))
+        one, two = [w.encode() for w in first], [w.encode() for w in second]
+        start = 2000 + between
+        chain = np.array([[0, 0, 1996], [start, start, start + 996]])
+        found = align(one + a + two, one + b + two, chain, 50, 0.8)
+        assert sorted(found) == [(0, 2000, 0, 2000, 1.0), (start, start + 1000, start, start + 1000, 1.0)]
+
+
 def test_reordered_benchmark_passages_are_leaks(spark):
     rng = random.Random(2)
     item, other = invented_words(rng, 40), invented_words(rng, 40)
