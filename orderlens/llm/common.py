@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,43 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words (A-Z lower-cased) of all texts, and the number of words of each.
+
+    Eight bytes of every word are mixed at a time, straight from the column's buffer.
+    """
+    import xxhash
+
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    size = int(bounds[-1] - bounds[0])
+    text = (data.slice(int(bounds[0]), size).to_pybytes().lower() if size else b"") + bytes(8)
+    bounds = bounds - bounds[0]
+    inside = np.zeros(size + 1, bool)
+    inside[:-1] = ~_SPACE[np.frombuffer(text, np.uint8, size)]
+    starts, ends = inside[:-1].copy(), inside[:-1] & ~inside[1:]
+    starts[1:] &= ~inside[:-2]
+    edges = bounds[(bounds > 0) & (bounds < size)]
+    starts[edges], ends[edges - 1] = inside[edges], inside[edges - 1]
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    eight = np.ndarray(size + 1, "<u8", text, strides=(1,))
+    left = ends - starts
+    hashes = mix(eight[starts] & _FIRST_BYTES[np.minimum(left, 8)], left.astype(np.uint64))
+    longer = np.flatnonzero(left > 8)
+    for done in range(8, 64, 8):
+        rest = left[longer] - done
+        hashes[longer] = mix(hashes[longer], eight[starts[longer] + done] & _FIRST_BYTES[np.minimum(rest, 8)])
+        longer = longer[rest > 8]
+    for k in longer.tolist():
+        hashes[k] = xxhash.xxh64_intdigest(text[starts[k]:ends[k]])
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
 def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Whole groups of rows that arrive sorted by integer ``keys``, and where each group starts and ends.
 

@@ -19,11 +19,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import map_array, save_array
-from orderlens.llm.common import mix, read_table, sorted_groups, stored, texts, word_hashes, words
+from orderlens.llm.common import hashed_words, mix, read_table, sorted_groups, stored
 from orderlens.llm.language_model import _by_part, _planes, _values
 from orderlens.session import fresh_path
 
@@ -45,23 +46,36 @@ SHARD_CHARS = 16_000_000
 """Text per shard of the keys; bounds what one task merges."""
 CHUNK = 1_000_000
 """Words that a task gathers before it sorts their keys."""
+PIECE_BYTES = 4_000_000
+"""Text that a task hashes at a time."""
+GRID = 32
+"""Windows around chains start and end at multiples of this, so that many chains share one."""
 NONE = np.uint64(2**64 - 1)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, word hashes and numbers of words of whole texts."""
-    known = word_hashes()
-    ids, held, total = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-            ids.append(doc_id)
-            held.append(known.array(words(text)))
-            total += len(held[-1])
-            if total >= CHUNK:
-                yield np.array(ids), np.concatenate(held), np.array([len(h) for h in held])
-                ids, held, total = [], [], 0
+    held, total = [], 0
+    for batch in _pieces(batches):
+        held.append((batch["doc_id"].to_numpy(zero_copy_only=False), *hashed_words(batch["text"])))
+        total += len(held[-1][1])
+        if total >= CHUNK:
+            yield tuple(np.concatenate(c) for c in zip(*held))
+            held, total = [], 0
     if total:
-        yield np.array(ids), np.concatenate(held), np.array([len(h) for h in held])
+        yield tuple(np.concatenate(c) for c in zip(*held))
 
 
 def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
@@ -331,25 +345,37 @@ def _chain_documents(keys: Keys):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's text by the words from ``first`` to ``last``."""
-    for batch in batches:
-        out, held, found = [], None, []
-        for text, a, b in zip(texts(batch["text"]), batch["first"].to_pylist(), batch["last"].to_pylist()):
-            if text != held:
-                held, found = text, words(text)
-            out.append(b" ".join(found[a:b]))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["first"], batch["last"], pa.array(out, pa.binary())],
-                                         ["doc_id", "first", "last", "words"])
-
-
-def _common(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, bool]]:
+    """Cut the windows (first word, last word) of each document out of its text, as word hashes."""
+    for batch in _pieces(batches):
+        hashes, sizes = hashed_words(batch["text"])
+        ends = np.cumsum(sizes)
+        out, total = [], 0
+        for doc_id, windows, start, end in zip(batch["doc_id"].to_pylist(), batch["windows"].to_pylist(), ends - sizes, ends):
+            for window in windows:
+                first, last = window["first"], window["last"]
+                out.append((doc_id, first, last, hashes[start + first:min(end, start + last)].tobytes()))
+                total += len(out[-1][3])
+                if total >= PIECE_BYTES:
+                    yield _window_rows(out)
+                    out, total = [], 0
+        yield _window_rows(out)
+
+
+def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()])],
+                                      ["doc_id", "first", "last", "words"])
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Steps (words of a, words of b, equal) through both lists along their longest common subsequence.
 
     Long stretches count as different throughout: they share no seed, so little else either.
     """
-    if len(a) * len(b) > LONGEST_TABLE:
+    if not len(a) or not len(b) or len(a) * len(b) > LONGEST_TABLE:
         both = min(len(a), len(b))
-        return [(1, 1, False)] * both + [(1, 0, False)] * (len(a) - both) + [(0, 1, False)] * (len(b) - both)
+        return np.array([(1, 1, 0)] * both + [(1, 0, 0)] * (len(a) - both) + [(0, 1, 0)] * (len(b) - both), np.int64).reshape(-1, 3)
+    a, b = a.tolist(), b.tolist()
     rows = [[0] * (len(b) + 1)]
     for word in a:
         above, row = rows[-1], [0]
@@ -360,31 +386,34 @@ def _common(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, bool]]:
     while i and j:
         if a[i - 1] == b[j - 1]:
             i, j = i - 1, j - 1
-            steps.append((1, 1, True))
+            steps.append((1, 1, 1))
         elif rows[i - 1][j] >= rows[i][j - 1]:
             i -= 1
-            steps.append((1, 0, False))
+            steps.append((1, 0, 0))
         else:
             j -= 1
-            steps.append((0, 1, False))
-    return [(1, 0, False)] * i + [(0, 1, False)] * j + steps[::-1]
+            steps.append((0, 1, 0))
+    return np.array([(1, 0, 0)] * i + [(0, 1, 0)] * j + steps[::-1], np.int64)
 
 
-def _diagonal(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, bool]]:
-    return [(1, 1, p == q) for p, q in zip(a, b)]
+def _diagonal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    both = min(len(a), len(b))
+    steps = np.ones((both, 3), np.int64)
+    steps[:, 2] = a[:both] == b[:both]
+    return steps
 
 
-def _growth(steps: list[tuple[int, int, bool]]) -> int:
+def _growth(steps: np.ndarray) -> int:
     """How far an end may grow: as long as equal words outweigh twice the different ones."""
-    if not steps:
+    if not len(steps):
         return 0
-    gain = np.cumsum([1 if same else -2 for _, _, same in steps])
+    gain = np.cumsum(3 * steps[:, 2] - 2)
     return int(gain.argmax()) + 1 if gain.max() > 0 else 0
 
 
-def align(a: list[bytes], b: list[bytes], chain: np.ndarray, min_words: int,
+def align(a: np.ndarray, b: np.ndarray, chain: np.ndarray, min_words: int,
           min_similarity: float) -> list[tuple[int, int, int, int, float]]:
-    """Align two word lists along a chain: start and end in each, and the share of equal words.
+    """Align two arrays of words, or of their hashes, along a chain: start and end in each, and the share of equal words.
 
     If the whole is too short or too different, the longest parts that are similar enough
     count, with words around them.
@@ -392,16 +421,16 @@ def align(a: list[bytes], b: list[bytes], chain: np.ndarray, min_words: int,
     x, y, _ = chain[0].tolist()
     before = _diagonal(a[:x][::-1], b[:y][::-1])
     back = _growth(before)
-    steps, at_a, at_b = before[::-1], x, y
+    steps, at_a, at_b = [before[::-1]], x, y
     for x, y, last in chain.tolist():
         skip = max(0, at_a - x, at_b - y)  # words that the segment before has used
         x, y = x + skip, y + skip
         end = max(x, last + SEED_WORDS)
-        steps += _common(a[at_a:x], b[at_b:y]) + _diagonal(a[x:end], b[y:y + end - x])
+        steps += [_common(a[at_a:x], b[at_b:y]), _diagonal(a[x:end], b[y:y + end - x])]
         at_a, at_b = end, y + end - x
     after = _diagonal(a[at_a:], b[at_b:])
-    first, last = len(before) - back, len(steps) + _growth(after)
-    moves = np.array(steps + after, np.int64).reshape(-1, 3)
+    moves = np.concatenate([*steps, after])
+    first, last = len(before) - back, len(moves) - len(after) + _growth(after)
     sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(moves, axis=0)])
     sums[:, :2] += [chain[0, 0] - len(before), chain[0, 1] - len(before)]
 
@@ -446,8 +475,8 @@ def _align_rows(min_words: int, min_similarity: float):
             out = []
             for row in batch.to_pylist():
                 chain = np.array(row["chain"]).reshape(-1, 3) - [row["first"], row["source_first"], row["first"]]
-                for a, b, c, d, similarity in align(row["words"].split(), row["source_words"].split(), chain,
-                                                    min_words, min_similarity):
+                sides = (np.frombuffer(row[name], np.uint64) for name in ("words", "source_words"))
+                for a, b, c, d, similarity in align(*sides, chain, min_words, min_similarity):
                     out.append((row["doc_id"], a + row["first"], b + row["first"], row["source"],
                                 c + row["source_first"], d + row["source_first"], similarity))
             yield _passage_rows(out)
@@ -498,15 +527,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_similarit
     _save_owners(docs, keys)
     found = stored(docs.mapInArrow(_chain_documents(keys), "doc_id long, source long, chain array<long>"), "chains")
     last_y = F.expr("chain[size(chain) - 2] + chain[size(chain) - 1] - chain[size(chain) - 3]")
-    reach = SEED_WORDS + MARGIN
+    start = lambda place: F.greatest(F.lit(0), F.floor((place - MARGIN) / GRID) * GRID)
+    end = lambda place: F.ceil((place + SEED_WORDS + MARGIN) / GRID) * GRID
     found = found.select("doc_id", "source", "chain",
-                         F.greatest(F.lit(0), F.col("chain")[0] - MARGIN).alias("first"),
-                         (F.element_at("chain", -1) + reach).alias("last"),
-                         F.greatest(F.lit(0), F.col("chain")[1] - MARGIN).alias("source_first"),
-                         (last_y + reach).alias("source_last"))
-    sides = (found.select("doc_id", "first", "last")
-             .union(found.select("source", "source_first", "source_last")).distinct())
-    cut = stored(sides.join(docs, "doc_id").select("doc_id", "first", "last", "text")
+                         start(F.col("chain")[0]).alias("first"), end(F.element_at("chain", -1)).alias("last"),
+                         start(F.col("chain")[1]).alias("source_first"), end(last_y).alias("source_last"))
+    windows = (found.select("doc_id", "first", "last").union(found.select("source", "source_first", "source_last"))
+               .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("windows")))
+    cut = stored(windows.join(docs, "doc_id").select("doc_id", "windows", "text")
                  .mapInArrow(_cut, "doc_id long, first long, last long, words binary"), "passages")
     sources = cut.select(F.col("doc_id").alias("source"), F.col("first").alias("source_first"),
                          F.col("last").alias("source_last"), F.col("words").alias("source_words"))

@@ -9,12 +9,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from corpus import SCHEMA, documents, invented_words, odd_documents
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import held_out
+from orderlens.llm.common import hashed_words, held_out, words
 from orderlens.llm.decontamination import benchmark_leaks, leaks_benchmark
 from orderlens.llm.language_model import fit_language_model, score_texts
 from orderlens.llm.packing import END_TOKEN, VOCABULARY, Tokenizer, best_fit_decreasing, pack_documents
@@ -26,6 +27,17 @@ def tokenizer() -> Tokenizer:
         return Tokenizer(file.read())
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.none() | st.text(alphabet=st.sampled_from("aAbZ \n\t\x0b\x00é\u00a0世"), max_size=90), max_size=6), st.integers(0, 3))
+def test_words_hashed_from_the_buffer_are_the_words_of_each_text(found, skip):
+    found += ["x" * n + " " + "X" * n for n in (7, 8, 9, 16, 63, 64, 65, 72, 200)]
+    hashes, sizes = hashed_words(pa.array(found, pa.string()).slice(skip))
+    expected = [words((text or "").encode()) for text in found[skip:]]
+    assert sizes.tolist() == [len(w) for w in expected]
+    known = dict(zip(sum(expected, []), hashes.tolist()))
+    assert [known[w] for w in sum(expected, [])] == hashes.tolist() and len(set(known.values())) == len(known)
+
+
 def test_passages_shared_exactly_and_with_edits(spark):
     rng = random.Random(1)
     own = lambda n: invented_words(rng, n)
@@ -88,11 +100,10 @@ def test_exact_passages_end_where_the_texts_part():
     rng = random.Random(21)
     for between in (1000, 8000):
         first, second, *other = (invented_words(rng, n) for n in (2000, 1000, between, between))
-        a, b = ([f"{w}{side}".encode() for w in other[side]] for side in (0, 1))
-        one, two = [w.encode() for w in first], [w.encode() for w in second]
+        a, b = ([f"{w}{side}" for w in other[side]] for side in (0, 1))
         start = 2000 + between
         chain = np.array([[0, 0, 1996], [start, start, start + 996]])
-        found = align(one + a + two, one + b + two, chain, 50, 0.8)
+        found = align(np.array(first + a + second), np.array(first + b + second), chain, 50, 0.8)
         assert sorted(found) == [(0, 2000, 0, 2000, 1.0), (start, start + 1000, start, start + 1000, 1.0)]
 
 
