@@ -2,13 +2,17 @@
 
 One classifier sees the content (which terms and symbols a text uses), the other the
 page's metadata and form (source, language, length, line lengths, shares of capitals,
-digits and symbols).  In each round, each labels the unlabelled documents that it is
-most sure of for the other.  The scores are calibrated on labelled documents and
+digits and symbols).  In each round, each scores all unlabelled documents and labels those
+that it is most sure of for the other.  The scores are calibrated on labelled documents and
 combined.
+
+The views of all unlabelled documents are stored once.  Each Newton step is a pass over
+them in which tasks add up slopes and curvatures, so no document leaves its task.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -19,17 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import informative_terms, labelled_sample, read_table, sigmoid, texts, word_hashes
+from orderlens.llm.common import informative_terms, labelled_sample, read_table, sigmoid, stored, texts, word_hashes
+from orderlens.llm.whitening import _matrix, _summed
 
 FIT_ROWS = 10_000
-"""Labelled documents, and as many without a label, that the classifiers are fitted on at most."""
+"""Labelled documents that the classifiers are fitted on at most; all without a label take part."""
 CONTENT_TERMS = 128
 LEAST_RATIO = 12.0
 ROUNDS = 4
 SHARE_PER_ROUND = 0.05
 """Share of the unlabelled documents that a classifier labels for the other in a round."""
+NEWTON_STEPS = 12
+SETTLED = 1e-3
+"""Newton's method over all documents ends when no weight moves by more."""
 HASHED_NAMES = 32
 MIN_SCORE = 0.5
+TIE = 1e-6
+"""Equal documents differ by less than this when the surest are picked, so that a share can be met."""
 
 _TERM = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")
 _CAPITALS, _DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
@@ -72,23 +82,58 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Logistic:
     """Ridge logistic regression by Newton's method, on standardized inputs."""
 
-    def fit(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
-        self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        x = np.column_stack([np.ones(len(x)), (x - self.mean) / self.scale])
-        penalty = np.full(x.shape[1], ridge)
+    def __init__(self, mean: np.ndarray, scale: np.ndarray):
+        self.mean, self.scale = mean, scale + 1e-6
+        self.weights = np.zeros(len(mean) + 1)
+
+    def inputs(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(x)), np.clip((x - self.mean) / self.scale, -20, 20)])
+
+    def logits(self, x: np.ndarray) -> np.ndarray:
+        return self.inputs(x) @ self.weights
+
+    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """What documents add to the curvature, with their slope as last column."""
+        x = self.inputs(x)
+        p = sigmoid(x @ self.weights)
+        return np.column_stack([(x * (p * (1 - p))[:, None]).T @ x, x.T @ (p - y)])
+
+    def move(self, sums: np.ndarray, ridge: float = 1.0) -> float:
+        """Take one Newton step; returns the largest change of a weight."""
+        penalty = np.full(len(sums), ridge)
         penalty[0] = 1e-3
-        self.weights = np.zeros(x.shape[1])
-        for _ in range(12):
-            p = sigmoid(x @ self.weights)
-            slope = x.T @ (p - y) + penalty * self.weights
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
-            self.weights -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
-            if np.abs(step).max() < 1e-6:
+        step = np.linalg.solve(sums[:, :-1] + np.diag(penalty), sums[:, -1] + penalty * self.weights)
+        self.weights = self.weights - step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+        return float(np.abs(step).max())
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Logistic:
+        for _ in range(NEWTON_STEPS):
+            if self.move(self.sums(x, y)) < 1e-6:
                 break
         return self
 
-    def logits(self, x: np.ndarray) -> np.ndarray:
-        return self.weights[0] + np.clip((x - self.mean) / self.scale, -20, 20) @ self.weights[1:]
+
+def _fitted(x: np.ndarray, y: np.ndarray) -> Logistic:
+    return Logistic(x.mean(axis=0), x.std(axis=0)).fit(x, y)
+
+
+class Teacher:
+    """One round's labels from one view: 0 for logits up to ``low``, 1 from ``high`` on, else none (-1)."""
+
+    def __init__(self, model: Logistic, low: float, high: float):
+        self.model, self.low, self.high = copy.copy(model), low, high
+
+    def labels(self, view: np.ndarray, tie: np.ndarray) -> np.ndarray:
+        sure = self.model.logits(view) + tie
+        return np.where(sure <= self.low, 0, np.where(sure >= self.high, 1, -1))
+
+
+def _taught(teachers: list[Teacher], view: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """The first label that any round's teacher gives."""
+    label = np.full(len(view), -1)
+    for teacher in teachers:
+        label = np.where(label < 0, teacher.labels(view, tie), label)
+    return label
 
 
 class QualityModel:
@@ -106,32 +151,70 @@ class QualityModel:
             values[place[hit]] = np.sqrt(counts[hit] / counts.sum())
         return values
 
-    def fit(self, views: tuple[np.ndarray, np.ndarray], label: np.ndarray) -> QualityModel:
-        """``label`` is 0, 1 or -1 (none).  A third of the labelled rows only calibrates."""
-        labelled = np.flatnonzero(label >= 0)
-        calibrate, learn = labelled[::3], np.setdiff1d(labelled, labelled[::3])
-        pool = np.flatnonzero(label < 0)
-        taught = [dict(zip(learn.tolist(), label[learn])) for _ in views]
-        self.views = [Logistic() for _ in views]
-        good = label[learn].mean()
-        for round_ in range(ROUNDS + 1):
-            for view, model, own in zip(views, self.views, taught):
-                rows = np.fromiter(own, int)
-                model.fit(view[rows], np.fromiter(own.values(), float))
-            if round_ == ROUNDS or not len(pool):
-                break
-            for k in (0, 1):
-                # The surest of both kinds, in the proportion that the labelled rows have.
-                ranked = pool[np.argsort(self.views[k].logits(views[k][pool]), kind="stable")]
-                n = SHARE_PER_ROUND * len(pool)
-                for rows, kind in ((ranked[:round(n * (1 - good))], 0.0), (ranked[len(ranked) - round(n * good):], 1.0)):
-                    for row in rows.tolist():
-                        taught[1 - k].setdefault(row, kind)
+    def split(self, x: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Tie-breakers, and the content and metadata views, of stored rows."""
+        x = x.astype(float)
+        return x[:, 0] * TIE, (x[:, 1:len(self.terms) + 1], x[:, len(self.terms) + 1:])
+
+    def fit(self, views: tuple[np.ndarray, np.ndarray], label: np.ndarray, pool: DataFrame) -> QualityModel:
+        """``views`` and ``label`` (0 or 1) of labelled rows, a third of which only calibrates; ``pool`` has the others (x)."""
+        rows = np.arange(len(label))
+        calibrate, learn = rows[::3], rows[rows % 3 > 0]
+        own = [view[learn] for view in views]
+        whole = np.column_stack([np.zeros(len(learn)), *own])
+        sums = np.stack([whole.sum(axis=0), (whole * whole).sum(axis=0)])
+        added = _summed(pool, lambda x: np.stack([x.sum(axis=0, dtype=float), (x.astype(float) ** 2).sum(axis=0), np.ones(x.shape[1]) * len(x)]), "double")
+        added = added.reshape(3, -1) if len(added) else np.zeros((3, whole.shape[1]))
+        others = added[2, 0]
+        mean, squares = (sums + added[:2]) / (len(learn) + others)
+        scale = np.sqrt(np.maximum(squares - mean * mean, 0))
+        _, means = self.split(mean[None])
+        _, scales = self.split(scale[None])
+        self.views = [Logistic(m[0], s[0]).fit(x, label[learn]) for m, s, x in zip(means, scales, own)]
+        if others:
+            # All others together weigh no more than the labelled rows, however many they are.
+            self._co_train(own, label[learn], pool, min(1.0, len(learn) / others))
         logits = np.column_stack([m.logits(v[calibrate]) for m, v in zip(self.views, views)])
-        self.calibration = [Logistic().fit(column[:, None], label[calibrate]) for column in logits.T]
-        self.combined = Logistic().fit(self._calibrated(logits), label[calibrate])
+        self.calibration = [_fitted(column[:, None], label[calibrate]) for column in logits.T]
+        self.combined = _fitted(self._calibrated(logits), label[calibrate])
         return self
 
+    def _co_train(self, own: list[np.ndarray], label: np.ndarray, pool: DataFrame, weight: float) -> None:
+        teachers: tuple[list[Teacher], list[Teacher]] = ([], [])
+        # The surest of both kinds, in the proportion that the labelled rows have.
+        good = float(label.mean())
+        shares = [SHARE_PER_ROUND * (1 - good), 1 - SHARE_PER_ROUND * good]
+
+        def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    tie, views = self.split(_matrix(batch.column(0)))
+                    yield pa.RecordBatch.from_arrays([pa.array(m.logits(v) + tie) for m, v in zip(self.views, views)], ["content", "form"])
+
+        def sums(x: np.ndarray) -> np.ndarray:
+            tie, views = self.split(x)
+            found = []
+            for k in (0, 1):
+                taught = _taught(teachers[1 - k], views[1 - k], tie)
+                some = taught >= 0
+                found.append(self.views[k].sums(views[k][some], taught[some]).ravel())
+            return np.concatenate(found)
+
+        for _ in range(ROUNDS):
+            bounds = pool.select("x").mapInArrow(sure, "content double, form double").agg(
+                *(F.percentile_approx(name, shares) for name in ("content", "form"))).first()
+            for own_teachers, model, (low, high) in zip(teachers, self.views, bounds):
+                own_teachers.append(Teacher(model, low, high))
+            for _ in range(NEWTON_STEPS):
+                added = _summed(pool, sums, "double") * weight
+                moved = 0.0
+                for model, x in zip(self.views, own):
+                    total = model.sums(x, label)
+                    moved = max(moved, model.move(total + added[:total.size].reshape(total.shape)))
+                    added = added[total.size:]
+                if moved < SETTLED:
+                    break
+
     def _calibrated(self, logits: np.ndarray) -> np.ndarray:
         return np.column_stack([np.clip(c.logits(column[:, None]), -10, 10)
                                 for c, column in zip(self.calibration, logits.T)])
@@ -142,27 +225,43 @@ class QualityModel:
         return sigmoid(np.column_stack([each, self.combined.logits(each)]))
 
 
+def _pool(model: QualityModel):
+    """Stored form of documents (doc_id, tie, text, lang, source): a tie-breaker, then both views."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for views in _views(iter([batch.select(["text", "lang", "source", "tie"])])):
+                rows = np.zeros((len(batch), 1 + len(model.terms) + 6 + 2 * HASHED_NAMES), np.float32)
+                rows[:, 0] = views.column(3).to_numpy()
+                for row, terms, counts, values in zip(rows, *(views.column(k) for k in range(3))):
+                    row[1:len(model.terms) + 1] = model.content(terms.values.to_numpy(), counts.values.to_numpy())
+                    row[len(model.terms) + 1:] = values.values.to_numpy()
+                ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))], ["doc_id", "x"])
+
+    return run
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel | None:
-    """Co-train on up to ``rows`` labelled and ``rows`` other documents; None without labels of both kinds."""
-    columns = docs.select("doc_id", "text", "lang", "source")
-    known = labelled_sample(columns, labels, "quality", rows)
-    others = columns.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").where("doc_id is not null")
-    others = others.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = known.union(columns.join(F.broadcast(others), "doc_id").withColumn("_label", F.lit(-1)))
-    found = sample.select("text", "lang", "source", "_label").mapInArrow(
+    """Co-train on up to ``rows`` labelled and all other documents; None without labels of both kinds."""
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source")
+    found = labelled_sample(columns, labels, "quality", rows).select("text", "lang", "source", "_label").mapInArrow(
         _views, "terms array<long>, counts array<long>, form array<double>, label int").toArrow()
     label = found["label"].to_numpy()
-    if len(np.unique(label[label >= 0])) < 2:
+    if len(np.unique(label)) < 2:
         return None
     terms = [t.values.to_numpy() for t in found["terms"]]
     counts = [c.values.to_numpy() for c in found["counts"]]
-    labelled = np.flatnonzero(label >= 0)
-    owner = np.repeat(np.arange(len(labelled)), [len(terms[i]) for i in labelled])
-    model = QualityModel(informative_terms(np.concatenate([terms[i] for i in labelled]), owner,
-                                           label[labelled].astype(float), CONTENT_TERMS, LEAST_RATIO))
+    owner = np.repeat(np.arange(len(label)), [len(t) for t in terms])
+    model = QualityModel(informative_terms(np.concatenate(terms), owner, label.astype(float), CONTENT_TERMS, LEAST_RATIO))
     content = np.stack([model.content(t, c) for t, c in zip(terms, counts)])
     forms = np.stack([f.values.to_numpy() for f in found["form"]])
-    return model.fit((content, forms), label)
+    # Views are far smaller than texts, so they are what the join with the labels may move.
+    tie = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)).alias("tie")
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"))
+    pool = stored(columns.select("doc_id", tie, "text", "lang", "source").mapInArrow(_pool(model), "doc_id long, x array<float>")
+                  .join(known, "doc_id", "left_anti").select("x"), "views")
+    return model.fit((content, forms), label, pool)
 
 
 def _score_column(model: QualityModel | None):

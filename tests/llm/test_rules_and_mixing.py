@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+import xxhash
 from corpus import SCHEMA, documents, invented_words, odd_documents
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderlens.llm.cotraining import fit_quality, score_quality
+from orderlens.llm.cotraining import fit_quality, form, score_quality
 from orderlens.llm.mixing import mix_sources, size_in_words
 from orderlens.llm.toxicity import fit_toxicity, score_toxicity
 from orderlens.llm.url_rules import NO_RULE, RULES, filter_urls
@@ -98,6 +100,20 @@ def test_quality_on_held_out_documents(spark):
     assert score_quality(odd_documents(spark), fit_quality(docs, labels.limit(0))).where("_quality.score = 1").count() == 7
 
 
+def test_documents_without_labels_teach_what_labelled_ones_do_not_show(spark):
+    docs, labels = labelled(spark)
+    # Labelled documents come from one source; only the others show that one source is bad.
+    bad = F.col("doc_id") % 5 == 0
+    source = F.when(F.col("doc_id") < 150, "any").when(bad, "bad.example").otherwise("good.example")
+    model = fit_quality(docs.withColumn("source", source), labels.where("doc_id < 150"))
+    views = [form(b"some plain words", "en", name, xxhash.xxh64_intdigest) for name in ("bad.example", "good.example")]
+    low, high = model.views[1].logits(np.stack(views))
+    assert low + 0.5 < high
+    alone = fit_quality(docs.where("doc_id < 150").withColumn("source", source), labels.where("doc_id < 150"))
+    low, high = alone.views[1].logits(np.stack(views))
+    assert abs(low - high) < 1e-6
+
+
 def test_pipeline_stages_on_odd_and_empty_documents(spark, sf001):
     for docs in (odd_documents(spark), spark.createDataFrame([], SCHEMA)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
