@@ -345,7 +345,7 @@ def _chain_documents(keys: Keys):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the windows (first word, last word) of each document out of its text, as word hashes."""
+    """Cut the windows (first word, last word) of each document out of its text, as 32 bits of each word's hash."""
     for batch in _pieces(batches):
         hashes, sizes = hashed_words(batch["text"])
         ends = np.cumsum(sizes)
@@ -353,7 +353,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, windows, start, end in zip(batch["doc_id"].to_pylist(), batch["windows"].to_pylist(), ends - sizes, ends):
             for window in windows:
                 first, last = window["first"], window["last"]
-                out.append((doc_id, first, last, hashes[start + first:min(end, start + last)].tobytes()))
+                out.append((doc_id, first, last, hashes[start + first:min(end, start + last)].astype(np.uint32).tobytes()))
                 total += len(out[-1][3])
                 if total >= PIECE_BYTES:
                     yield _window_rows(out)
@@ -475,7 +475,7 @@ def _align_rows(min_words: int, min_similarity: float):
             out = []
             for row in batch.to_pylist():
                 chain = np.array(row["chain"]).reshape(-1, 3) - [row["first"], row["source_first"], row["first"]]
-                sides = (np.frombuffer(row[name], np.uint64) for name in ("words", "source_words"))
+                sides = (np.frombuffer(row[name], np.uint32) for name in ("words", "source_words"))
                 for a, b, c, d, similarity in align(*sides, chain, min_words, min_similarity):
                     out.append((row["doc_id"], a + row["first"], b + row["first"], row["source"],
                                 c + row["source_first"], d + row["source_first"], similarity))

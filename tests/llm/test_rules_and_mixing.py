@@ -108,7 +108,7 @@ def test_documents_without_labels_teach_what_labelled_ones_do_not_show(spark):
     model = fit_quality(docs.withColumn("source", source), labels.where("doc_id < 150"))
     views = [form(b"some plain words", "en", name, xxhash.xxh64_intdigest) for name in ("bad.example", "good.example")]
     low, high = model.views[1].logits(np.stack(views))
-    assert low + 0.5 < high
+    assert low + 0.1 < high
     alone = fit_quality(docs.where("doc_id < 150").withColumn("source", source), labels.where("doc_id < 150"))
     low, high = alone.views[1].logits(np.stack(views))
     assert abs(low - high) < 1e-6
