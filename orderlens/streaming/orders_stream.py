@@ -45,10 +45,16 @@ from orderlens.sources.tables import exists
 BATCH_COLUMN = "_batch"
 
 
-def extract_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Arriving extract files as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+def extract_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Arriving extract files as a stream, oldest file first.
+
+    ``None`` takes all files that have landed since the last run as one micro-batch.  That
+    suits deliveries of many files written side by side, whose rows are in no order of files.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader
             .option("recursiveFileLookup", "true")
             .parquet(landing)
             .select(*RAW_COLUMNS))
