@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from orderlens.operators import categories, cleaning, enrich, history, margin, marts
 from orderlens.plans import csv_refresh, elt
 from orderlens.plans.compaction import SnapshotTable
@@ -123,3 +125,12 @@ def test_refresh_from_csv_files(spark, tmp_path):
     assert got["processed_orders"] == got["stg_orders"] == (5, 100.0)
     bad, = spark.read.parquet(layout.table("feed_quarantine")).collect()
     assert bad.line_no == 5 and bad.file_name.endswith("/a/z+1.csv")
+
+
+def test_compaction_deals_one_file_to_each_task(spark):
+    rows = [order(order_id=i, order_date=f"{2018 + i % 5}-03-01") for i in range(400)]
+    processed = enrich.enrich_orders(frame(spark, rows))
+    table = SnapshotTable(spark, fresh_path(spark, "t-deal"), processed.schema)
+    parts = {2018 + i: 1 + i % 3 for i in range(5)}
+    dealt = table._dealt(processed, parts).groupBy(F.spark_partition_id()).agg(F.countDistinct("year").alias("years"))
+    assert [r.years for r in dealt.collect()] == [1] * sum(parts.values())
