@@ -20,6 +20,9 @@ DATE_FORMAT = "yyyy-MM-dd"
 # an unquoted empty field reads as null.
 _EMPTY_MARK = "\u0000empty\u0000"
 
+# An export file is read back whole by one task, so its length does not grow with the table.
+ROWS_PER_FILE = 500_000
+
 _CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -76,7 +79,7 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the CSV export at ``path``.
 
     The first file holds the header line and the others the rows, so the files in
@@ -85,6 +88,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"`{c}` string" for c in df.columns))
     # An empty string is written as "" so that it reads back apart from null.
     (header.coalesce(1).union(as_text(df)).write.mode("overwrite").options(**_CSV_OPTIONS)
+     .option("maxRecordsPerFile", rows_per_file)
      .option("emptyValue", '""').csv(path))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from orderlens.session import fresh_path
 from orderlens.sources import csv_io, feed
 
@@ -91,3 +93,14 @@ def test_exports_have_one_header_and_no_exponents_at_any_size(spark):
     written = [r.value for r in spark.read.text(path).collect()]
     assert sum(t == "id,x" for t in written) == 1 and len(written) == len(values) + 1
     assert not any("E" in t for t in written)
+
+
+def test_export_files_stay_short_and_read_back_as_one_text(spark, tmp_path):
+    df = spark.range(0, 1000, 1, 2).select("id", F.concat(F.lit("line\n"), F.col("id")).alias("text"))
+    path = fresh_path(spark, "csv-test")
+    csv_io.write_csv(df, path, rows_per_file=100)
+    assert csv_io.verify_export(df, path) == 1000
+    files = (spark.read.format("binaryFile").load(path).orderBy("path").collect())
+    assert len(files) == 11
+    text = b"".join(f.content for f in files).decode()
+    assert text.startswith('id,text\n0,"line\n0"\n') and text.count("\n") == 2001
