@@ -101,7 +101,7 @@ def new_valid_orders(rows: DataFrame, outputs: ArrivalOutputs, batch_id: int) ->
     firsts = keep_first(rows, "order_id")
     earlier = _earlier(spark, outputs.first_rows, batch_id)
     if earlier is not None:
-        firsts = drop_seen(firsts, earlier, "order_id")
+        firsts = drop_seen(firsts, earlier, "order_id", keys=rows)
     _write_batch(firsts, outputs.first_rows, batch_id)
     new_firsts = spark.read.parquet(outputs.first_rows).where(F.col(BATCH_COLUMN) == batch_id)
     return strip_dimensions(valid_rows(nan_to_null(new_firsts.select(*RAW_COLUMNS))))
