@@ -83,12 +83,14 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> N
     """Replace the CSV export at ``path``.
 
     The first file holds the header line and the others the rows, so the files in
-    name order are one CSV text with one header, however large the table is.
+    name order are one CSV text with one header, however large the table is.  The
+    files are gzipped, as the plain text takes many times the table's room; joined
+    in name order they are one gzip file of the whole text.
     """
     header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"`{c}` string" for c in df.columns))
     # An empty string is written as "" so that it reads back apart from null.
     (header.coalesce(1).union(as_text(df)).write.mode("overwrite").options(**_CSV_OPTIONS)
-     .option("maxRecordsPerFile", rows_per_file)
+     .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", rows_per_file)
      .option("emptyValue", '""').csv(path))
 
 

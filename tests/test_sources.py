@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import math
 
 from pyspark.sql import functions as F
@@ -101,6 +102,6 @@ def test_export_files_stay_short_and_read_back_as_one_text(spark, tmp_path):
     csv_io.write_csv(df, path, rows_per_file=100)
     assert csv_io.verify_export(df, path) == 1000
     files = (spark.read.format("binaryFile").load(path).orderBy("path").collect())
-    assert len(files) == 11
-    text = b"".join(f.content for f in files).decode()
+    assert len(files) == 11 and all(f.path.endswith(".csv.gz") for f in files)
+    text = gzip.decompress(b"".join(f.content for f in files)).decode()
     assert text.startswith('id,text\n0,"line\n0"\n') and text.count("\n") == 2001
