@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from orderlens.operators import cleaning
+import pytest
+
+from orderlens.operators import cleaning, dedup
 from rows import ARRIVAL, sample_extract, frame, order
 
 
@@ -125,3 +127,24 @@ def test_dedup_plans_a_group_limit_before_the_shuffle(spark):
         .executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("max_probe_keys", [0, 100])
+@pytest.mark.parametrize("stored_null", [False, True])
+def test_orders_seen_before_are_dropped(spark, max_probe_keys, stored_null):
+    batch = frame(spark, [order(order_id=i, _line_no=n) for n, i in enumerate([1, 1, 2, 3, None, None])], 2)
+    seen = frame(spark, [order(order_id=i) for i in [*range(2, 100, 2), *[None] * stored_null]], 2)
+    new = dedup.drop_seen(dedup.keep_first(batch), seen, max_probe_keys=max_probe_keys, keys=batch)
+    assert ids(new) == ([1, 3] if stored_null else [1, 3, None])
+
+
+def test_a_large_batch_is_shuffled_once(spark):
+    batch, seen = spark.range(1000).withColumnRenamed("id", "order_id"), spark.range(500).withColumnRenamed("id", "order_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = dedup.drop_seen(dedup.keep_first(batch, order=["order_id"]), seen, max_probe_keys=0)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert new.count() == 500 and plan.count("Exchange hashpartitioning") == 2, plan  # the batch and the stored ids
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
