@@ -34,6 +34,7 @@ from orderlens.sources.csv_io import export_table
 from orderlens.sources.tables import (
     read_marker,
     read_table,
+    short_splits,
     table_row_count,
     write_marker,
     write_table,
@@ -123,7 +124,8 @@ def run_transform(spark: SparkSession, layout: Layout, verify_exports: bool = Fa
     firsts = cleaning.nan_to_null(keep_first(raw, "order_id", file_order).select(*RAW_COLUMNS))
     if bad_dates_missing:
         firsts = firsts.withColumn("order_date", real_date_text("order_date"))
-    firsts = materialize(firsts)
+    with short_splits(spark):
+        firsts = materialize(firsts)
     clean = cleaning.strip_dimensions(cleaning.valid_rows(firsts)).select(*RAW_COLUMNS)
     processed = enrich.enrich_orders(clean, enrich.compute_thresholds(clean))
     path = layout.table("processed_orders")

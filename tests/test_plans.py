@@ -11,7 +11,7 @@ from orderlens.operators import enrich
 from orderlens.plans import elt, incremental
 from orderlens.session import fresh_path
 from orderlens.sources.csv_io import verify_export
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import SORTED_SPLIT_BYTES, read_table, short_splits
 from rows import ARRIVAL, sample_extract, frame, order
 
 
@@ -41,6 +41,22 @@ def test_full_refresh_and_rerun_are_identical(spark):
         assert table_rows(spark, a, name) == table_rows(spark, b, name), name
 
 
+def test_rows_are_sorted_in_short_splits(spark, monkeypatch):
+    name, used, store = "spark.sql.files.maxPartitionBytes", [], elt.materialize
+    before = spark.conf.get(name)
+    monkeypatch.setattr(elt, "materialize", lambda df: used.append(spark.conf.get(name)) or store(df))
+    layout = elt.Layout(fresh_path(spark, "t-refresh"))
+    elt.run_extract(spark, frame(spark, extract_rows(), 2), layout)
+    elt.run_transform(spark, layout)
+    assert used == [f"{SORTED_SPLIT_BYTES}b"] and spark.conf.get(name) == before
+    try:
+        spark.conf.set(name, "1m")  # a smaller setting stays
+        with short_splits(spark):
+            assert spark.conf.get(name) == f"{1024 ** 2}b"
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_refresh_exports_read_back_to_every_table(spark):
     extract = frame(spark, extract_rows(), 2)
     layout = elt.Layout(fresh_path(spark, "t-refresh"))
