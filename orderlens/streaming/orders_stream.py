@@ -18,10 +18,10 @@ dynamic partition overwrite.  A batch that is replayed after a failure reads
 the seen ids of earlier batches only and overwrites its own partition, so
 the outputs are the same as if it had run once.  Seen ids never expire.
 
-At scale the seen-id lookup never moves the stored first rows: their ids are
-scanned map-side against a broadcast of the batch's ids (a size-checked
-broadcast, with a shuffled anti join beyond it), so a batch costs one
-columnar scan of the stored ids and no shuffle of the history.  A state-store
+The seen-id lookup never moves the stored first rows.  For a batch much smaller
+than the history their ids are scanned map-side against a broadcast of the
+batch's ids, so it costs one columnar scan and no shuffle of the history; for a
+larger batch the stored ids, and nothing else, are shuffled to its rows.  A state-store
 dedup would cost per batch only, but Spark's ``dropDuplicates`` keeps an
 arbitrary row when an id repeats inside one micro-batch, and a Python grouped
 state function (which can pick the first row in file order) costs about a
