@@ -40,7 +40,7 @@ from orderlens.operators.cleaning import nan_to_null, strip_dimensions, valid_ro
 from orderlens.operators.dedup import drop_seen, keep_first
 from orderlens.operators.marts import TOP_PRODUCTS
 from orderlens.schema import RAW_COLUMNS
-from orderlens.sources.tables import exists
+from orderlens.sources.tables import exists, short_splits
 
 BATCH_COLUMN = "_batch"
 
@@ -179,11 +179,12 @@ def top_products(spark: SparkSession, outputs: ArrivalOutputs) -> DataFrame:
 
 def process_arrivals(stream: DataFrame, outputs: ArrivalOutputs, step=arrival_step) -> StreamingQuery:
     """Run ``step`` (by default: dedup, daily revenue and lag) over every landed file, then stop."""
-    q = (stream.writeStream.foreachBatch(step(outputs))
-         .option("checkpointLocation", outputs.checkpoint)
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
+    with short_splits(stream.sparkSession):  # each batch is sorted to find first rows
+        q = (stream.writeStream.foreachBatch(step(outputs))
+             .option("checkpointLocation", outputs.checkpoint)
+             .trigger(availableNow=True)
+             .start())
+        q.awaitTermination()
     return q
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from orderlens.operators import cleaning, enrich, marts
 from orderlens.session import fresh_path
+from orderlens.sources import tables
 from orderlens.streaming import orders_stream as st
 from rows import ARRIVAL, frame, order
 
@@ -60,3 +61,13 @@ def test_stream_matches_batch_after_restart(spark):
             n, files = want_lag.get(d, (0, set()))
             want_lag[d] = (n + 1, files | {r["_source_file"]})
     assert lag == {d: (n, len(f)) for d, (n, f) in want_lag.items()}
+
+
+def test_the_rows_of_a_batch_are_read_in_short_splits(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SORTED_SPLIT_BYTES", 4096)
+    root, splits = fresh_path(spark, "t-stream"), []
+    rows = frame(spark, [order(order_id=i, total_revenue=i / 7) for i in range(2000)])
+    rows.coalesce(1).write.parquet(f"{root}/landing")
+    st.process_arrivals(st.extract_stream(spark, f"{root}/landing", rows.schema), st.ArrivalOutputs(f"{root}/out"),
+                        lambda _: lambda batch, _id: splits.append(batch.rdd.getNumPartitions()))
+    assert len(splits) == 1 and splits[0] > 1
