@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import enrich
 from orderlens.plans import elt, incremental
 from orderlens.session import fresh_path
+from orderlens.sources import tables
 from orderlens.sources.csv_io import verify_export
 from orderlens.sources.tables import SORTED_SPLIT_BYTES, read_table, short_splits
 from rows import ARRIVAL, sample_extract, frame, order
@@ -57,6 +58,16 @@ def test_rows_are_sorted_in_short_splits(spark, monkeypatch):
         spark.conf.set(name, before)
 
 
+def test_one_long_stored_file_is_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 64 * 1024)
+    monkeypatch.setattr(tables, "SORTED_SPLIT_BYTES", 64 * 1024)
+    path = fresh_path(spark, "t-table")
+    tables.write_table(spark.range(50_000).select("id", F.rand(7).alias("x")).coalesce(1), path)
+    with short_splits(spark):
+        per_task = [r["count"] for r in read_table(spark, path).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 50_000 and max(per_task) < 25_000
+
+
 def test_refresh_exports_read_back_to_every_table(spark):
     extract = frame(spark, extract_rows(), 2)
     layout = elt.Layout(fresh_path(spark, "t-refresh"))
