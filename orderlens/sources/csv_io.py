@@ -23,6 +23,9 @@ _EMPTY_MARK = "\u0000empty\u0000"
 # An export file is read back whole by one task, so its length does not grow with the table.
 ROWS_PER_FILE = 500_000
 
+# Level 5 of 9 makes order files a quarter smaller than the fastest level; higher ones gain little more.
+GZIP_LEVEL = "FIVE"
+
 _CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -53,12 +56,14 @@ def as_text(df: DataFrame) -> DataFrame:
     """Every column rendered as its CSV text.
 
     All doubles go through one conversion over an array of them: a copy of its code for each
-    column would be too long for Spark to compile.
+    column would be too long for Spark to compile.  Only rows with an exponent need it.
     """
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     texts = "_".join(["texts", *df.columns])  # no column has this name
     if doubles:
-        df = df.withColumn(texts, F.transform(F.array(*[F.col(f"`{c}`").cast("string") for c in doubles]), plain_decimal))
+        printed = [F.col(f"`{c}`").cast("string") for c in doubles]
+        df = df.withColumn(texts, F.when(F.concat_ws("", *printed).contains("E"), F.transform(F.array(*printed), plain_decimal))
+                           .otherwise(F.array(*printed)))
     cols = []
     for f in df.schema.fields:
         if f.name == texts:
@@ -90,7 +95,7 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> N
     header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"`{c}` string" for c in df.columns))
     # An empty string is written as "" so that it reads back apart from null.
     (header.coalesce(1).union(as_text(df)).write.mode("overwrite").options(**_CSV_OPTIONS)
-     .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", rows_per_file)
+     .option("compression", "gzip").option("zlib.compress.level", GZIP_LEVEL).option("maxRecordsPerFile", rows_per_file)
      .option("emptyValue", '""').csv(path))
 
 

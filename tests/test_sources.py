@@ -105,3 +105,25 @@ def test_export_files_stay_short_and_read_back_as_one_text(spark, tmp_path):
     assert len(files) == 11 and all(f.path.endswith(".csv.gz") for f in files)
     text = gzip.decompress(b"".join(f.content for f in files)).decode()
     assert text.startswith('id,text\n0,"line\n0"\n') and text.count("\n") == 2001
+
+
+def test_csv_export_is_packed_about_as_tightly_as_gzip_can(spark):
+    # Made-up order lines.
+    pick = F.xxhash64("id")
+    df = spark.range(0, 20_000, 1, 1).select(
+        "id", F.date_add(F.lit("2024-01-01"), (F.col("id") / 100).cast("int")).alias("day"),
+        F.element_at(F.array(*[F.lit(c) for c in ("Books", "Home & Garden", "Toys")]), (F.pmod(pick, F.lit(3)) + 1).cast("int"))
+        .alias("category"),
+        (F.pmod(pick, F.lit(900)) / 4).alias("price"), (F.pmod(pick, F.lit(900)) / 2).alias("revenue"), (pick > 0).alias("discounted"))
+    path = fresh_path(spark, "csv_packed")
+    csv_io.write_csv(df, path)
+    files = [r.content for r in spark.read.format("binaryFile").load(path).collect()]
+    tightest = sum(len(gzip.compress(gzip.decompress(f), 9)) for f in files)
+    assert sum(map(len, files)) < 1.1 * tightest
+
+
+def test_csv_export_moves_the_point_only_where_a_number_has_an_exponent(spark):
+    df = spark.createDataFrame([(1.5, 2.5e8, None), (1e-4, None, 7.0), (None, None, None), (0.25, 12.0, float("nan"))],
+                               "a double, b double, c double")
+    assert [tuple(r) for r in csv_io.as_text(df).collect()] == [
+        ("1.5", "250000000.0", None), ("0.0001", None, "7.0"), (None, None, None), ("0.25", "12.0", "NaN")]
